@@ -10,6 +10,7 @@ private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -24,42 +25,48 @@ def _is_local(spark: SparkSession) -> bool:
     return master.startswith("local")
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` (or the directory already given to
-    ``SparkContext.setCheckpointDir``).  On a local-mode session without one,
-    creates a new private folder and registers it as the checkpoint directory.
-    On a cluster the setting is required.
+    Uses ``spark.checkpoint.dir`` when the session has it (and registers it
+    as the checkpoint directory), else a checkpoint directory already set on
+    the context.  A local-mode session without either gets one new private
+    folder for the life of the application.  On a cluster the setting is
+    required.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.removeprefix("file:")
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        try:
-            configured = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            configured = None
     if configured:
-        sc.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    if not _is_local(spark):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
-    folder = tempfile.mkdtemp(prefix="quarry-")
-    sc.setCheckpointDir(folder)
+    app = sc.applicationId
+    if app in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[app]
+    current = sc.getCheckpointDir()
+    if current:
+        folder = current.removeprefix("file:")
+    elif _is_local(spark):
+        folder = tempfile.mkdtemp(prefix="quarry-")
+        sc.setCheckpointDir(folder)
+    else:
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+    _LOCAL_FOLDERS[app] = folder
     return folder
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Stable folder for a named job under the shared folder.
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable folder for a named job (and input location) under the shared folder.
 
-    Reruns of the same job resolve to the same folder, which is what lets a
-    rerun overwrite its outputs and a restarted stream find its checkpoint.
+    Reruns of the same job over the same input resolve to the same folder,
+    which is what lets a rerun overwrite its outputs and a restarted stream
+    find its checkpoint.
     """
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
     return os.path.join(shared_dir(spark), "jobs", name)
 
 

@@ -170,11 +170,6 @@ def log_parse_strict(spark: SparkSession, root: str) -> DataFrame:
     return strict(read_access_log(spark, root))
 
 
-def log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Lines failing the strict rule, with their raw text and origin."""
-    return rejects(read_access_log(spark, root))
-
-
 def log_row_count(spark: SparkSession, root: str) -> DataFrame:
     """All, valid, rejected rows and distinct delivered lines."""
     return row_counts(read_access_log(spark, root))

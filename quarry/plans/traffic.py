@@ -21,7 +21,10 @@ from quarry.functions import weblog as wl
 from quarry.operators.ranking import count_by, top_groups, top_k_per_group
 from quarry.plans.access_log import parsed_requests
 
-ROWS = F.count(F.lit(1))
+
+def rows() -> F.Column:
+    """Row count of a group (counts nulls too)."""
+    return F.count(F.lit(1))
 
 
 def _sum_bytes() -> F.Column:
@@ -46,7 +49,7 @@ def top_ips(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         requests,
         ["ip"],
-        [ROWS.alias("requests"), _sum_bytes().alias("total_bytes")],
+        [rows().alias("requests"), _sum_bytes().alias("total_bytes")],
         [F.col("requests").desc(), F.col("ip").asc_nulls_first()],
         k,
     )
@@ -54,13 +57,13 @@ def top_ips(requests: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests per UTC hour of day, null hour one group, ascending."""
-    counted = requests.groupBy(tp.utc_hour(F.col("timestamp")).alias("hour")).agg(ROWS.alias("requests"))
+    counted = requests.groupBy(tp.utc_hour(F.col("timestamp")).alias("hour")).agg(rows().alias("requests"))
     return counted.orderBy(F.col("hour").asc_nulls_first())
 
 
 def hourly_traffic_local(requests: DataFrame, tz: str) -> DataFrame:
     """Requests per wall-clock hour in zone ``tz`` (daylight saving applied)."""
-    counted = requests.groupBy(tp.local_hour(F.col("timestamp"), tz).alias("hour")).agg(ROWS.alias("requests"))
+    counted = requests.groupBy(tp.local_hour(F.col("timestamp"), tz).alias("hour")).agg(rows().alias("requests"))
     return counted.orderBy(F.col("hour").asc_nulls_first())
 
 
@@ -69,7 +72,7 @@ def top_urls(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         requests,
         ["url"],
-        [ROWS.alias("hits")],
+        [rows().alias("hits")],
         [F.col("hits").desc(), F.col("url").asc_nulls_first()],
         k,
     )
@@ -84,7 +87,7 @@ def top_paths(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         staged,
         ["path"],
-        [ROWS.alias("hits"), F.count_distinct("url").alias("distinct_urls")],
+        [rows().alias("hits"), F.count_distinct("url").alias("distinct_urls")],
         [F.col("hits").desc(), F.col("path").asc()],
         k,
     )
@@ -95,7 +98,7 @@ def top_ips_by_bytes(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         requests.filter(F.col("ip").isNotNull()),
         ["ip"],
-        [_sum_bytes().alias("total_bytes"), ROWS.alias("requests")],
+        [_sum_bytes().alias("total_bytes"), rows().alias("requests")],
         [F.col("total_bytes").desc_nulls_last(), F.col("ip").asc()],
         k,
     )
@@ -109,7 +112,7 @@ def top_networks(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         staged,
         ["network"],
-        [ROWS.alias("requests"), F.count_distinct("ip").alias("clients")],
+        [rows().alias("requests"), F.count_distinct("ip").alias("clients")],
         [F.col("requests").desc(), F.col("network").asc()],
         k,
     )
@@ -123,7 +126,7 @@ def top_referer_hosts(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         staged,
         ["referer_host"],
-        [ROWS.alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
+        [rows().alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
         [F.col("requests").desc(), F.col("referer_host").asc()],
         k,
     )
@@ -134,7 +137,7 @@ def top_user_agents(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         requests.filter(F.col("user_agent").isNotNull()),
         ["user_agent"],
-        [ROWS.alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
+        [rows().alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
         [F.col("requests").desc(), F.col("user_agent").asc()],
         k,
     )
@@ -148,7 +151,7 @@ def busiest_minutes(requests: DataFrame, k: int = 10) -> DataFrame:
     return top_groups(
         staged,
         ["minute"],
-        [ROWS.alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
+        [rows().alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
         [F.col("requests").desc(), F.col("minute").asc()],
         k,
     )
@@ -159,7 +162,7 @@ def top_urls_daily(requests: DataFrame, k: int = 3) -> DataFrame:
     hits = (
         requests.filter(F.col("timestamp").isNotNull() & F.col("url").isNotNull())
         .groupBy(tp.utc_date(F.col("timestamp")).alias("day"), "url")
-        .agg(ROWS.alias("hits"))
+        .agg(rows().alias("hits"))
     )
     ranked = top_k_per_group(hits, ["day"], [F.col("hits").desc(), F.col("url").asc()], k)
     return ranked.select("day", "rank", "url", "hits")
@@ -170,7 +173,7 @@ def top_ips_daily(requests: DataFrame, k: int = 5) -> DataFrame:
     per_ip = (
         requests.filter(F.col("timestamp").isNotNull() & F.col("ip").isNotNull())
         .groupBy(tp.utc_date(F.col("timestamp")).alias("day"), "ip")
-        .agg(ROWS.alias("requests"), _sum_bytes().alias("total_bytes"))
+        .agg(rows().alias("requests"), _sum_bytes().alias("total_bytes"))
     )
     ranked = top_k_per_group(per_ip, ["day"], [F.col("requests").desc(), F.col("ip").asc()], k)
     return ranked.select("day", "rank", "ip", "requests", "total_bytes")
@@ -183,7 +186,7 @@ def status_classes_daily(requests: DataFrame) -> DataFrame:
     """Requests per UTC day and status class, with the share of that day."""
     counted = requests.groupBy(
         tp.utc_date(F.col("timestamp")).alias("day"), wl.status_class(F.col("status")).alias("status_class")
-    ).agg(ROWS.alias("requests"))
+    ).agg(rows().alias("requests"))
     day_total = F.sum("requests").over(Window.partitionBy("day"))
     return counted.withColumn("share", F.col("requests") / day_total)
 
@@ -191,7 +194,7 @@ def status_classes_daily(requests: DataFrame) -> DataFrame:
 def daily_traffic(requests: DataFrame) -> DataFrame:
     """Per UTC day: requests, bytes, distinct clients and server errors."""
     return requests.groupBy(tp.utc_date(F.col("timestamp")).alias("day")).agg(
-        ROWS.alias("requests"),
+        rows().alias("requests"),
         _sum_bytes().alias("total_bytes"),
         F.count_distinct("ip").alias("distinct_clients"),
         F.count_if(wl.is_server_error(F.col("status"))).alias("server_errors"),
@@ -213,7 +216,7 @@ def weekday_hour_heatmap(requests: DataFrame) -> DataFrame:
     return (
         requests.filter(ts.isNotNull())
         .groupBy(tp.iso_weekday(tp.utc_date(ts)).alias("weekday"), tp.utc_hour(ts).alias("hour"))
-        .agg(ROWS.alias("requests"))
+        .agg(rows().alias("requests"))
     )
 
 
@@ -222,7 +225,7 @@ def bot_traffic_share(requests: DataFrame) -> DataFrame:
     counted = (
         requests.filter(F.col("timestamp").isNotNull())
         .groupBy(tp.utc_date(F.col("timestamp")).alias("day"))
-        .agg(ROWS.alias("requests"), F.count_if(wl.is_bot_agent(F.col("user_agent"))).alias("bot_requests"))
+        .agg(rows().alias("requests"), F.count_if(wl.is_bot_agent(F.col("user_agent"))).alias("bot_requests"))
     )
     return counted.withColumn("bot_share", F.col("bot_requests") / F.col("requests"))
 
@@ -232,7 +235,7 @@ def content_types(requests: DataFrame) -> DataFrame:
     return (
         requests.filter(F.col("url").isNotNull())
         .groupBy(wl.file_extension(F.col("url")).alias("extension"))
-        .agg(ROWS.alias("requests"), _sum_bytes().alias("total_bytes"))
+        .agg(rows().alias("requests"), _sum_bytes().alias("total_bytes"))
     )
 
 
@@ -243,7 +246,7 @@ def url_error_rates(requests: DataFrame, min_requests: int = 100) -> DataFrame:
         requests.filter(F.col("url").isNotNull() & status.isNotNull())
         .groupBy(wl.url_path(F.col("url")).alias("path"))
         .agg(
-            ROWS.alias("requests"),
+            rows().alias("requests"),
             F.count_if(wl.is_client_error(status)).alias("client_errors"),
             F.count_if(wl.is_server_error(status)).alias("server_errors"),
         )
@@ -258,7 +261,7 @@ def error_burst_hours(requests: DataFrame, min_errors: int = 5, min_share: float
     per_hour = (
         requests.filter(F.col("timestamp").isNotNull())
         .groupBy(tp.utc_trunc_hour(F.col("timestamp")).alias("hour_start"))
-        .agg(ROWS.alias("requests"), F.count_if(wl.is_server_error(F.col("status"))).alias("server_errors"))
+        .agg(rows().alias("requests"), F.count_if(wl.is_server_error(F.col("status"))).alias("server_errors"))
         .withColumn("error_share", F.col("server_errors") / F.col("requests"))
     )
     return per_hour.filter((F.col("server_errors") >= min_errors) & (F.col("error_share") >= min_share))
@@ -275,7 +278,7 @@ def hourly_series(requests: DataFrame) -> DataFrame:
     counts = (
         requests.filter(ts.isNotNull())
         .groupBy(tp.utc_trunc_hour(ts).alias("hour_start"))
-        .agg(ROWS.alias("requests"))
+        .agg(rows().alias("requests"))
     )
     span = counts.agg(
         tp.utc_date(F.min("hour_start")).alias("first_day"), tp.utc_date(F.max("hour_start")).alias("last_day")
@@ -360,7 +363,7 @@ def new_vs_returning_daily(requests: DataFrame) -> DataFrame:
     return (
         first.groupBy("day")
         .agg(
-            ROWS.alias("active_clients"),
+            rows().alias("active_clients"),
             F.count_if(F.col("day") == F.col("first_day")).alias("new_clients"),
         )
         .withColumn("returning_clients", F.col("active_clients") - F.col("new_clients"))
@@ -372,7 +375,7 @@ def distinct_clients_daily_approx(requests: DataFrame, rsd: float = 0.01) -> Dat
     return (
         requests.filter(F.col("ip").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(tp.utc_date(F.col("timestamp")).alias("day"))
-        .agg(ROWS.alias("requests"), F.approx_count_distinct("ip", rsd).alias("approx_clients"))
+        .agg(rows().alias("requests"), F.approx_count_distinct("ip", rsd).alias("approx_clients"))
     )
 
 
@@ -384,7 +387,7 @@ def bytes_quantiles_approx(requests: DataFrame, accuracy: int = 10000) -> DataFr
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return (
         staged.groupBy("status_class")
-        .agg(ROWS.alias("rows"), q.alias("q"))
+        .agg(rows().alias("rows"), q.alias("q"))
         .select(
             "status_class",
             "rows",
