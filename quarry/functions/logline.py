@@ -33,8 +33,9 @@ TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # not end the field and is kept as written.
 QUOTED = r'"(?:[^"\\]|\\.)*+"'
 
-# Start of line through the first double-quoted field.
-_FIRST_FIELD = r"^[^\"]*+"
+# Start of line through the first double-quoted field; (?s) lets an escaped
+# character be any character, a line terminator included.
+_FIRST_FIELD = r"(?s)^[^\"]*+"
 
 IP_PATTERN = r"^(\S++)"
 BRACKET_PATTERN = r"\[(" + TIMESTAMP_TEXT + r")\]"
