@@ -19,6 +19,8 @@ quantifiers and negated classes so matching stays linear in the line length.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ TIMESTAMP_TEXT = r"\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}"
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 # A double-quoted field; a backslash escapes the next character, so \" does
-# not end the field and is kept as written.
-QUOTED = r'"(?:[^"\\]|\\.)*+"'
+# not end the field and is kept as written.  Written as an unrolled loop:
+# each run of ordinary characters is one possessive class match, and only an
+# escape starts a new group iteration.
+QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 # Start of line through the first double-quoted field; (?s) lets an escaped
 # character be any character, a line terminator included.
@@ -58,6 +62,22 @@ TRAILING_SPACE = r"[\s\x{85}\x{a0}\x{2028}\x{2029}]+$"
 
 REQUEST_COLUMNS = ["ip", "timestamp", "method", "url", "status", "bytes", "referer", "user_agent"]
 
+_BARRIER_IDS = itertools.count()
+
+
+def field_barrier(df: DataFrame, label: str) -> DataFrame:
+    """Make Catalyst filter on computed fields instead of re-deriving them.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expressions into it, so ``url IS NOT NULL`` would re-run the request
+    regular expression, once for each place the expression tree repeats
+    it, before the projection runs it again.  An ``observe`` node (it counts
+    rows, which references no column) is not crossed by filters, while column
+    pruning still passes through it, so each field a query needs is computed
+    once and filters test the computed value.
+    """
+    return df.observe(f"{label}_{next(_BARRIER_IDS)}", F.count(F.lit(1)).alias("rows"))
+
 
 def _extract(value: Column, pattern: str) -> Column:
     """First group of the first match; null when nothing (or nothing but '') matched."""
@@ -153,7 +173,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("log_file
         user_agent(value).alias("user_agent"),
     )
     request = F.col("_request")
-    return staged.select(
+    parsed = staged.select(
         *[F.col(c) for c in keep],
         "ip",
         "timestamp",
@@ -164,6 +184,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("log_file
         "referer",
         "user_agent",
     )
+    return field_barrier(parsed, "parsed_lines")
 
 
 def parse_lines_with_validity(lines: DataFrame, keep: list[str] | tuple[str, ...]) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 BOT_WORDS = ["bot", "spider", "crawl"]
 
 
-def _after_scheme(url: Column) -> Column:
-    """Text after the first ``://`` (null when there is none)."""
-    pos = F.instr(url, "://")
-    return F.when(pos > 0, F.substring(url, pos + 3, F.length(url)))
+# From the start of a URL through its first "://"; the loop consumes runs of
+# non-colons and colons not followed by "//".
+_SCHEME = r"^[^:]*+(?::(?!//)[^:]*+)*+://"
 
 
 def url_path(url: Column) -> Column:
@@ -24,13 +23,12 @@ def url_path(url: Column) -> Column:
 def referer_host(referer: Column) -> Column:
     """Host of a referer URL, lower-cased: text after the first ``://`` up to the
     next ``/``, ``?``, ``#`` or ``:``.  Null when there is no ``://`` or the host is empty."""
-    host = F.regexp_extract(_after_scheme(referer), r"^([^/?#:]*+)", 1)
-    return F.nullif(F.lower(host), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(referer, _SCHEME + r"([^/?#:]*+)", 1)), F.lit(""))
 
 
 def referer_path(referer: Column) -> Column:
     """Referer text after its host up to the first ``?`` or ``#``; ``/`` when empty."""
-    rest = F.regexp_extract(_after_scheme(referer), r"^[^/?#:]*+([^?#]*+)", 1)
+    rest = F.regexp_extract(referer, _SCHEME + r"[^/?#:]*+([^?#]*+)", 1)
     return F.when(rest == "", F.lit("/")).otherwise(rest)
 
 

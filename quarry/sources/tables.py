@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One delivered log line and where it came from.
@@ -62,9 +63,24 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A large table scans into far more splits than cores and is returned
+    unchanged.  A small file can have a single row group, hence a single
+    split; then the rows are dealt round-robin over the cores, a cheap
+    shuffle that lets the regular-expression parse run on all of them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Keep filters above the exchange, where all cores evaluate them.
+    return df.repartition(cores).observe(f"spread_{id(df)}", F.count(F.lit(1)).alias("rows"))
+
+
 def read_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Raw log rows: ``value, log_file, line_no, arrived_at``."""
-    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(root, "access_log"))
+    return spread(spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(root, "access_log")))
 
 
 def read_track_catalog(spark: SparkSession, root: str) -> DataFrame:
