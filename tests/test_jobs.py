@@ -67,7 +67,7 @@ def test_strict_job_splits_every_row(spark, scratch_dir):
     lines = read_access_log(spark, ROOT)
     out = {r["output"]: r["row_count"] for r in log_jobs.strict_job(lines, scratch_dir).collect()}
     assert out["valid_requests"] + out["rejected_lines"] == lines.count()
-    accepted, rejected = log_jobs.split_lines(lines, scratch_dir)
+    accepted, rejected, _ = log_jobs.split_lines(lines, scratch_dir)
     assert_same_rows(accepted.collect(), al.strict(lines).collect())
     assert_same_rows(rejected.collect(), al.rejects(lines).collect())
 
