@@ -17,7 +17,7 @@ Here events are partitioned by ``(key, time bucket)`` instead:
    are accumulated over buckets on the summary, and within a bucket over time.
 
 Every step partitions by ``(key, bucket)``, so the biggest unit of work is one
-key's events in one bucket, not all of them.
+key's events in one bucket (five minutes by default), not all of them.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def sessionize(
     key: str,
     ts: str,
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 300,
     session_col: str = "session_index",
 ) -> DataFrame:
     """Add a 1-based ``session_col`` numbering each key's sessions by start time.

@@ -250,9 +250,8 @@ def duplicates(tracks: DataFrame) -> DataFrame:
 
 def artist_split_stats(tracks: DataFrame) -> DataFrame:
     """Per individual artist (collaborations split at commas): tracks, solo tracks, streams."""
-    parts = F.array_distinct(
-        F.filter(F.transform(F.split(F.col("artists_name"), ","), lambda s: F.regexp_replace(s, r"^\s+|\s+$", "")), lambda s: s != "")
-    )
+    trimmed = F.transform(F.split(F.col("artists_name"), ","), lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
+    parts = F.array_distinct(F.filter(trimmed, lambda s: s != ""))
     exploded = (
         tracks.filter(F.col("artists_name").isNotNull())
         .select(parts.alias("artists"), "streams")

@@ -544,8 +544,8 @@ def log_sample_lines(spark: SparkSession, root: str) -> DataFrame:
     return sample_lines(parsed_requests(spark, root))
 
 
-def log_traffic_anomalies_series(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly request series with zero-filled hours."""
+def log_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per UTC clock hour over every hour of the covered dates, zero-filled."""
     return hourly_series(parsed_requests(spark, root))
 
 
