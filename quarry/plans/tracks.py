@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import cells
+from quarry.functions.bands import bucketize
 from quarry.operators.ranking import one_row_per_group, top_groups, top_rows
 from quarry.sources.tables import read_track_catalog
 
@@ -175,15 +176,7 @@ def top_artists(tracks: DataFrame, k: int = 5) -> DataFrame:
 
 def bpm_band(bpm: F.Column) -> F.Column:
     """Tempo band label; null tempo gives a null band."""
-    expr = None
-    for label, lo, hi in BPM_BANDS:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (bpm >= lo)
-        if hi is not None:
-            cond = cond & (bpm < hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+    return bucketize(bpm, BPM_BANDS)
 
 
 def bpm_distribution(tracks: DataFrame) -> DataFrame:

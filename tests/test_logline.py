@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,56 @@ def test_strict_equals_permissive_on_valid_rows(spark):
     assert sorted(valid_ids) == [1, 2, 3, 4, 5, 10, 14, 16]
     assert strict.exceptAll(permissive).count() == 0
     assert al.rejects(lines).count() + strict.count() == len(EDGE_LINES)
+
+
+def test_render_then_parse_round_trip(spark):
+    """Typed requests rendered as combined-format lines parse back to the same values."""
+    rng = random.Random(8)
+    # Made-up requests with odd but legal values: IPv6, big bodies, '-' bytes,
+    # escaped quotes in agents, query strings, offsets on both sides of UTC.
+    rows = []
+    for i in range(400):
+        ts = datetime.datetime(2024, 3, 4) + datetime.timedelta(seconds=rng.randint(0, 14 * 86400))
+        rows.append(
+            (
+                i,
+                rng.choice(["10.0.0.1", "2001:db8::7", "192.0.2.44", "203.0.113.9"]),
+                ts,
+                rng.choice([0, 60, 210, -480, -420]),
+                rng.choice(["GET", "POST", "HEAD", "PUT"]),
+                rng.choice(["/", "/a?x=1&y=2", "/img/p/1.jpg", "/caf%C3%A9"]),
+                rng.choice([200, 301, 404, 500]),
+                rng.choice([None, 0, 17, 3_000_000_000]),
+                rng.choice(["-", "https://shop.example.com/cart"]),
+                rng.choice(["UA/1", 'say \\"hi\\"', "Mozilla/5.0 (X11; Linux)"]),
+            )
+        )
+    schema = (
+        "line_no long, ip string, ts timestamp, offset int, method string, url string, status int, "
+        "bytes long, referer string, user_agent string"
+    )
+    typed = spark.createDataFrame(rows, schema)
+    # The session zone is UTC, so formatting instant + offset prints local wall time.
+    local = F.timestamp_micros(F.unix_micros("ts") + F.col("offset").cast("bigint") * F.lit(60_000_000))
+    off = F.abs(F.col("offset"))
+    zone = F.concat(
+        F.when(F.col("offset") < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad((off / 60).cast("int").cast("string"), 2, "0"),
+        F.lpad((off % 60).cast("string"), 2, "0"),
+    )
+    line = F.concat(
+        F.col("ip"), F.lit(" - - ["), F.date_format(local, "dd/MMM/yyyy:HH:mm:ss"), F.lit(" "), zone,
+        F.lit('] "'), F.col("method"), F.lit(" "), F.col("url"), F.lit(' HTTP/1.1" '),
+        F.col("status").cast("string"), F.lit(" "), F.coalesce(F.col("bytes").cast("string"), F.lit("-")),
+        F.lit(' "'), F.col("referer"), F.lit('" "'), F.col("user_agent"), F.lit('"'),
+    )
+    lines = typed.select("line_no", line.alias("value"))
+    parsed = logline.parse_lines_with_validity(lines, keep=("line_no",)).alias("p")
+    joined = parsed.join(typed.alias("t"), "line_no")
+    fields = ["ip", "method", "url", "status", "bytes", "referer", "user_agent"]
+    checks = [F.col(f"p.{c}").eqNullSafe(F.col(f"t.{c}")).alias(c) for c in fields]
+    checks.append((F.col("p.timestamp") == F.col("t.ts")).alias("timestamp"))
+    result = joined.select(F.col("p.valid").alias("valid"), *checks)
+    assert result.count() == len(rows)
+    for c in result.columns:
+        assert result.filter(~F.col(c)).count() == 0, c
