@@ -17,7 +17,9 @@ Here events are partitioned by ``(key, time bucket)`` instead:
    are accumulated over buckets on the summary, and within a bucket over time.
 
 Every step partitions by ``(key, bucket)``, so the biggest unit of work is one
-key's events in one bucket (five minutes by default), not all of them.
+key's events in one bucket (five minutes by default), not all of them.  The
+input is read once: its needed columns are checkpointed to the shared folder
+and the passes above read that file.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.config import shared_dir
+
 _MICROS = 1_000_000
 
 
@@ -43,10 +47,14 @@ def sessionize(
     sets the unit of parallel work, never the result.
     """
     gap = gap_seconds * _MICROS
+    shared_dir(df.sparkSession)
+    # Every later step reads the events more than once; the checkpoint is
+    # written in one pass over the input and read back as a plain file scan.
     events = (
         df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
         .withColumn("__t", F.unix_micros(F.col(ts)))
         .withColumn("__b", F.floor(F.col("__t") / F.lit(bucket_seconds * _MICROS)).cast("bigint"))
+        .checkpoint(eager=True)
     )
 
     # One row per (key, bucket): its first and last event time.
