@@ -33,7 +33,8 @@ def pagerank(
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    # The edge list feeds nodes, out-weights and links: compute it once.
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     nodes = (
         edges.select(F.col("src").alias("node"))

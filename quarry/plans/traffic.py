@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.config import shared_dir
 from quarry.functions import timeparts as tp
 from quarry.functions import weblog as wl
 from quarry.operators.ranking import count_by, top_groups, top_k_per_group
@@ -275,10 +276,13 @@ def hourly_series(requests: DataFrame) -> DataFrame:
     number of hours covered.
     """
     ts = F.col("timestamp")
+    shared_dir(requests.sparkSession)
+    # One row per hour, read twice (span and join): checkpoint it once.
     counts = (
         requests.filter(ts.isNotNull())
         .groupBy(tp.utc_trunc_hour(ts).alias("hour_start"))
         .agg(rows().alias("requests"))
+        .checkpoint(eager=True)
     )
     span = counts.agg(
         tp.utc_date(F.min("hour_start")).alias("first_day"), tp.utc_date(F.max("hour_start")).alias("last_day")
