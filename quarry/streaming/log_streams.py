@@ -46,6 +46,25 @@ def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
+def read_text_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw log lines from text files landing in a folder, with the raw-row columns.
+
+    ``log_file`` is the file the line came from, ``arrived_at`` the time of the
+    micro-batch that read it; text files carry no line numbers, so
+    ``line_no`` is null.
+    """
+    return (
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(landing)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("log_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.current_timestamp().alias("arrived_at"),
+        )
+    )
+
+
 def parsed_stream(spark: SparkSession, landing: str) -> DataFrame:
     """The stream parsed permissively, origin and arrival kept."""
     return logline.parse_lines(read_log_stream(spark, landing), keep=("log_file", "line_no", "arrived_at"))

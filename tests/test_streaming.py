@@ -113,3 +113,25 @@ def test_watermark_windows_never_overcount(spark, scratch_dir, delay):
     assert got, "closed windows are emitted"
     for r in got:
         assert 0 < r["requests"] <= exact[r["window_start"]]
+
+
+def test_text_files_stream_through_the_parser(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "text")
+    os.makedirs(landing)
+    # Made-up log lines written as a text file in the landing folder.
+    with open(os.path.join(landing, "a.log"), "w") as fh:
+        fh.write('192.0.2.1 - - [05/Mar/2024:01:10:00 +0000] "GET /a HTTP/1.1" 200 5 "-" "UA/1"\n')
+        fh.write("junk line\n")
+    stream = logline.parse_lines(ls.read_text_stream(spark, landing), keep=("log_file", "line_no", "arrived_at"))
+    out = os.path.join(scratch_dir, "out")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    rows = spark.read.parquet(out).orderBy("ip").collect()
+    assert [r["url"] for r in rows] == ["/a", None]
+    assert all(r["log_file"].endswith("a.log") and r["arrived_at"] is not None for r in rows)
