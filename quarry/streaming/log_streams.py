@@ -1,8 +1,9 @@
 """Structured Streaming over delivered log files.
 
-The source is a landing folder that a log shipper fills with Parquet files of
-raw rows (``value, log_file, line_no, arrived_at``), read with the declared
-schema.  Every query keeps its progress and state in a checkpoint folder, so
+The source is any stream of raw rows (``value, log_file, line_no,
+arrived_at``): ``read_log_stream`` reads Parquet files a log shipper lands in
+a folder, with the declared schema; ``read_text_stream`` reads raw text log
+files.  Each ``run_*`` function takes that stream and an output folder.  Every query keeps its progress and state in a checkpoint folder, so
 running it again (after a stop, a crash or new files) resumes exactly where
 the last committed micro-batch ended:
 
@@ -65,9 +66,9 @@ def read_text_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     )
 
 
-def parsed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The stream parsed permissively, origin and arrival kept."""
-    return logline.parse_lines(read_log_stream(spark, landing), keep=("log_file", "line_no", "arrived_at"))
+def parsed_stream(raw: DataFrame) -> DataFrame:
+    """A raw-row stream parsed permissively, origin and arrival kept."""
+    return logline.parse_lines(raw, keep=("log_file", "line_no", "arrived_at"))
 
 
 def _await(query) -> None:
@@ -118,9 +119,9 @@ def _latest_per_key(spark: SparkSession, out_dir: str, name: str, keys: list[str
 # ---------------------------------------------------------------- ingest and side output
 
 
-def run_ingest(spark: SparkSession, landing: str, out_dir: str) -> None:
+def run_ingest(raw: DataFrame, out_dir: str) -> None:
     """Append every parsed row to ``out_dir/requests``; exactly once across restarts."""
-    _append_files(parsed_stream(spark, landing).select(*STREAM_COLUMNS), out_dir, "requests")
+    _append_files(parsed_stream(raw).select(*STREAM_COLUMNS), out_dir, "requests")
 
 
 def read_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -128,9 +129,9 @@ def read_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "requests")).select(*STREAM_COLUMNS)
 
 
-def run_late_lines(spark: SparkSession, landing: str, out_dir: str, max_lag_seconds: int = 3600) -> None:
+def run_late_lines(raw: DataFrame, out_dir: str, max_lag_seconds: int = 3600) -> None:
     """Append rows stamped more than ``max_lag_seconds`` before their arrival to ``late_lines``."""
-    parsed = parsed_stream(spark, landing)
+    parsed = parsed_stream(raw)
     lag = tp.seconds_between(F.col("arrived_at"), F.col("timestamp"))
     late = parsed.select(
         "log_file", "line_no", "arrived_at", "timestamp", lag.alias("lag_seconds")
@@ -147,7 +148,7 @@ def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- deduplication
 
 
-def run_dedup(spark: SparkSession, landing: str, out_dir: str) -> None:
+def run_dedup(raw: DataFrame, out_dir: str) -> None:
     """Emit each (log_file, line_no) once, in the micro-batch where it first arrives.
 
     A streaming aggregate per line keeps the earliest delivery and the batch
@@ -156,8 +157,8 @@ def run_dedup(spark: SparkSession, landing: str, out_dir: str) -> None:
     is emitted only from the batch that first saw it; later deliveries touch
     its state but emit nothing.
     """
-    raw = read_log_stream(spark, landing).withColumn("batch_time", F.current_timestamp())
-    state = raw.groupBy("log_file", "line_no").agg(
+    stamped = raw.withColumn("batch_time", F.current_timestamp())
+    state = stamped.groupBy("log_file", "line_no").agg(
         F.min_by("value", "arrived_at").alias("value"),
         F.min("arrived_at").alias("arrived_at"),
         F.min("batch_time").alias("first_batch"),
@@ -187,9 +188,9 @@ def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- running aggregates
 
 
-def run_status_counts(spark: SparkSession, landing: str, out_dir: str) -> None:
+def run_status_counts(raw: DataFrame, out_dir: str) -> None:
     """Running request count per status code."""
-    counts = parsed_stream(spark, landing).groupBy("status").agg(F.count(F.lit(1)).alias("count"))
+    counts = parsed_stream(raw).groupBy("status").agg(F.count(F.lit(1)).alias("count"))
     _update_batches(counts, out_dir, "status_counts")
 
 
@@ -197,9 +198,9 @@ def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest_per_key(spark, out_dir, "status_counts", ["status"], ["count"])
 
 
-def run_hourly_windows(spark: SparkSession, landing: str, out_dir: str) -> None:
+def run_hourly_windows(raw: DataFrame, out_dir: str) -> None:
     """Requests and bytes per event-time UTC hour; late rows still join their hour."""
-    parsed = parsed_stream(spark, landing).filter(F.col("timestamp").isNotNull())
+    parsed = parsed_stream(raw).filter(F.col("timestamp").isNotNull())
     agg = parsed.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")
     )
@@ -215,9 +216,9 @@ def read_hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     ).select("window_start", "window_end", "requests", "total_bytes")
 
 
-def run_error_windows(spark: SparkSession, landing: str, out_dir: str) -> None:
+def run_error_windows(raw: DataFrame, out_dir: str) -> None:
     """Requests and server errors per five-minute event-time window."""
-    parsed = parsed_stream(spark, landing).filter(F.col("timestamp").isNotNull())
+    parsed = parsed_stream(raw).filter(F.col("timestamp").isNotNull())
     agg = parsed.groupBy(F.window("timestamp", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(wl.is_server_error(F.col("status"))).alias("server_errors"),
@@ -231,14 +232,14 @@ def read_error_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest_per_key(spark, out_dir, "error_windows", ["window_start"], ["requests", "server_errors"])
 
 
-def run_rate_alerts(spark: SparkSession, landing: str, out_dir: str, limit: int = 20) -> None:
+def run_rate_alerts(raw: DataFrame, out_dir: str, limit: int = 20) -> None:
     """Clients with at least ``limit`` requests in one UTC clock minute.
 
     The aggregate holds one count per (client, minute); only rows at or over
     the limit are written, and counts only grow, so once written a pair stays
     an alert.
     """
-    parsed = parsed_stream(spark, landing).filter(F.col("ip").isNotNull() & F.col("timestamp").isNotNull())
+    parsed = parsed_stream(raw).filter(F.col("ip").isNotNull() & F.col("timestamp").isNotNull())
     agg = parsed.groupBy("ip", F.window("timestamp", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("requests")
     )
@@ -252,12 +253,10 @@ def read_rate_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest_per_key(spark, out_dir, "rate_alerts", ["ip", "window_start"], ["requests"])
 
 
-def run_watermark_windows(
-    spark: SparkSession, landing: str, out_dir: str, delay: str = "2 hours"
-) -> None:
+def run_watermark_windows(raw: DataFrame, out_dir: str, delay: str = "2 hours") -> None:
     """Hourly counts emitted once the watermark (latest stamp minus ``delay``) passes
     the window end; rows older than the watermark when they arrive are dropped."""
-    parsed = parsed_stream(spark, landing).filter(F.col("timestamp").isNotNull())
+    parsed = parsed_stream(raw).filter(F.col("timestamp").isNotNull())
     agg = (
         parsed.withWatermark("timestamp", delay)
         .groupBy(F.window("timestamp", "1 hour").alias("w"))

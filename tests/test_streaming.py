@@ -38,9 +38,9 @@ def _run_in_two_stops(spark, scratch_dir, run, **kwargs):
     out = os.path.join(scratch_dir, "out")
     source = os.path.join(landing, "slice-*")
     _land(lines, landing, 0, SLICES // 2)
-    run(spark, source, out, **kwargs)
+    run(ls.read_log_stream(spark, source), out, **kwargs)
     _land(lines, landing, SLICES // 2, SLICES)
-    run(spark, source, out, **kwargs)
+    run(ls.read_log_stream(spark, source), out, **kwargs)
     return lines, out
 
 
