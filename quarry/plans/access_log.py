@@ -8,7 +8,7 @@ work on any source of log rows with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import logline
@@ -76,10 +76,11 @@ def lines_dedup(lines: DataFrame) -> DataFrame:
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     """Per log file: lines delivered twice or more, extra rows, and exact copies.
 
-    Exact copies are counted by grouping on the full row first, so each stage
-    is a plain partial/final aggregate.
+    Rows equal in (log_file, line_no, arrived_at) are copies of one delivery,
+    so exact copies are counted on those three columns and the line text is
+    never shuffled.  Each stage is a plain partial/final aggregate.
     """
-    per_row = lines.groupBy("log_file", "line_no", "arrived_at", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_row = lines.groupBy("log_file", "line_no", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
     per_line = per_row.groupBy("log_file", "line_no").agg(
         F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("copies")
     )
@@ -146,12 +147,6 @@ def server_load(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_arrival_per_line(lines: DataFrame) -> DataFrame:
-    """Earliest delivery of each (log_file, line_no), all raw columns kept."""
-    w = Window.partitionBy("log_file", "line_no").orderBy("arrived_at")
-    return lines.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r")
-
-
 # ---------------------------------------------------------------- queries
 
 

@@ -71,8 +71,13 @@ def spread(df: DataFrame) -> DataFrame:
     split; then the rows are dealt round-robin over the cores, a cheap
     shuffle that lets the regular-expression parse run on all of them.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits >= cores:
         return df
     # Keep filters above the exchange, where all cores evaluate them.
     return df.repartition(cores).observe(f"spread_{id(df)}", F.count(F.lit(1)).alias("rows"))

@@ -156,3 +156,16 @@ def test_csv_roundtrip_keeps_odd_text(spark, scratch_dir):
     clean = tracks.clean(raw)
     back = track_jobs.csv_roundtrip(clean, os.path.join(scratch_dir, "rt"))
     assert_same_rows(back.collect(), clean.collect())
+
+
+def test_report_job_rerun_replaces_a_failed_run(spark, scratch_dir):
+    lines = read_access_log(spark, ROOT).select("value")
+    broken = os.path.join(scratch_dir, "log_analysis_top_10_ip_addresses")
+    os.makedirs(broken)
+    # Leftovers of a run that stopped part-way: a stray part file, no _SUCCESS.
+    with open(os.path.join(broken, "part-00000-stale.csv"), "w") as fh:
+        fh.write("ip,requests,total_bytes\nstale,1,1\n")
+    log_jobs.report_job(lines, scratch_dir)
+    assert _csv_files(broken) != ["part-00000-stale.csv"] and len(_csv_files(broken)) == 1
+    back = read_csv(spark, broken).collect()
+    assert "stale" not in {r["ip"] for r in back} and len(back) == 10
