@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,9 @@ def export_reports(
     """Write each report to ``root/<prefix><title as folder name>``.
 
     Titles that are empty, contain a path separator or collide after the name
-    mapping are refused before anything is written.  Returns title -> folder.
+    mapping are refused before anything is written.  The writes are
+    independent Spark jobs and are submitted together.  Returns title ->
+    folder.
     """
     folders: dict[str, str] = {}
     seen: dict[str, str] = {}
@@ -103,6 +106,10 @@ def export_reports(
             raise ValueError(f"report titles {seen[name]!r} and {title!r} map to the same folder {name!r}")
         seen[name] = title
         folders[title] = os.path.join(root, name)
-    for title, df in reports.items():
-        write_csv(df, folders[title], single_file=single_file)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(reports)))) as pool:
+        futures = [
+            pool.submit(write_csv, df, folders[title], single_file) for title, df in reports.items()
+        ]
+        for f in futures:
+            f.result()
     return folders
