@@ -8,8 +8,8 @@ Two readings are offered:
 
 * **permissive** (``parse_lines``): every field is found on its own, and a
   field that is absent or unreadable is null.  Every line yields a row.
-* **strict** (``strict_valid``): the whole line, after trailing white space is
-  dropped, must follow the format above, with a real calendar timestamp.
+* **strict** (``strict_valid``): the whole line, apart from trailing white
+  space, must follow the format above, with a real calendar timestamp.
 
 All expressions are native Spark regular expressions and casts, so they run in
 whole-stage generated code.  Each field is its own expression, which lets
@@ -49,17 +49,18 @@ BYTES_PATTERN = _FIRST_FIELD + QUOTED + r" \d{3} (\d++|-)"
 REFERER_PATTERN = _FIRST_FIELD + QUOTED + r" \d{3} (?:\d++|-) (" + QUOTED + ")"
 USER_AGENT_PATTERN = _FIRST_FIELD + QUOTED + r" \d{3} (?:\d++|-) " + QUOTED + " (" + QUOTED + ")"
 
-# The whole-line rule of strict ingest, applied after trailing white space is
-# removed: ip ident user, timestamp, a three-token request, status, bytes,
-# optionally referer and user agent, optionally anything after a space.
+# White space a line may end with, a carriage return included.
+_SPACE_CHARS = r"\s\x{85}\x{a0}\x{2028}\x{2029}"
+
+# The whole-line rule of strict ingest: ip ident user, timestamp, a three-token
+# request, status, bytes, optionally referer and user agent, optionally
+# anything after a space, then only trailing white space.  Matching the
+# trailing white space in the pattern is the same as trimming it first.
 STRICT_PATTERN = (
     r"(?s)^\S++ \S++ \S++ \[" + TIMESTAMP_TEXT + r'\] "[^ "]++ [^ "]++ [^ "]++" \d{3} (?:\d++|-)'
-    r"(?: " + QUOTED + " " + QUOTED + r")?(?: .*)?\z"
+    r"(?: " + QUOTED + " " + QUOTED + r")?(?: .*)?[" + _SPACE_CHARS + r"]*+\z"
 )
 
-# Trailing white space, a carriage return included.
-TRAILING_SPACE = r"[\s\x{85}\x{a0}\x{2028}\x{2029}]+$"
-
 REQUEST_COLUMNS = ["ip", "timestamp", "method", "url", "status", "bytes", "referer", "user_agent"]
 
 _BARRIER_IDS = itertools.count()
@@ -89,11 +90,6 @@ def _unquote(quoted: Column) -> Column:
     return F.substring(quoted, F.lit(2), F.length(quoted) - 2)
 
 
-def trimmed(value: Column) -> Column:
-    """The line without trailing white space."""
-    return F.regexp_replace(value, TRAILING_SPACE, "")
-
-
 def client_ip(value: Column) -> Column:
     """Leading run of non-space characters."""
     return _extract(value, IP_PATTERN)
@@ -148,9 +144,8 @@ def user_agent(value: Column) -> Column:
 
 def strict_valid(value: Column) -> Column:
     """True when the whole line follows the log format with a real timestamp."""
-    line = trimmed(value)
     return F.coalesce(
-        F.regexp(line, F.lit(STRICT_PATTERN)) & log_timestamp(line).isNotNull(), F.lit(False)
+        F.regexp(value, F.lit(STRICT_PATTERN)) & log_timestamp(value).isNotNull(), F.lit(False)
     )
 
 

@@ -206,3 +206,15 @@ def test_render_then_parse_round_trip(spark):
     assert result.count() == len(rows)
     for c in result.columns:
         assert result.filter(~F.col(c)).count() == 0, c
+
+
+def test_reports_on_an_empty_log(spark):
+    empty = spark.createDataFrame([], "value string, log_file string, line_no bigint, arrived_at timestamp")
+    requests = al.parse(empty)
+    from quarry.plans import traffic
+
+    for report in (traffic.methods, traffic.top_ips, traffic.hourly_traffic, traffic.top_urls_daily,
+                   traffic.daily_traffic, traffic.traffic_anomalies, traffic.bytes_quantiles_approx):
+        assert report(requests).count() == 0
+    counts = al.row_counts(empty).first()
+    assert (counts["total_rows"], counts["valid_rows"], counts["rejected_rows"], counts["distinct_lines"]) == (0, 0, 0, 0)
