@@ -204,3 +204,44 @@ def test_sample_size_within_bounds(spark, requests):
         assert abs(sizes.get(r["s"], 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
     keys = [(r["log_file"], r["line_no"]) for r in got]
     assert len(keys) <= requests.count()
+
+
+def _hour_counts(requests):
+    counts = defaultdict(int)
+    for r in requests.select("timestamp").collect():
+        if r["timestamp"] is not None:
+            counts[r["timestamp"].replace(minute=0, second=0, microsecond=0)] += 1
+    return counts
+
+
+def test_hourly_series_is_zero_filled(spark, requests):
+    import datetime
+
+    counts = _hour_counts(requests)
+    first = min(counts).replace(hour=0)
+    last = max(counts).replace(hour=23)
+    expected = {}
+    t = first
+    while t <= last:
+        expected[t] = counts.get(t, 0)
+        t += datetime.timedelta(hours=1)
+    got = {r["hour_start"]: r["requests"] for r in traffic.hourly_series(requests).collect()}
+    assert got == expected
+
+
+def test_forecast_is_the_recent_hourly_mean(spark, requests):
+    import datetime
+
+    counts = _hour_counts(requests)
+    last_day = max(counts).date()
+    got = {r["hour"]: r for r in traffic.traffic_forecast(requests).collect()}
+    assert sorted(got) == list(range(24))
+    for h in range(24):
+        history = [
+            counts.get(datetime.datetime.combine(last_day - datetime.timedelta(days=d), datetime.time(h)), 0)
+            for d in range(7)
+        ]
+        row = got[h]
+        assert row["forecast_requests"] == pytest.approx(np.mean(history))
+        assert row["hour_start"] == datetime.datetime.combine(last_day + datetime.timedelta(days=1), datetime.time(h))
+        assert row["lower_requests"] <= row["forecast_requests"] <= row["upper_requests"]
