@@ -166,7 +166,7 @@ def log_parse_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_row_count(spark: SparkSession, root: str) -> DataFrame:
-    """All, valid, rejected rows and distinct delivered lines."""
+    """One row of totals: all delivered rows, strictly valid, rejected, and distinct source lines."""
     return row_counts(read_access_log(spark, root))
 
 
@@ -186,7 +186,7 @@ def log_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file ingest audit."""
+    """Per log file: rows, distinct lines, valid and rejected rows, line and arrival range."""
     return ingest_audit(read_access_log(spark, root))
 
 

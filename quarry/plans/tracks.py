@@ -364,12 +364,12 @@ def tracks_header_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracks_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Typed catalogue."""
+    """The catalogue with clean headers, text kept as given and numbers typed (bad cells null)."""
     return clean_tracks(spark, root)
 
 
 def tracks_top_songs(spark: SparkSession, root: str) -> DataFrame:
-    """Ten most streamed rows."""
+    """The ten rows with most streams, with their audio features (null streams last)."""
     return top_songs(clean_tracks(spark, root))
 
 
@@ -379,17 +379,17 @@ def tracks_yearly_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracks_top_artists(spark: SparkSession, root: str) -> DataFrame:
-    """Five artist strings with most tracks."""
+    """The five artist strings with most rows and their total streams; a collaboration is its own string."""
     return top_artists(clean_tracks(spark, root))
 
 
 def tracks_bpm_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Tracks per tempo band."""
+    """Rows per tempo band (slow, medium, fast, very fast), null tempo as its own band."""
     return bpm_distribution(clean_tracks(spark, root))
 
 
 def tracks_club_songs(spark: SparkSession, root: str) -> DataFrame:
-    """Ten best club tracks."""
+    """The ten rows with the highest mean of danceability and energy."""
     return club_songs(clean_tracks(spark, root))
 
 
@@ -414,7 +414,7 @@ def tracks_artist_split_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracks_key_mode_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Key by mode cross-tabulation."""
+    """Per musical key: rows in major, in minor and the rest."""
     return key_mode_counts(clean_tracks(spark, root))
 
 
@@ -424,7 +424,7 @@ def tracks_monthly_releases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracks_decade_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per release decade summary."""
+    """Per release decade: rows, total streams, mean tempo and share in major mode."""
     return decade_summary(clean_tracks(spark, root))
 
 
@@ -439,7 +439,7 @@ def tracks_playlist_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracks_chart_presence(spark: SparkSession, root: str) -> DataFrame:
-    """Charted tracks per release year."""
+    """Per release year: rows, rows in the charts, rows with unknown chart status, charted share."""
     return chart_presence(clean_tracks(spark, root))
 
 

@@ -469,7 +469,7 @@ def log_busiest_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_method_status_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Method by status-class cross-tabulation."""
+    """Per method: requests in each status class 1xx-5xx and the rest."""
     return method_status_matrix(parsed_requests(spark, root))
 
 
