@@ -169,3 +169,32 @@ def test_pagerank_matches_power_iteration(spark):
     for node in nodes:
         assert abs(ranks[node]["rank"] - rank[idx[node]]) <= 1e-4 * rank[idx[node]]
         assert ranks[node]["out_weight"] == out[idx[node]]
+
+
+def test_entry_exit_pages_match_brute_force(spark):
+    rows = parsed_requests(spark, data_root("sf0.01")).select("ip", "timestamp", "url").collect()
+    by_ip = defaultdict(list)
+    for r in rows:
+        if r["ip"] is not None and r["timestamp"] is not None:
+            path = None if r["url"] is None else r["url"].split("?", 1)[0]
+            by_ip[r["ip"]].append((r["timestamp"], path))
+    entries, exits, bounces = Counter(), Counter(), Counter()
+    for events in by_ip.values():
+        events.sort(key=lambda e: (e[0], e[1] is None, e[1] or ""))
+        sessions, prev = [], None
+        for t, p in events:
+            if prev is None or (t - prev).total_seconds() > 1800:
+                sessions.append([])
+            sessions[-1].append((t, p))
+            prev = t
+        for s in sessions:
+            named = sorted((t, p) for t, p in s if p is not None)
+            if not named:
+                continue
+            entries[named[0][1]] += 1
+            exits[named[-1][1]] += 1
+            if len(s) == 1:
+                bounces[named[0][1]] += 1
+    got = {r["path"]: (r["entries"], r["exits"], r["bounces"]) for r in behaviour.log_entry_exit_pages(spark, data_root("sf0.01")).collect()}
+    pages = set(entries) | set(exits)
+    assert got == {p: (entries[p], exits[p], bounces[p]) for p in pages}
