@@ -56,12 +56,12 @@ def is_client_error(status: Column) -> Column:
 
 def ipv4_network(ip: Column) -> Column:
     """``a.b.c.0/24`` for an ip of exactly four decimal numbers 0-255, else null."""
-    pattern = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+    pattern = r"^([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)$"
     parts = [F.regexp_extract(ip, pattern, i) for i in range(1, 5)]
     in_range = F.lit(True)
     for p in parts:
         in_range = in_range & (p != "") & (p.try_cast("int") <= 255)
-    prefix = F.regexp_extract(ip, r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})\.", 1)
+    prefix = F.regexp_extract(ip, r"^([0-9]++\.[0-9]++\.[0-9]++)\.", 1)
     return F.when(F.coalesce(in_range, F.lit(False)), F.concat(prefix, F.lit(".0/24")))
 
 

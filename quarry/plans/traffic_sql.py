@@ -112,11 +112,11 @@ SELECT day, CAST(rank AS INTEGER) AS rank, ip, requests, total_bytes FROM (
 
 TOP_NETWORKS_SQL = _WITH + """
 SELECT network, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients FROM (
-  SELECT ip, regexp_extract(ip, '^(\\d{1,3}\\.\\d{1,3}\\.\\d{1,3})\\.', 1) || '.0/24' AS network
+  SELECT ip, regexp_extract(ip, '^([0-9]+\\.[0-9]+\\.[0-9]+)\\.', 1) || '.0/24' AS network
   FROM requests
-  WHERE regexp_full_match(ip, '\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}\\.\\d{1,3}')
-    AND CAST(split_part(ip, '.', 1) AS INTEGER) <= 255 AND CAST(split_part(ip, '.', 2) AS INTEGER) <= 255
-    AND CAST(split_part(ip, '.', 3) AS INTEGER) <= 255 AND CAST(split_part(ip, '.', 4) AS INTEGER) <= 255
+  WHERE regexp_full_match(ip, '[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+')
+    AND TRY_CAST(split_part(ip, '.', 1) AS INTEGER) <= 255 AND TRY_CAST(split_part(ip, '.', 2) AS INTEGER) <= 255
+    AND TRY_CAST(split_part(ip, '.', 3) AS INTEGER) <= 255 AND TRY_CAST(split_part(ip, '.', 4) AS INTEGER) <= 255
 ) GROUP BY network ORDER BY requests DESC, network ASC LIMIT 10
 """
 

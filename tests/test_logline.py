@@ -218,3 +218,23 @@ def test_reports_on_an_empty_log(spark):
         assert report(requests).count() == 0
     counts = al.row_counts(empty).first()
     assert (counts["total_rows"], counts["valid_rows"], counts["rejected_rows"], counts["distinct_lines"]) == (0, 0, 0, 0)
+
+
+def test_ipv4_network_rule(spark):
+    from quarry.functions.weblog import ipv4_network
+
+    # Made-up addresses, valid and not.
+    cases = {
+        "10.1.2.3": "10.1.2.0/24",
+        "0010.1.2.3": "0010.1.2.0/24",
+        "255.255.255.255": "255.255.255.0/24",
+        "256.1.2.3": None,
+        "1.2.3": None,
+        "1.2.3.4.5": None,
+        "+1.2.3.4": None,
+        "2001:db8::1": None,
+        "99999999999.1.1.1": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "ip string")
+    got = {r["ip"]: r["n"] for r in df.select("ip", ipv4_network(F.col("ip")).alias("n")).collect()}
+    assert got == cases
