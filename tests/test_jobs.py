@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root
 from quarry.plans import access_log as al
 from quarry.plans import log_jobs, track_jobs, traffic, tracks
-from quarry.sources.files import read_csv, write_csv
+from quarry.functions import logline
+from quarry.sources.files import export_reports, read_csv, write_csv
 from quarry.sources.tables import read_access_log, read_track_catalog
 
 ROOT = data_root("sf0.001")
@@ -89,8 +91,6 @@ def _expected_incremental(spark, lines):
     firsts = al.lines_dedup(lines).select(
         "log_file", "line_no", F.col("first_arrived_at").alias("arrived_at"), "value"
     )
-    from quarry.functions import logline
-
     return logline.parse_lines(firsts, keep=("log_file", "line_no", "arrived_at"))
 
 
@@ -169,3 +169,17 @@ def test_report_job_rerun_replaces_a_failed_run(spark, scratch_dir):
     assert _csv_files(broken) != ["part-00000-stale.csv"] and len(_csv_files(broken)) == 1
     back = read_csv(spark, broken).collect()
     assert "stale" not in {r["ip"] for r in back} and len(back) == 10
+
+
+def test_export_refuses_unusable_titles(spark, scratch_dir):
+    df = spark.createDataFrame([(1,)], "n int")
+    for titles in (["a/b"], [" "], ["Top Ten", "top ten"]):
+        with pytest.raises(ValueError):
+            export_reports({t: df for t in titles}, scratch_dir, prefix="x_")
+    assert os.listdir(scratch_dir) == []
+
+
+def test_clean_fails_on_header_collision(spark):
+    raw = spark.createDataFrame([("a", "b")], "`Track Name` string, `track_name` string")
+    with pytest.raises(ValueError, match="Track Name"):
+        tracks.clean(raw)

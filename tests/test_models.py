@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import defaultdict
 
@@ -215,8 +216,6 @@ def _hour_counts(requests):
 
 
 def test_hourly_series_is_zero_filled(spark, requests):
-    import datetime
-
     counts = _hour_counts(requests)
     first = min(counts).replace(hour=0)
     last = max(counts).replace(hour=23)
@@ -230,8 +229,6 @@ def test_hourly_series_is_zero_filled(spark, requests):
 
 
 def test_forecast_is_the_recent_hourly_mean(spark, requests):
-    import datetime
-
     counts = _hour_counts(requests)
     last_day = max(counts).date()
     got = {r["hour"]: r for r in traffic.traffic_forecast(requests).collect()}
