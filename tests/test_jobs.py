@@ -25,7 +25,7 @@ def _csv_files(folder):
 def test_report_job_writes_five_single_file_folders(spark, scratch_dir):
     lines = read_access_log(spark, ROOT).select("value")
     first = {r["report"]: r["row_count"] for r in log_jobs.report_job(lines, scratch_dir).collect()}
-    folders = sorted(f for f in os.listdir(scratch_dir) if f.startswith("log_analysis_"))
+    folders = sorted(os.listdir(scratch_dir))
     assert folders == sorted(
         [
             "log_analysis_http_methods_distribution",
@@ -183,3 +183,16 @@ def test_clean_fails_on_header_collision(spark):
     raw = spark.createDataFrame([("a", "b")], "`Track Name` string, `track_name` string")
     with pytest.raises(ValueError, match="Track Name"):
         tracks.clean(raw)
+
+
+def test_strict_split_rerun_replaces_every_partition(spark, scratch_dir):
+    lines = read_access_log(spark, ROOT)
+    log_jobs.split_lines(lines, scratch_dir)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        # A rerun whose input has no rejects must not leave the old ones behind.
+        _, rejected, table = log_jobs.split_lines(al.mark_valid(lines).filter("valid").drop("valid"), scratch_dir)
+        assert rejected.count() == 0
+        assert table.count() == al.strict(lines).count()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
