@@ -7,6 +7,7 @@ what they need and Catalyst prunes the Parquet scan to those columns.
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,9 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+_SPREAD_IDS = itertools.count()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core before CPU-heavy parsing.
 
@@ -80,7 +84,7 @@ def spread(df: DataFrame) -> DataFrame:
     if splits >= cores:
         return df
     # Keep filters above the exchange, where all cores evaluate them.
-    return df.repartition(cores).observe(f"spread_{id(df)}", F.count(F.lit(1)).alias("rows"))
+    return df.repartition(cores).observe(f"spread_{next(_SPREAD_IDS)}", F.count(F.lit(1)).alias("rows"))
 
 
 def read_access_log(spark: SparkSession, root: str) -> DataFrame:
