@@ -16,7 +16,13 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def _floor_div(col: Column, n: int) -> Column:
-    return F.floor(col / F.lit(n)).cast("bigint")
+    """Integer floor division: an exact multiple of n divided by n."""
+    return ((col - F.pmod(col, F.lit(n))) / F.lit(n)).cast("bigint")
+
+
+def _floor_to(col: Column, n: int) -> Column:
+    """Largest multiple of n not above col, in integer arithmetic."""
+    return col - F.pmod(col, F.lit(n))
 
 
 def utc_hour(ts: Column) -> Column:
@@ -31,18 +37,17 @@ def utc_date(ts: Column) -> Column:
 
 def utc_trunc_hour(ts: Column) -> Column:
     """Instant truncated to the whole UTC hour."""
-    return F.timestamp_micros(_floor_div(F.unix_micros(ts), _MICROS_PER_HOUR) * F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(_floor_to(F.unix_micros(ts), _MICROS_PER_HOUR))
 
 
 def utc_trunc_minute(ts: Column) -> Column:
     """Instant truncated to the whole UTC minute."""
-    return F.timestamp_micros(_floor_div(F.unix_micros(ts), _MICROS_PER_MINUTE) * F.lit(_MICROS_PER_MINUTE))
+    return F.timestamp_micros(_floor_to(F.unix_micros(ts), _MICROS_PER_MINUTE))
 
 
 def utc_trunc(ts: Column, seconds: int) -> Column:
     """Instant truncated to a multiple of ``seconds`` since the epoch (UTC-aligned)."""
-    step = seconds * 1_000_000
-    return F.timestamp_micros(_floor_div(F.unix_micros(ts), step) * F.lit(step))
+    return F.timestamp_micros(_floor_to(F.unix_micros(ts), seconds * 1_000_000))
 
 
 def iso_weekday(date: Column) -> Column:
