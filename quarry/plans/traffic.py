@@ -119,6 +119,26 @@ def top_networks(requests: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def site_search_terms(requests: DataFrame, search_path: str = "/search", k: int = 20) -> DataFrame:
+    """The k most frequent terms of the site's own search (``q`` of ``search_path``).
+
+    Terms are URL-decoded (``+`` as a space), trimmed and lower-cased; an empty
+    term or a malformed percent encoding is dropped.  Per term: requests and
+    distinct clients, most requests first, ties by term.
+    """
+    url = F.col("url")
+    raw = F.regexp_extract(url, r"[?&]q=([^&#]*+)", 1)
+    term = F.nullif(F.lower(F.trim(F.try_url_decode(raw))), F.lit(""))
+    staged = requests.filter(wl.url_path(url) == F.lit(search_path)).select(term.alias("term"), "ip")
+    return top_groups(
+        staged.filter(F.col("term").isNotNull()),
+        ["term"],
+        [rows().alias("requests"), F.count_distinct("ip").alias("distinct_clients")],
+        [F.col("requests").desc(), F.col("term").asc()],
+        k,
+    )
+
+
 def top_referer_hosts(requests: DataFrame, k: int = 10) -> DataFrame:
     """The k referring hosts sending most requests."""
     staged = requests.select(wl.referer_host(F.col("referer")).alias("referer_host"), "ip").filter(
@@ -518,6 +538,11 @@ def log_top_referer_hosts(spark: SparkSession, root: str) -> DataFrame:
     return top_referer_hosts(parsed_requests(spark, root))
 
 
+def log_site_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty most frequent site-search terms, with requests and distinct clients."""
+    return site_search_terms(parsed_requests(spark, root))
+
+
 def log_top_user_agents(spark: SparkSession, root: str) -> DataFrame:
     """Ten most frequent user agents."""
     return top_user_agents(parsed_requests(spark, root))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from urllib.parse import unquote_plus
 
 import numpy as np
 import pytest
@@ -242,3 +244,25 @@ def test_forecast_is_the_recent_hourly_mean(spark, requests):
         assert row["forecast_requests"] == pytest.approx(np.mean(history))
         assert row["hour_start"] == datetime.datetime.combine(last_day + datetime.timedelta(days=1), datetime.time(h))
         assert row["lower_requests"] <= row["forecast_requests"] <= row["upper_requests"]
+
+
+def test_site_search_terms_match_python(spark, requests):
+    counts, clients = Counter(), defaultdict(set)
+    for r in requests.select("url", "ip").collect():
+        url = r["url"]
+        if url is None or url.split("?", 1)[0] != "/search":
+            continue
+        m = re.search(r"[?&]q=([^&#]*)", url)
+        raw = m.group(1) if m else ""
+        if re.search(r"%(?![0-9A-Fa-f]{2})", raw):
+            continue
+        term = unquote_plus(raw, errors="replace").strip(" ").lower()
+        if term:
+            counts[term] += 1
+            if r["ip"] is not None:
+                clients[term].add(r["ip"])
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = traffic.site_search_terms(requests).collect()
+    assert [(r["term"], r["requests"], r["distinct_clients"]) for r in got] == [
+        (t, n, len(clients[t])) for t, n in want
+    ]
