@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root
 from quarry.plans import access_log as al
-from quarry.plans import traffic
+from quarry.plans import tracks, traffic
 
 ROOT = data_root("odd")
 
@@ -50,3 +50,18 @@ def test_counts_sum_to_rows(spark):
         assert sum(r[col] for r in query(spark, ROOT).collect()) == total
     counts = al.log_row_count(spark, ROOT).first()
     assert counts["valid_rows"] + counts["rejected_rows"] == counts["total_rows"] == total
+
+
+@pytest.mark.parametrize(
+    "query",
+    [traffic.log_top_ips, traffic.log_status_codes, al.log_parse, tracks.tracks_clean, tracks.tracks_yearly_trends],
+    ids=lambda q: q.__name__,
+)
+def test_independent_of_ansi_mode(spark, query):
+    strict = query(spark, ROOT).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = query(spark, ROOT).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert_same_rows(lenient, strict)
