@@ -6,6 +6,7 @@ import os
 
 from conftest import data_root
 from quarry.__main__ import run
+from quarry.sources.tables import read_access_log
 
 
 def test_query_command_writes_parquet(spark, scratch_dir):
@@ -22,3 +23,12 @@ def test_incremental_and_strict_commands(spark, scratch_dir):
     assert first > 0 and again == 0
     strict = {r["output"]: r["row_count"] for r in run(["strict-ingest", "--root", root, "--out", os.path.join(scratch_dir, "s")], spark).collect()}
     assert strict["valid_requests"] > 0
+
+
+def test_traffic_report_from_text_files(spark, scratch_dir):
+    text_dir = os.path.join(scratch_dir, "logs")
+    read_access_log(spark, data_root("sf0.001")).select("value").write.text(text_dir)
+    out = os.path.join(scratch_dir, "reports")
+    got = {r["report"]: r["row_count"] for r in run(["traffic-report", "--lines", text_dir, "--out", out], spark).collect()}
+    assert got["log_analysis_top_10_ip_addresses"] == 10
+    assert sorted(os.listdir(out)) == sorted(got)
