@@ -2,8 +2,11 @@
 
 Written independently of the Spark expressions: RE2 patterns without
 possessive quantifiers, ``split_part`` for request tokens and ``strptime``
-for the timestamp.  Tests run it over the same tables, registered as views
-named after them, and compare the results with the Spark queries.
+for the timestamp.  White space is the Java class (space, tab, line feed,
+vertical tab, form feed, carriage return), spelled out because RE2's
+white-space class leaves out the vertical tab.  Tests run it over the same
+tables, registered as views named after them, and compare the results with
+the Spark queries.
 Timestamps come out as UTC wall-clock TIMESTAMP values.
 """
 
@@ -14,7 +17,7 @@ SELECT
   line_no,
   arrived_at,
   value,
-  NULLIF(regexp_extract(value, '^(\S+)', 1), '') AS ip,
+  NULLIF(regexp_extract(value, '^([^ \t\n\x0b\f\r]+)', 1), '') AS ip,
   CASE WHEN ts_text <> '' THEN
     make_timestamp(epoch_us(try_strptime(ts_text, '%d/%b/%Y:%H:%M:%S %z')))
   END AS timestamp,
@@ -30,8 +33,8 @@ SELECT
   END AS user_agent,
   COALESCE(
     regexp_full_match(
-      regexp_replace(value, '[\s\x{85}\x{a0}\x{2028}\x{2029}]+$', ''),
-      '(?s)\S+ \S+ \S+ \[\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\] "[^ "]+ [^ "]+ [^ "]+" \d{3} (\d+|-)( "([^"\\]|\\.)*" "([^"\\]|\\.)*")?( .*)?'
+      regexp_replace(value, '[\s\x0b\x{85}\x{a0}\x{2028}\x{2029}]+$', ''),
+      '(?s)[^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ \[\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\] "[^ "]+ [^ "]+ [^ "]+" \d{3} (\d+|-)( "([^"\\]|\\.)*" "([^"\\]|\\.)*")?( .*)?'
     )
     AND try_strptime(ts_text, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL,
     FALSE
