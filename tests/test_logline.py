@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import datetime
+import os
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
+
 from quarry.functions import logline
 from quarry.functions.weblog import ipv4_network
 from quarry.plans import access_log as al
 from quarry.plans import traffic
+from quarry.plans.access_log_sql import PARSED_REQUESTS_SQL
 
 # Made-up log lines for the test; addresses are documentation ranges.
 EDGE_LINES = [
@@ -34,6 +39,7 @@ EDGE_LINES = [
 ]
 
 UTC = datetime.timezone.utc
+FIELDS = ["ip", "timestamp", "method", "url", "status", "bytes", "referer", "user_agent", "valid"]
 
 
 def _ts(*args, tz=0):
@@ -236,3 +242,50 @@ def test_ipv4_network_rule(spark):
     df = spark.createDataFrame([(k,) for k in cases], "ip string")
     got = {r["ip"]: r["n"] for r in df.select("ip", ipv4_network(F.col("ip")).alias("n")).collect()}
     assert got == cases
+
+
+def _mutated_lines(seed: int, count: int) -> list[str]:
+    """Made-up log lines: well-formed shapes with random insertions, deletions,
+    cuts and trailing white space."""
+    rng = random.Random(seed)
+    pieces = ['"', "\\", " ", "\t", "\r", "\x0b", "\x85", " ", "\xa0", "-", "[", "]", "\x00", "�", "é", "%"]
+
+    def shaped() -> str:
+        ts = rng.choice(["05/Mar/2024:01:10:00 +0330", "31/Feb/2024:04:00:00 +0000", "05/Mrz/2024:01:00:00 +0000",
+                         "05/Mar/24:06:00:00 +0000", "29/Feb/2024:23:59:59 -0800"])
+        req = rng.choice(["GET /a?x=1 HTTP/1.1", "-", "GET /a b HTTP/1.1", "\\x16\\x03", "GET", "", 'POST /c\\"d HTTP/1.1'])
+        tail = rng.choice(["", ' "-" "UA/1"', ' "r" "say \\"hi\\""', ' "r" "ua" "-"', ' "r"', ' "r" "ua', " extra"])
+        size = rng.choice(["512", "-", "3000000000", "99999999999999999999", ""])
+        status = rng.choice(["200", "404", "20", "2000"])
+        ip = rng.choice(["192.0.2.1", "2001:db8::1", "", "x"])
+        return f'{ip} - {rng.choice(["-", "bob"])} [{ts}] "{req}" {status} {size}{tail}'
+
+    out = []
+    for _ in range(count):
+        chars = list(shaped())
+        for _ in range(rng.randint(0, 3)):
+            pos = rng.randint(0, len(chars))
+            op = rng.random()
+            if op < 0.4:
+                chars.insert(pos, rng.choice(pieces))
+            elif op < 0.7 and chars:
+                del chars[min(pos, len(chars) - 1)]
+            else:
+                chars = chars[:pos]
+        out.append("".join(chars) + rng.choice(["", "\r", " ", "\t"]))
+    return out
+
+
+def test_parse_agrees_with_reference_sql_on_mutated_lines(spark, scratch_dir):
+    lines = _mutated_lines(7, 3000)
+    rows = [(v, "f", i, datetime.datetime(2024, 3, 6)) for i, v in enumerate(lines)]
+    path = os.path.join(scratch_dir, "access_log.parquet")
+    spark.createDataFrame(rows, "value string, log_file string, line_no bigint, arrived_at timestamp").write.parquet(path)
+    table = spark.read.parquet(path)
+    marked = table.select("line_no", logline.strict_valid(F.col("value")).alias("valid"))
+    spark_rows = al.parse(table).join(marked, "line_no").select("line_no", *FIELDS).collect()
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    con.sql(f"CREATE VIEW access_log AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    sql_rows = con.sql(f"SELECT line_no, {', '.join(FIELDS)} FROM ({PARSED_REQUESTS_SQL})").fetchall()
+    assert_same_rows(spark_rows, sql_rows)
