@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of a cell.
-_EDGE_SPACE = r"^[\s\x{a0}]+|[\s\x{a0}]+$"
-# What remains of a numeric cell after trimming and dropping commas.
-_INTEGER = r"^-?[0-9]+$"
+# Leading or trailing white space of a cell (\z: the very end, even after a
+# line break).
+_EDGE_SPACE = r"^[\s\x{a0}]+|[\s\x{a0}]+\z"
+# What remains of a numeric cell after trimming and dropping commas; \z so a
+# line break left inside the text is not taken as the end.
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def numeric_text(cell: Column) -> Column:

@@ -49,7 +49,7 @@ _ORDER = [
 
 def _num(col: str) -> str:
     t = "BIGINT" if col == "streams" else "INTEGER"
-    digits = f"replace(regexp_replace({col}, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g'), ',', '')"
+    digits = f"replace(regexp_replace({col}, '^[\\s\\x0b\\x{{a0}}]+|[\\s\\x0b\\x{{a0}}]+$', '', 'g'), ',', '')"
     return f"CASE WHEN regexp_full_match({digits}, '-?[0-9]+') THEN TRY_CAST({digits} AS {t}) END AS {col}"
 
 
@@ -183,7 +183,7 @@ REJECTS_SQL = "\nUNION ALL\n".join(
   '{c}' AS "column", {c} AS raw_value
 FROM track_catalog
 WHERE {c} IS NOT NULL
-  AND regexp_replace({c}, '^[\\s\\x{{a0}}]+|[\\s\\x{{a0}}]+$', '', 'g') <> ''
+  AND regexp_replace({c}, '^[\\s\\x0b\\x{{a0}}]+|[\\s\\x0b\\x{{a0}}]+$', '', 'g') <> ''
   AND (SELECT {_num(c).rsplit(' AS ', 1)[0]}) IS NULL"""
     for c in _INT
 )

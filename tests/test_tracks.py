@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import random
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
+from quarry.functions import cells
 from quarry.functions.cells import normalize_header, normalized_headers
-from quarry.plans import tracks
+from quarry.plans import tracks, tracks_sql
 
 COLUMNS = [
     "track_name", "artists_name", "artist_count", "released_year", "released_month", "released_day",
@@ -103,3 +109,23 @@ def test_club_score_and_split_artists(spark):
     assert split == {"A": (2, 1, 12), "B": (2, 1, 8)}
     top = [r["artists_name"] for r in tracks.top_artists(clean).collect()]
     assert top == [" B ,B,, ", "A", "A, B"]
+
+
+def test_cell_typing_agrees_with_reference_sql(spark, scratch_dir):
+    # Made-up cells mixing digits, signs, commas, white space and junk.
+    rng = random.Random(3)
+    bits = ["1", "0", "-", ",", " ", "\t", "\x0b", "\xa0", "x", "9", "+", ".", "\r", "\n", "2147483648",
+            "9223372036854775808", "", "n/a", "　", "١"]
+    cells_in = [None if rng.random() < 0.1 else "".join(rng.choice(bits) for _ in range(rng.randint(0, 5)))
+                for _ in range(5000)]
+    path = os.path.join(scratch_dir, "cells")
+    spark.createDataFrame([(c, c) for c in cells_in], "bpm string, streams string").write.parquet(path)
+    table = spark.read.parquet(path)
+    got = table.select(
+        "bpm", cells.parse_integer(F.col("bpm"), "int"), "streams", cells.parse_integer(F.col("streams"), "bigint")
+    ).collect()
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW track_catalog AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    bpm, streams = (tracks_sql._num(c).rsplit(" AS ", 1)[0] for c in ("bpm", "streams"))
+    want = con.sql(f"SELECT bpm, {bpm}, streams, {streams} FROM track_catalog").fetchall()
+    assert_same_rows(got, want)
