@@ -33,10 +33,10 @@ def referer_path(referer: Column) -> Column:
 
 
 def file_extension(url: Column) -> Column:
-    """Lower-cased extension of the last path segment, or ``(none)``."""
+    """Lower-cased extension of the last path segment, or ``(none)``; null for a null URL."""
     segment = F.substring_index(url_path(url), "/", -1)
     ext = F.regexp_extract(segment, r"\.([^.]*+)$", 1)
-    return F.when(ext != "", F.lower(ext)).otherwise(F.lit("(none)"))
+    return F.when(url.isNull(), F.lit(None)).when(ext != "", F.lower(ext)).otherwise(F.lit("(none)"))
 
 
 def status_class(status: Column) -> Column:
