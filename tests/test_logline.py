@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 
 from quarry.functions import logline
+from quarry.functions import weblog as wl
 from quarry.functions.weblog import ipv4_network
 from quarry.plans import access_log as al
 from quarry.plans import traffic
@@ -289,3 +290,35 @@ def test_parse_agrees_with_reference_sql_on_mutated_lines(spark, scratch_dir):
     con.sql(f"CREATE VIEW access_log AS SELECT * FROM read_parquet('{path}/*.parquet')")
     sql_rows = con.sql(f"SELECT line_no, {', '.join(FIELDS)} FROM ({PARSED_REQUESTS_SQL})").fetchall()
     assert_same_rows(spark_rows, sql_rows)
+
+
+def test_url_parts_agree_with_sql_on_random_strings(spark, scratch_dir):
+    # Made-up URL-like strings built from scheme, host, port, path and query pieces.
+    rng = random.Random(5)
+    bits = ["https://", "http://", "://", ":", "/", "?", "#", "shop.example.com", "Shop.Example.COM", "a", ".",
+            "b.jpg", ".JPG", "x=1", "&", " ", "\r", ":8080", "é", "..", "1", "255", "256", "010"]
+    values = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 6))) for _ in range(5000)]
+    path = os.path.join(scratch_dir, "urls")
+    spark.createDataFrame([(v,) for v in values], "s string").write.parquet(path)
+    s = F.col("s")
+    got = spark.read.parquet(path).select(
+        "s", wl.referer_host(s), wl.referer_path(s), wl.url_path(s), wl.file_extension(s), wl.ipv4_network(s)
+    ).collect()
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW x AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want = con.sql(r"""
+        SELECT s,
+          CASE WHEN strpos(s, '://') > 0
+               THEN NULLIF(lower(regexp_extract(substr(s, strpos(s, '://') + 3), '^([^/?#:]*)', 1)), '') END,
+          COALESCE(NULLIF(CASE WHEN strpos(s, '://') > 0
+               THEN regexp_extract(substr(s, strpos(s, '://') + 3), '^[^/?#:]*([^?#]*)', 1) ELSE '' END, ''), '/'),
+          split_part(s, '?', 1),
+          CASE WHEN regexp_matches(regexp_extract(split_part(s, '?', 1), '([^/]*)$', 1), '\.[^.]+$')
+               THEN lower(regexp_extract(regexp_extract(split_part(s, '?', 1), '([^/]*)$', 1), '\.([^.]+)$', 1))
+               ELSE '(none)' END,
+          CASE WHEN regexp_full_match(s, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+')
+                AND TRY_CAST(split_part(s, '.', 1) AS INTEGER) <= 255 AND TRY_CAST(split_part(s, '.', 2) AS INTEGER) <= 255
+                AND TRY_CAST(split_part(s, '.', 3) AS INTEGER) <= 255 AND TRY_CAST(split_part(s, '.', 4) AS INTEGER) <= 255
+               THEN regexp_extract(s, '^([0-9]+\.[0-9]+\.[0-9]+)\.', 1) || '.0/24' END
+        FROM x""").fetchall()
+    assert_same_rows(got, want)
