@@ -15,6 +15,9 @@ Layout:
 * ``plans``     the named queries and batch jobs, each a function of
   ``(spark, data_root)`` plus a composable ``DataFrame -> DataFrame`` core
 * ``streaming`` Structured Streaming versions of the log ingest and reports
+
+``python -m quarry`` runs the batch jobs and any named query from the command
+line (or ``spark-submit``).
 """
 
 __version__ = "0.1.0"
