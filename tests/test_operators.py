@@ -198,3 +198,29 @@ def test_entry_exit_pages_match_brute_force(spark):
     got = {r["path"]: (r["entries"], r["exits"], r["bounces"]) for r in behaviour.log_entry_exit_pages(spark, data_root("sf0.01")).collect()}
     pages = set(entries) | set(exits)
     assert got == {p: (entries[p], exits[p], bounces[p]) for p in pages}
+
+
+def test_session_paths_match_brute_force(spark):
+    rows = parsed_requests(spark, data_root("sf0.01")).select("ip", "timestamp", "url").collect()
+    by_ip = defaultdict(list)
+    for r in rows:
+        if r["ip"] is not None and r["timestamp"] is not None:
+            path = None if r["url"] is None else r["url"].split("?", 1)[0]
+            by_ip[r["ip"]].append((r["timestamp"], path))
+    transitions, sessions = Counter(), defaultdict(set)
+    for ip, events in by_ip.items():
+        events.sort(key=lambda e: e[0])
+        index, prev_t, labelled = 0, None, []
+        for t, p in events:
+            if prev_t is None or (t - prev_t).total_seconds() > 1800:
+                index += 1
+            labelled.append((t, p, index))
+            prev_t = t
+        named = sorted((t, p, i) for t, p, i in labelled if p is not None)
+        for (t0, p0, i0), (t1, p1, i1) in zip(named, named[1:]):
+            if i0 == i1:
+                transitions[(p0, p1)] += 1
+                sessions[(p0, p1)].add((ip, i0))
+    got = {(r["from_path"], r["to_path"]): (r["transitions"], r["sessions"])
+           for r in behaviour.log_session_paths(spark, data_root("sf0.01")).collect()}
+    assert got == {k: (n, len(sessions[k])) for k, n in transitions.items()}
