@@ -37,7 +37,9 @@ def _summaries(capacity: int):
                 cut = counts.nlargest(capacity + 1).iloc[-1]
                 counts = counts - cut
                 counts = counts[counts > 0]
-        out = pd.DataFrame({"key": counts.index.astype(str), "est": counts.values.astype("int64"), "is_total": False})
+        out = pd.DataFrame(
+            {"key": counts.index.astype(str), "est": counts.values.astype("int64"), "is_total": False}
+        )
         out = pd.concat(
             [out, pd.DataFrame({"key": [None], "est": [total], "is_total": [True]})], ignore_index=True
         )

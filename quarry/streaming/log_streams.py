@@ -3,9 +3,10 @@
 The source is any stream of raw rows (``value, log_file, line_no,
 arrived_at``): ``read_log_stream`` reads Parquet files a log shipper lands in
 a folder, with the declared schema; ``read_text_stream`` reads raw text log
-files.  Each ``run_*`` function takes that stream and an output folder.  Every query keeps its progress and state in a checkpoint folder, so
-running it again (after a stop, a crash or new files) resumes exactly where
-the last committed micro-batch ended:
+files.  Each ``run_*`` function takes that stream and an output folder.
+Every query keeps its progress and state in a checkpoint folder, so running
+it again (after a stop, a crash or new files) resumes exactly where the last
+committed micro-batch ended:
 
 * ``ingest``: parse and append to a Parquet table (file sink, exactly once).
 * ``late_lines``: side output of rows that arrive over an hour after their stamp.
