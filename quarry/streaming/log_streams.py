@@ -28,6 +28,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,29 @@ from quarry.sources.tables import ACCESS_LOG_SCHEMA
 
 STREAM_COLUMNS = ["log_file", "line_no", "arrived_at", *logline.REQUEST_COLUMNS]
 
+# Output schemas, used when a stream has not produced anything yet.
+_SCHEMAS = {
+    "requests": "log_file STRING, line_no BIGINT, arrived_at TIMESTAMP, ip STRING, timestamp TIMESTAMP, "
+    "method STRING, url STRING, status INT, bytes BIGINT, referer STRING, user_agent STRING",
+    "late_lines": "log_file STRING, line_no BIGINT, arrived_at TIMESTAMP, timestamp TIMESTAMP, lag_seconds DOUBLE",
+    "dedup": "log_file STRING, line_no BIGINT, value STRING, arrived_at TIMESTAMP",
+    "status_counts": "status INT, count BIGINT, batch_id BIGINT",
+    "hourly_windows": "window_start TIMESTAMP, window_end TIMESTAMP, requests BIGINT, total_bytes BIGINT, "
+    "batch_id BIGINT",
+    "error_windows": "window_start TIMESTAMP, requests BIGINT, server_errors BIGINT, batch_id BIGINT",
+    "rate_alerts": "ip STRING, window_start TIMESTAMP, requests BIGINT, batch_id BIGINT",
+    "watermark_windows": "window_start TIMESTAMP, window_end TIMESTAMP, requests BIGINT, total_bytes BIGINT",
+}
+
+
+def _read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """An output folder read back; empty with its schema if nothing was written yet."""
+    path = os.path.join(out_dir, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], _SCHEMAS[name])
+
 
 def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Raw log rows from the landing folder as an unbounded stream (declared schema)."""
@@ -111,8 +135,7 @@ def _update_batches(df: DataFrame, out_dir: str, name: str) -> None:
 
 
 def _latest_per_key(spark: SparkSession, out_dir: str, name: str, keys: list[str], values: list[str]):
-    path = os.path.join(out_dir, name)
-    rows = spark.read.parquet(path)
+    rows = _read_output(spark, out_dir, name)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
@@ -127,7 +150,7 @@ def run_ingest(raw: DataFrame, out_dir: str) -> None:
 
 def read_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ingested table (only files committed by the sink's log)."""
-    return spark.read.parquet(os.path.join(out_dir, "requests")).select(*STREAM_COLUMNS)
+    return _read_output(spark, out_dir, "requests").select(*STREAM_COLUMNS)
 
 
 def run_late_lines(raw: DataFrame, out_dir: str, max_lag_seconds: int = 3600) -> None:
@@ -141,7 +164,7 @@ def run_late_lines(raw: DataFrame, out_dir: str, max_lag_seconds: int = 3600) ->
 
 
 def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "late_lines")).select(
+    return _read_output(spark, out_dir, "late_lines").select(
         "log_file", "line_no", "arrived_at", "timestamp", "lag_seconds"
     )
 
@@ -183,7 +206,7 @@ def run_dedup(raw: DataFrame, out_dir: str) -> None:
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "dedup")).select("log_file", "line_no", "value", "arrived_at")
+    return _read_output(spark, out_dir, "dedup").select("log_file", "line_no", "value", "arrived_at")
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -273,6 +296,6 @@ def run_watermark_windows(raw: DataFrame, out_dir: str, delay: str = "2 hours")
 
 
 def read_watermark_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "watermark_windows")).select(
+    return _read_output(spark, out_dir, "watermark_windows").select(
         "window_start", "window_end", "requests", "total_bytes"
     )

@@ -135,3 +135,10 @@ def test_text_files_stream_through_the_parser(spark, scratch_dir):
     rows = spark.read.parquet(out).orderBy("ip").collect()
     assert [r["url"] for r in rows] == ["/a", None]
     assert all(r["log_file"].endswith("a.log") and r["arrived_at"] is not None for r in rows)
+
+
+def test_reading_before_any_output_gives_empty_tables(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "nothing_yet")
+    for read in (ls.read_ingest, ls.read_dedup, ls.read_status_counts, ls.read_hourly_windows,
+                 ls.read_error_windows, ls.read_rate_alerts, ls.read_late_lines, ls.read_watermark_windows):
+        assert read(spark, out).count() == 0
