@@ -266,3 +266,14 @@ def test_site_search_terms_match_python(spark, requests):
     assert [(r["term"], r["requests"], r["distinct_clients"]) for r in got] == [
         (t, n, len(clients[t])) for t, n in want
     ]
+
+
+def test_bot_classifier_holds_up_on_held_out_clients(spark, requests):
+    labels = read_client_labels(spark, ROOT)
+    first = {r["split"]: r for r in behaviour.bot_classifier_evaluation(requests, labels).collect()}
+    again = {r["split"]: r for r in behaviour.bot_classifier_evaluation(requests, labels).collect()}
+    assert first == again
+    in_log = requests.filter("ip is not null").select("ip").distinct()
+    labelled = behaviour.current_labels(labels).join(in_log, "ip").count()
+    assert first["train"]["clients"] + first["test"]["clients"] == labelled
+    assert first["test"]["clients"] > 0 and first["test"]["accuracy"] >= 0.8
