@@ -91,8 +91,10 @@ def run(argv: list[str], spark: SparkSession):
 
 
 def main(argv: list[str] | None = None) -> None:
+    args = sys.argv[1:] if argv is None else argv
+    build_parser().parse_args(args)  # usage errors and --help before starting Spark
     spark = SparkSession.builder.appName("quarry").getOrCreate()
-    run(sys.argv[1:] if argv is None else argv, spark).show(truncate=False)
+    run(args, spark).show(truncate=False)
 
 
 if __name__ == "__main__":
