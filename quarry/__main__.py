@@ -29,7 +29,7 @@ from quarry.plans import (
     traffic,
 )
 from quarry.sources.files import read_log_text
-from quarry.sources.tables import read_access_log
+from quarry.sources.tables import ACCESS_LOG_SCHEMA, read_access_log, table_path
 
 QUERY_MODULES = (access_log, traffic, behaviour, log_jobs, tracks, track_models, track_jobs)
 
@@ -81,7 +81,9 @@ def run(argv: list[str], spark: SparkSession):
     if args.command == "partitioned-load":
         return log_jobs.partitioned_load(read_access_log(spark, args.root), args.out).groupBy("event_date").count()
     if args.command == "incremental-load":
-        appended = log_jobs.incremental_load(read_access_log(spark, args.root), args.out)
+        # Plain scan, so the run's arrival-time filter reaches the Parquet reader.
+        lines = spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(args.root, "access_log"))
+        appended = log_jobs.incremental_load(lines, args.out)
         return spark.createDataFrame([(appended,)], "appended_rows BIGINT")
     if args.command == "catalogue-report":
         return track_jobs.report_job(spark, args.csv, args.out)
