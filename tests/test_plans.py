@@ -59,3 +59,9 @@ def test_report_job_parses_once(spark):
     requests = al.parse(al.read_access_log(spark, ROOT).select("value", "log_file", "line_no"))
     plan = _plan(log_jobs.report_groups(requests))
     assert plan.count("Scan parquet") == 1 and "Expand" in plan
+
+
+def test_sessions_read_the_log_in_one_pass(spark):
+    # The raw lines are parsed once into a checkpoint; the session plan only reads that.
+    plan = _plan(behaviour.log_sessions(spark, ROOT))
+    assert "FileScan parquet" not in plan and "Scan ExistingRDD" in plan
