@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.texts import keep_decided
 from quarry.staging import stage
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -157,12 +158,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Exactly one row of each group of equal texts stays, also where whole rows
     are repeated.
     """
-    found = stage(find_copies(docs), "copies")
-    key = F.struct(F.col("doc_id"), F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
-    packed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
-    kept = found.where("kept").groupBy("doc_id", "text_sha256").count()
-    again = kept.where("count > 1").select(F.struct("doc_id", "text_sha256").alias("key"))
-    dropped = found.where("NOT kept").select(F.struct("doc_id", "text_sha256").alias("key"))
-    once = packed.join(dropped.union(again), "key", "left_anti")
-    one_of_several = packed.join(again, "key", "left_semi").dropDuplicates(["key"])
-    return once.select("row.*").unionByName(one_of_several.select("row.*"))
+    digest = F.sha2(without_white_space(F.col("text")), 256)
+    return keep_decided(docs, stage(find_copies(docs), "copies"), digest, "text_sha256")

@@ -50,6 +50,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language and its posterior probability for each text."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         split = pc.split_pattern_regex(pc.utf8_lower(texts), NOT_LETTERS)
         known, codes = distinct_values(split.flatten())
         table = np.zeros((len(known) + 1, len(self.languages)))
@@ -87,7 +89,7 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 50_000,
     ``max_rows`` bounds the rows learnt from: of a larger table, a random part
     of about that size is used.  ``max_words`` and ``max_grams`` bound the model
     that is sent to the executors.  Rows without text or language are ignored;
-    at least one row must remain.
+    without any other row the model knows no language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     share = min(1.0, max_rows / max(1, labelled.count()))
@@ -100,8 +102,6 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 50_000,
         "language-words",
     )
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    if not languages:
-        raise ValueError("no labelled text to learn from")
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
     grams = F.flatten(
         F.array(

@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bytepair, exact_copies, language, packing, sharding, token_counts
+from quarry.llm import bytepair, exact_copies, language, near_copies, packing, pseudonyms, sharding, token_counts, word_model
 from quarry.llm.texts import read_documents, text_slices
 
 CONTEXT_TOKENS = 4096
 SHARDS = 8
+#: For published test data; a real corpus needs a secret of its own.
+PSEUDONYM_KEY = "sample corpus"
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,3 +107,29 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which one of all with its text stays."""
     return exact_copies.find_copies(read_documents(spark, root))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its class of near-duplicates and the number of documents it is linked to."""
+    found = near_copies.find_near_copies(read_documents(spark, root))
+    return found.select("doc_id", "class_id", "class_size", "n_links", "kept")
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data."""
+    return pseudonyms.pseudonymise(read_documents(spark, root), PSEUDONYM_KEY).select("doc_id", "text")
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document by a model of nine tenths of them.
+
+    ``held_out`` marks the tenth that the model has not seen; ``base_score`` is
+    by word frequency alone.
+    """
+    docs = read_documents(spark, root).select("doc_id", "text", (id_remainder(10) == 0).alias("held_out"))
+    model = word_model.train(docs.where("NOT held_out"))
+    scored = word_model.score_documents(docs, model)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity",
+    )

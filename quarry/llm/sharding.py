@@ -17,18 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.llm.texts import mix
 from quarry.staging import stage
 
 ROUNDS = 6
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers (the finaliser of splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 @dataclass(frozen=True)
 class Permutation:
     """A keyed bijection of the integers 0 to ``size`` - 1."""
@@ -42,7 +36,7 @@ class Permutation:
 
     def _round_keys(self) -> list[np.uint64]:
         base = np.arange(1, ROUNDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return list(_mix(base + np.uint64(self.seed % 2**64)))
+        return list(mix(base + np.uint64(self.seed % 2**64)))
 
     def _network(self, x: np.ndarray, backwards: bool) -> np.ndarray:
         half = np.uint64(self.half_bits)
@@ -51,9 +45,9 @@ class Permutation:
         keys = self._round_keys()
         for key in reversed(keys) if backwards else keys:
             if backwards:
-                left, right = right ^ (_mix(left + key) & mask), left
+                left, right = right ^ (mix(left + key) & mask), left
             else:
-                left, right = right, left ^ (_mix(right + key) & mask)
+                left, right = right, left ^ (mix(right + key) & mask)
         return (left << half) | right
 
     def _walk(self, numbers: np.ndarray, backwards: bool) -> np.ndarray:

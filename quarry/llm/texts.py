@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.sources.tables import table_path
 
@@ -55,3 +56,25 @@ def distinct_values(column: pa.Array) -> tuple[list[str], np.ndarray]:
 def list_owners(lists: pa.Array) -> np.ndarray:
     """For each value of a flattened list array, the row it came from."""
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers (the finaliser of splitmix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def keep_decided(docs: DataFrame, found: DataFrame, key: Column, name: str) -> DataFrame:
+    """The rows of ``docs`` that ``found`` keeps, with all their columns.
+
+    ``found`` has ``doc_id``, ``kept`` and, as ``name``, the value of ``key`` for
+    each row.  Of rows that repeat both and are kept, one stays.
+    """
+    pair = F.struct("doc_id", name).alias("key")
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.struct(F.col("doc_id"), key.alias(name)).alias("key"))
+    again = found.where("kept").groupBy("doc_id", name).count().where("count > 1").select(pair)
+    dropped = found.where("NOT kept").select(pair)
+    once = packed.join(dropped.union(again), "key", "left_anti")
+    one_of_several = packed.join(again, "key", "left_semi").dropDuplicates(["key"])
+    return once.select("row.*").unionByName(one_of_several.select("row.*"))
