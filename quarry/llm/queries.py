@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bytepair, exact_copies, language, near_copies, packing, pseudonyms, sharding, token_counts, word_model
+from quarry.llm import bytepair, exact_copies, language, near_copies, packing, pseudonyms, search, sharding, token_counts, word_model
 from quarry.llm.texts import read_documents, text_slices
 
 CONTEXT_TOKENS = 4096
@@ -133,3 +133,10 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity",
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 50."""
+    docs = read_documents(spark, root)
+    queries = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries)

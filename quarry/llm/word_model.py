@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import distinct_values, list_owners, text_slices
@@ -71,7 +71,7 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """One row per part of sorted keys whose parts ascend."""
     parts, starts = np.unique(part_of, return_index=True)
     ends = [*starts[1:].tolist(), len(keys)]
@@ -83,7 +83,7 @@ def _pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> p
     )
 
 
-def _unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in rows.column("keys").to_pylist()]
     return _merge(np.concatenate(keys), np.concatenate([_unpack(c) for c in rows.column("counts").to_pylist()]))
 
@@ -135,16 +135,12 @@ class Files:
 
 
 @dataclass
-class WordModel:
-    """The model's scalars and files."""
+class Vocabulary:
+    """Numbers and counts of words in mapped files."""
 
     files: Files
     offsets: np.ndarray
     tokens: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    followed: int
-    word_backoff: float
 
     @cached_property
     def distinct(self) -> int:
@@ -174,6 +170,16 @@ class WordModel:
             out[mine] = self.files.read(name, part)[words[mine] - self.offsets[part]]
         return out
 
+
+@dataclass
+class WordModel(Vocabulary):
+    """The vocabulary with counts of pairs and what smoothing needs."""
+
+    pair_discounts: np.ndarray
+    word_discounts: np.ndarray
+    followed: int
+    word_backoff: float
+
     def pair_counts(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """How often each pair of word numbers occurs; keys should be sorted."""
         out = np.zeros(len(words))
@@ -216,6 +222,33 @@ class WordModel:
         return total(None), total(counts[tokens] > 0), total(base[tokens]), total(probability)
 
 
+def shared_files(spark: SparkSession, name: str, text_bytes: int) -> Files:
+    """A fresh folder for arrays in as many parts as so much text needs."""
+    where = urlparse(staging_folder(spark, name))
+    if where.scheme not in ("", "file"):
+        raise ValueError("the shared folder must be mounted on every node to map arrays into memory")
+    files = Files(where.path, max(0, -(-text_bytes // PART_BYTES) - 1).bit_length())
+    os.makedirs(files.folder)
+    return files
+
+
+def write_vocabulary(counted: DataFrame, files: Files) -> tuple[np.ndarray, int]:
+    """Sum up packed counts of words and write them; returns the parts' offsets and the total count."""
+
+    def write_words(rows: pa.Table) -> pa.Table:
+        part = rows.column("part")[0].as_py()
+        keys, counts = unpack_counts(rows)
+        files.write("words", part, keys)
+        files.write("word-counts", part, counts)
+        return pa.table({"part": pa.array([part], pa.int32()), "words": [len(keys)], "total": [int(counts.sum())]})
+
+    rows = counted.groupBy("part").applyInArrow(write_words, "part int, words long, total long").collect()
+    sizes = np.zeros(1 << files.bits, dtype=np.int64)
+    for row in rows:
+        sizes[row["part"]] = row["words"]
+    return np.concatenate([[0], np.cumsum(sizes)]), sum(row["total"] for row in rows)
+
+
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
     """Discounts of counts 0, 1, 2 and 3 or more from how many keys have counts 1 to 4.
 
@@ -237,11 +270,7 @@ def train(docs: DataFrame) -> WordModel:
     spark = docs.sparkSession
     docs = docs.select("text")
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
-    where = urlparse(staging_folder(spark, "word-model"))
-    if where.scheme not in ("", "file"):
-        raise ValueError("the shared folder must be mounted on every node to map the model into memory")
-    files = Files(where.path, max(0, -(-size // PART_BYTES) - 1).bit_length())
-    os.makedirs(files.folder)
+    files = shared_files(spark, "word-model", size)
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> Iterator[np.ndarray]:
@@ -250,24 +279,13 @@ def train(docs: DataFrame) -> WordModel:
                 yield hashes[tokens]
 
         for keys, counts in _tally(pieces()):
-            yield _pack_counts(files.part_of(keys), keys, counts)
-
-    def write_words(rows: pa.Table) -> pa.Table:
-        part = rows.column("part")[0].as_py()
-        keys, counts = _unpack_counts(rows)
-        files.write("words", part, keys)
-        files.write("word-counts", part, counts)
-        return pa.table({"part": pa.array([part], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
+            yield pack_counts(files.part_of(keys), keys, counts)
 
-    counted = docs.mapInArrow(count_words, COUNTS).groupBy("part")
-    parts = counted.applyInArrow(write_words, "part int, words long, tokens long").collect()
-    sizes = np.zeros(1 << files.bits, dtype=np.int64)
-    for row in parts:
-        sizes[row["part"]] = row["words"]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    offsets, tokens = write_vocabulary(docs.mapInArrow(count_words, COUNTS), files)
+    sizes = np.diff(offsets)
     if offsets[-1] >= 2**32:
         raise ValueError("more than 2 ** 32 distinct words")
-    model = WordModel(files, offsets, sum(r["tokens"] for r in parts), np.zeros(4), np.zeros(4), 1, 1.0)
+    model = WordModel(files, offsets, tokens, np.zeros(4), np.zeros(4), 1, 1.0)
     part_of_word = lambda words: np.searchsorted(offsets, words.astype(np.int64), side="right") - 1
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,18 +298,18 @@ def train(docs: DataFrame) -> WordModel:
                 yield (numbers[before] << np.uint64(32)) | numbers[tokens]
 
         for keys, counts in _tally(pieces()):
-            yield _pack_counts(part_of_word(keys >> np.uint64(32)), keys, counts)
+            yield pack_counts(part_of_word(keys >> np.uint64(32)), keys, counts)
 
     def write_pairs(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
-        keys, counts = _unpack_counts(rows)
+        keys, counts = unpack_counts(rows)
         files.write("pairs", part, keys)
         files.write("pair-counts", part, counts.astype(np.min_scalar_type(counts.max())))
         before = (keys >> np.uint64(32)).astype(np.int64) - offsets[part]
         for i, chosen in enumerate((counts == 1, counts == 2, counts > 2), start=1):
             files.write(f"followers-{i}", part, np.bincount(before[chosen], minlength=sizes[part]).astype(np.uint32))
         words, follows = np.unique(keys & np.uint64(2**32 - 1), return_counts=True)
-        out = pa.Table.from_batches([_pack_counts(part_of_word(words), words, follows.astype(np.uint64))])
+        out = pa.Table.from_batches([pack_counts(part_of_word(words), words, follows.astype(np.uint64))])
         found = _how_many(counts)
         for i, n in enumerate(found, start=1):
             out = out.append_column(f"n{i}", pa.array([n] + [0] * (out.num_rows - 1), pa.int64()))
@@ -299,7 +317,7 @@ def train(docs: DataFrame) -> WordModel:
 
     def write_follows(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
-        words, follows = _unpack_counts(rows)
+        words, follows = unpack_counts(rows)
         every = np.zeros(sizes[part], dtype=np.uint32)
         every[words.astype(np.int64) - offsets[part]] = follows
         files.write("follows", part, every)
