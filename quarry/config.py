@@ -4,15 +4,14 @@ Batch jobs write report folders and staging tables, streaming queries keep
 checkpoints, and iterative operators cut lineage with ``checkpoint()``.  All of
 that must live on storage every executor can reach.  The cluster names that
 place in ``spark.checkpoint.dir``; this module reads it from the session.  Only
-a local-mode session without the setting (tests, a laptop) gets a fresh
-private folder.
+a local-mode session without the setting (tests, a laptop) keeps
+them in a folder of its own under the warehouse.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when the session has it (and registers it
     as the checkpoint directory), else a checkpoint directory already set on
-    the context.  A local-mode session without either gets one new private
-    folder for the life of the application.  On a cluster the setting is
+    the context.  A local-mode session without either uses a folder
+    under its warehouse.  On a cluster the setting is
     required.
     """
     sc = spark.sparkContext
@@ -50,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         folder = current.removeprefix("file:")
     elif _is_local(spark):
-        folder = tempfile.mkdtemp(prefix="quarry-")
+        folder = os.path.join(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"), "_shared", app)
         sc.setCheckpointDir(folder)
     else:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
@@ -73,3 +72,9 @@ def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """Fresh folder for one run of a job (never reused, never deleted)."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised, not taken for a missing path."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

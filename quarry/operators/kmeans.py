@@ -4,7 +4,7 @@ Points are first collapsed to distinct vectors with a weight (how many rows
 share the vector), so equal vectors always share a cluster and the iterated
 table is no larger than the number of distinct vectors.  Spark ML's k-means
 (k-means|| seeding) gives the starting centres; Lloyd steps then repeat until
-the centres stop moving, so every vector sits in the cluster whose centroid
+no vector changes its cluster, so every vector sits in the cluster whose centroid
 (the weighted mean of its members) is nearest, ties to the lower number.
 
 Each Lloyd step is one distributed aggregate: the assignment is a native
@@ -42,12 +42,19 @@ def nearest_center(features: Sequence[str], centers: Centers) -> Column:
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def _weighted_means(vectors: DataFrame, features: Sequence[str], centers: Centers) -> dict[int, list[float]]:
-    assigned = vectors.withColumn("__c", nearest_center(features, centers))
-    sums = assigned.groupBy("__c").agg(
-        F.sum("__w").alias("__w"), *[F.sum(F.col(f).cast("double") * F.col("__w")).alias(f) for f in features]
-    )
-    return {r["__c"]: [r[f] / r["__w"] for f in features] for r in sums.collect()}
+def _weighted_means(
+    vectors: DataFrame, features: Sequence[str], centers: Centers, before: Centers | None
+) -> tuple[dict[int, list[float]], bool]:
+    """Mean of each centre's members, and whether any vector changed its centre since ``before``."""
+    own = nearest_center(features, centers)
+    moved = own != nearest_center(features, before) if before else F.lit(True)
+    assigned = vectors.withColumn("__c", own).withColumn("__moved", moved)
+    rows = assigned.groupBy("__c").agg(
+        F.sum("__w").alias("__w"),
+        F.max("__moved").alias("__moved"),
+        *[F.sum(F.col(f).cast("double") * F.col("__w")).alias(f) for f in features],
+    ).collect()
+    return {r["__c"]: [r[f] / r["__w"] for f in features] for r in rows}, any(r["__moved"] for r in rows)
 
 
 def _farthest_vector(vectors: DataFrame, features: Sequence[str], centers: Centers) -> list[float]:
@@ -70,6 +77,8 @@ def fit_fixed_point(
     """Centres of a k-means fixed point over ``points`` (rows with null features ignored).
 
     ``k`` is lowered to the number of distinct vectors when that is smaller.
+    Stops when no vector changes its cluster; raises if that takes more than
+    ``max_steps``.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     complete = points
@@ -94,20 +103,19 @@ def fit_fixed_point(
         while len(centers) < k:
             centers.append(_farthest_vector(vectors, features, centers))
 
+        before: Centers | None = None
         for _ in range(max_steps):
-            means = _weighted_means(vectors, features, centers)
+            means, moved = _weighted_means(vectors, features, centers, before)
             if len(means) < len(centers):
                 # A centre lost all members: restart it at the worst-served vector.
-                kept = [means[i] for i in sorted(means)]
-                while len(kept) < k:
-                    kept.append(_farthest_vector(vectors, features, kept))
-                centers = kept
-                continue
-            new_centers = [means[i] for i in range(len(centers))]
-            if new_centers == centers:
-                break
-            centers = new_centers
-        return centers
+                centers, before = [means[i] for i in sorted(means)], None
+                while len(centers) < k:
+                    centers.append(_farthest_vector(vectors, features, centers))
+            elif moved:
+                centers, before = [means[i] for i in range(len(centers))], centers
+            else:
+                return centers
+        raise RuntimeError(f"vectors still change clusters after {max_steps} steps")
     finally:
         vectors.unpersist()
 

@@ -29,7 +29,8 @@ def pagerank(
     """Ranks for a weighted edge list ``(src, dst, weight)``.
 
     Returns ``node, out_weight, rank``; ranks sum to 1.  Iterates until the
-    largest relative change of any rank is below ``tol``.
+    largest relative change of any rank is below ``tol``; raises if that takes
+    more than ``max_steps``.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -84,8 +85,8 @@ def pagerank(
             ranks = new
             dangling = float(stats["dangling"] or 0.0)
             if stats["change"] is not None and stats["change"] < tol:
-                break
-        return ranks.select("node", "out_weight", "rank")
+                return ranks.select("node", "out_weight", "rank")
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_steps} steps")
     finally:
         links.unpersist()
         nodes.unpersist()

@@ -7,11 +7,9 @@ what they need and Catalyst prunes the Parquet scan to those columns.
 
 from __future__ import annotations
 
-import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One delivered log line and where it came from.
@@ -46,7 +44,6 @@ TRACK_CATALOG_COLUMNS = [
     "liveness_percent",
     "speechiness_percent",
 ]
-TRACK_CATALOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRACK_CATALOG_COLUMNS])
 
 # Bot / person labels for client addresses.
 CLIENT_LABELS_SCHEMA = T.StructType(
@@ -64,38 +61,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-_SPREAD_IDS = itertools.count()
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy parsing.
-
-    A large table scans into far more splits than cores and is returned
-    unchanged.  A small file can have a single row group, hence a single
-    split; then the rows are dealt round-robin over the cores, a cheap
-    shuffle that lets the regular-expression parse run on all of them.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    # Keep filters above the exchange, where all cores evaluate them.
-    return df.repartition(cores).observe(f"spread_{next(_SPREAD_IDS)}", F.count(F.lit(1)).alias("rows"))
-
-
 def read_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Raw log rows: ``value, log_file, line_no, arrived_at``."""
-    return spread(spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(root, "access_log")))
+    return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(root, "access_log"))
 
 
 def read_track_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue with every cell as text, columns in file order."""
-    df = spark.read.parquet(table_path(root, "track_catalog"))
-    return df
+    return spark.read.parquet(table_path(root, "track_catalog"))
 
 
 def read_client_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ committed micro-batch ended:
 
 * ``ingest``: parse and append to a Parquet table (file sink, exactly once).
 * ``late_lines``: side output of rows that arrive over an hour after their stamp.
-* ``dedup``: each (log_file, line_no) emitted once, with its first delivery.
+* ``dedup``: each (log_file, line_no) once, with its earliest delivery.
 * ``status_counts``, ``hourly_windows``, ``error_windows``, ``rate_alerts``:
   running aggregates; late rows still update their window.
 * ``watermark_windows``: hourly counts closed by a watermark; later rows are
@@ -28,10 +28,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.config import path_exists
 from quarry.functions import logline
 from quarry.functions import timeparts as tp
 from quarry.functions import weblog as wl
@@ -57,22 +57,22 @@ _SCHEMAS = {
 def _read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """An output folder read back; empty with its schema if nothing was written yet."""
     path = os.path.join(out_dir, name)
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], _SCHEMAS[name])
+    return spark.createDataFrame([], _SCHEMAS[name])
 
 
-def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def _batch_size(files: int | None) -> dict[str, int]:
+    """Source option for a bound on the files of one micro-batch, if one is wanted."""
+    return {} if files is None else {"maxFilesPerTrigger": files}
+
+
+def read_log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw log rows from the landing folder as an unbounded stream (declared schema)."""
-    return (
-        spark.readStream.schema(ACCESS_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    return spark.readStream.schema(ACCESS_LOG_SCHEMA).options(**_batch_size(files_per_batch)).parquet(landing)
 
 
-def read_text_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_text_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw log lines from text files landing in a folder, with the raw-row columns.
 
     ``log_file`` is the file the line came from, ``arrived_at`` the time of the
@@ -80,7 +80,7 @@ def read_text_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     ``line_no`` is null.
     """
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.options(**_batch_size(files_per_batch))
         .text(landing)
         .select(
             "value",
@@ -172,33 +172,22 @@ def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- deduplication
 
 
-def run_dedup(raw: DataFrame, out_dir: str) -> None:
-    """Emit each (log_file, line_no) once, in the micro-batch where it first arrives.
+def _earliest(rows: DataFrame) -> DataFrame:
+    """The earliest delivery of each (log_file, line_no)."""
+    first = F.min(F.struct("arrived_at", "value")).alias("first")
+    return rows.groupBy("log_file", "line_no").agg(first).select("log_file", "line_no", "first.value", "first.arrived_at")
 
-    A streaming aggregate per line keeps the earliest delivery and the batch
-    time (``current_timestamp`` is fixed per micro-batch and restored on
-    replay) of the first and the latest batch that touched the line.  A line
-    is emitted only from the batch that first saw it; later deliveries touch
-    its state but emit nothing.
-    """
-    stamped = raw.withColumn("batch_time", F.current_timestamp())
-    state = stamped.groupBy("log_file", "line_no").agg(
-        F.min_by("value", "arrived_at").alias("value"),
-        F.min("arrived_at").alias("arrived_at"),
-        F.min("batch_time").alias("first_batch"),
-        F.max("batch_time").alias("last_batch"),
-    )
-    target = os.path.join(out_dir, "dedup")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("first_batch") == F.col("last_batch")).select(
-            "log_file", "line_no", "value", "arrived_at"
-        ).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+def run_dedup(raw: DataFrame, out_dir: str) -> None:
+    """Write the earliest delivery of each line within every micro-batch.
 
+    The stream keeps no state: a line that comes again in a later batch, with
+    an earlier or a later arrival time, is settled by ``read_dedup``.
+    """
+    write = _per_batch_folders(out_dir, "dedup")
     query = (
-        state.writeStream.foreachBatch(write)
+        raw.writeStream.foreachBatch(lambda batch, batch_id: write(_earliest(batch), batch_id))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "dedup"))
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -206,7 +195,8 @@ def run_dedup(raw: DataFrame, out_dir: str) -> None:
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_output(spark, out_dir, "dedup").select("log_file", "line_no", "value", "arrived_at")
+    """Each line once, with its earliest delivery over all batches."""
+    return _earliest(_read_output(spark, out_dir, "dedup"))
 
 
 # ---------------------------------------------------------------- running aggregates

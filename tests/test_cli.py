@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from table_checks import data_root
 from quarry.__main__ import run
 from quarry.sources.tables import read_access_log
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_root
+from table_checks import assert_same_rows, data_root
 from quarry.plans import access_log as al
 from quarry.plans import tracks, traffic
 

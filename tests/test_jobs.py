@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root
+from table_checks import assert_same_rows, data_root
 from quarry.plans import access_log as al
 from quarry.plans import log_jobs, track_jobs, traffic, tracks
 from quarry.functions import logline
@@ -115,7 +115,7 @@ def test_incremental_load_after_crash_before_progress(spark, scratch_dir):
     # A target whose last run appended rows but stopped before recording
     # progress: the same table, no progress record.
     target = os.path.join(scratch_dir, "crashed")
-    spark.read.parquet(os.path.join(first, "table")).write.partitionBy("batch").parquet(
+    spark.read.parquet(os.path.join(first, "table")).write.partitionBy("file_bucket").parquet(
         os.path.join(target, "table")
     )
     log_jobs.incremental_load(lines, target)
@@ -124,6 +124,32 @@ def test_incremental_load_after_crash_before_progress(spark, scratch_dir):
     assert_same_rows(got.collect(), _expected_incremental(spark, lines).collect())
 
 
+def test_incremental_load_finds_late_lines_with_the_stamp_of_the_mark(spark, scratch_dir):
+    # Log lines made up for the test.
+    stamp = datetime.datetime(2024, 3, 10, tzinfo=datetime.timezone.utc)
+    schema = "value string, log_file string, line_no long, arrived_at timestamp"
+    target = os.path.join(scratch_dir, "same-stamp")
+    lines = [("a", "web1", n, stamp) for n in range(3)]
+    assert log_jobs.incremental_load(spark.createDataFrame(lines[:1], schema), target) == 1
+    assert log_jobs.incremental_load(spark.createDataFrame(lines, schema), target) == 2
+    assert log_jobs.incremental_load(spark.createDataFrame(lines, schema), target) == 0
+    assert sorted(r["line_no"] for r in log_jobs.read_incremental(spark, target).collect()) == [0, 1, 2]
+
+
+def test_incremental_load_stops_on_a_read_error(spark, scratch_dir):
+    stamp = datetime.datetime(2024, 3, 10, tzinfo=datetime.timezone.utc)
+    lines = spark.createDataFrame([("a", "web1", 1, stamp)], "value string, log_file string, line_no long, arrived_at timestamp")
+    target = os.path.join(scratch_dir, "damaged")
+    assert log_jobs.incremental_load(lines, target) == 1
+    progress = os.path.join(target, "progress")
+    for name in os.listdir(progress):
+        # Deliberately corrupted: a progress record that cannot be read.
+        with open(os.path.join(progress, name), "wb") as file:
+            file.write(b"damaged")
+    with pytest.raises(Exception):
+        log_jobs.incremental_load(lines, target)
+
+
 def test_catalogue_job_writes_top_songs_csv(spark, scratch_dir):
     csv_path = os.path.join(scratch_dir, "catalogue_csv")
     write_csv(read_track_catalog(spark, ROOT), csv_path)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from quarry.functions import weblog as wl
 from quarry.plans import behaviour, track_models, tracks, traffic
 from quarry.plans.access_log import parsed_requests

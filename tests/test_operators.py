@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from quarry.operators.kmeans import assign_clusters
 from quarry.operators.pagerank import pagerank
 from quarry.operators.ranking import top_k_per_group

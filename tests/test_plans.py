@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_root
+from table_checks import data_root
 from quarry.plans import access_log as al
 from quarry.plans import behaviour, log_jobs, tracks, traffic
 

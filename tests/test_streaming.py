@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root
+from table_checks import assert_same_rows, data_root
 from quarry.functions import logline
 from quarry.functions import timeparts as tp
 from quarry.functions import weblog as wl
@@ -50,6 +51,19 @@ def test_ingest_exactly_once(spark, scratch_dir):
     assert_same_rows(ls.read_ingest(spark, out).collect(), want.collect())
 
 
+def test_dedup_keeps_the_earliest_delivery_whatever_the_file_order(spark, scratch_dir):
+    # Deliveries made up for the test; the earlier one lands second, after a restart.
+    schema = "value string, log_file string, line_no long, arrived_at timestamp"
+    early, late = (datetime.datetime(2024, 3, 10, hour, tzinfo=datetime.timezone.utc) for hour in (1, 2))
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    for stamps in ([(1, late), (2, early)], [(1, early), (2, late)]):
+        rows = [("text", "web1", number, stamp) for number, stamp in stamps]
+        spark.createDataFrame(rows, schema).repartition(2).write.mode("append").parquet(landing)
+        ls.run_dedup(ls.read_log_stream(spark, landing), out)
+    want = [("web1", 1, "text", early), ("web1", 2, "text", early)]
+    assert_same_rows(ls.read_dedup(spark, out).collect(), want)
+
+
 def test_dedup_emits_each_line_once(spark, scratch_dir):
     lines, out = _run_in_two_stops(spark, scratch_dir, ls.run_dedup)
     want = al.lines_dedup(lines).select("log_file", "line_no", "value", "first_arrived_at")

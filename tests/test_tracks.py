@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from quarry.functions import cells
 from quarry.functions.cells import normalize_header, normalized_headers
 from quarry.plans import tracks, tracks_sql
