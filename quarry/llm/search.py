@@ -28,6 +28,8 @@ from quarry.staging import stage
 
 K1, B = 1.2, 0.75
 SHARD_POSTINGS, BLOCK = 3_000_000, 64
+#: Postings are keyed by their term's place in the shard and, in these bits, the document's.
+DOCUMENT = 2**32 - 1
 #: Shards that one task searches one after the other, and queries it takes along.
 SHARDS_A_TASK, QUERIES_A_TASK = 64, 64
 
@@ -64,18 +66,25 @@ class Index:
         order = np.argsort(-bounds)
         at, weights, bounds, first_block, last_block = (x[order] for x in (at, weights, bounds, first_block, last_block))
         rest = np.append(np.cumsum(bounds[::-1])[::-1], 0.0)
-        scores, used = np.zeros(len(lengths)), 0
-        while used < len(at) and rest[used] >= least:
-            upto = min(len(at), max(used + 8, int(np.searchsorted(-rest, -least, side="right")) if least > 0 else 2 * used))
-            sizes = starts[at[used:upto] + 1] - starts[at[used:upto]]
-            take = np.arange(sizes.sum()) + np.repeat(starts[at[used:upto]] - (np.cumsum(sizes) - sizes), sizes)
-            docs = read("documents")[take]
-            gains = np.repeat(weights[used:upto], sizes) * self.gain(read("times")[take].astype(float), lengths[docs])
+        sizes = (starts[at + 1] - starts[at]).astype(np.int64)
+        left = np.append(np.cumsum(sizes[::-1])[::-1], 0)
+        scores, used, found = np.zeros(len(lengths)), 0, np.zeros(0, np.int64)
+        while used < len(at):
+            # All terms that can still bring in a new document, or else enough of the rest to be worth a pass.
+            needed = int(np.searchsorted(-rest[:-1], -least, side="right")) if least > 0 else 0
+            upto = min(len(at), max(needed, int(np.searchsorted(-left, -0.7 * left[used], side="right")), used + 1))
+            own, first = sizes[used:upto], starts[at[used:upto]].astype(np.int64)
+            take = np.arange(own.sum()) + np.repeat(first - (np.cumsum(own) - own), own)
+            docs = read("keys")[take] & DOCUMENT
+            gains = np.repeat(weights[used:upto], own) * self.gain(read("times")[take].astype(float), lengths[docs])
             scores += np.bincount(docs, gains, len(scores))
             used = upto
             if len(scores) > k:
                 least = max(least, np.partition(scores, -k)[-k] - 1e-9)
-        found = np.flatnonzero((scores > 0) & (scores + rest[used] >= least))
+            found = np.flatnonzero((scores > 0) & (scores + rest[used] >= least))
+            # Looking one posting up costs about as much as adding ten in a row.
+            if rest[used] < least and 10 * len(found) * (len(at) - used) < left[used]:
+                break
         if used < len(at) and len(found):
             last = read("block-last")
             keys = (at[used:, None].astype(np.int64) << 32) | found
@@ -102,6 +111,7 @@ class Index:
 
 def _write_shard(files: Files, shard: int, terms: np.ndarray, docs: np.ndarray, times: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
     """Write postings sorted by term and document, with bounds for each term and block."""
+    times, lengths = times.astype(np.min_scalar_type(times.max())), lengths.astype(np.float32)
     stored, starts = np.unique(terms, return_index=True)
     starts = np.append(starts, len(terms))
     sizes = np.diff(starts)
@@ -111,8 +121,8 @@ def _write_shard(files: Files, shard: int, terms: np.ndarray, docs: np.ndarray,
     last = np.minimum(first + BLOCK, np.repeat(starts[1:], blocks)) - 1
     keys = (np.repeat(np.arange(len(stored)), sizes) << 32) | docs
     arrays = {
-        "terms": stored, "starts": starts, "documents": docs.astype(np.int32), "times": times.astype(np.int32),
-        "keys": keys, "lengths": lengths, "ids": ids, "block-starts": block_starts, "block-last": keys[last],
+        "terms": stored, "starts": starts.astype(np.uint32), "times": times, "keys": keys, "lengths": lengths, "ids": ids,
+        "block-starts": block_starts.astype(np.uint32), "block-last": keys[last],
         "block-times": np.maximum.reduceat(times, first), "block-lengths": np.minimum.reduceat(lengths[docs], first),
         "term-times": np.maximum.reduceat(times, starts[:-1]), "term-lengths": np.minimum.reduceat(lengths[docs], starts[:-1]),
     }

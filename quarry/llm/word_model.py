@@ -130,7 +130,8 @@ class Files:
     def read(self, name: str, part: int) -> np.ndarray:
         """Map one array into memory."""
         if (name, part) not in self.opened:
-            self.opened[name, part] = np.load(os.path.join(self.folder, f"{name}-{part}.npy"), mmap_mode="r")
+            mapped = np.load(os.path.join(self.folder, f"{name}-{part}.npy"), mmap_mode="r")
+            self.opened[name, part] = mapped.view(np.ndarray)
         return self.opened[name, part]
 
 
