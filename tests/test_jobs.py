@@ -124,6 +124,15 @@ def test_incremental_load_after_crash_before_progress(spark, scratch_dir):
     assert_same_rows(got.collect(), _expected_incremental(spark, lines).collect())
 
 
+def test_reports_from_text_files_equal_those_of_the_table(spark, scratch_dir):
+    lines = read_access_log(spark, ROOT).select("value")
+    folder = os.path.join(scratch_dir, "logs")
+    lines.write.text(folder, lineSep="\n")
+    rows = log_jobs.text_report_job(spark, folder, os.path.join(scratch_dir, "reports")).collect()
+    got = [(r["label"], r["requests"], r["total_bytes"]) for r in sorted(rows, key=lambda r: r["position"]) if r["report"].endswith("ip_addresses")]
+    assert got == [tuple(r) for r in traffic.top_ips(logline.parse_lines(lines, keep=())).collect()]
+
+
 def test_incremental_load_finds_late_lines_with_the_stamp_of_the_mark(spark, scratch_dir):
     # Log lines made up for the test.
     stamp = datetime.datetime(2024, 3, 10, tzinfo=datetime.timezone.utc)
