@@ -1,37 +1,45 @@
-"""Gap-based sessionisation that does not funnel a hot key into one task.
+"""Gap-based sessions numbered from summaries of short time buckets.
 
 A session of a key (a client address) starts at its first event and whenever
-the gap to the previous event exceeds ``gap_seconds``.  The obvious plan, a
-window partitioned by the key and ordered by time, sends all events of one key
-to one task; a crawler with a tenth of all traffic would then sort a tenth of
-the data in a single task.
+the gap to the previous event exceeds ``gap_seconds``.  A window over all events
+of a key would sort a crawler's whole history in one task.
 
-Here events are partitioned by ``(key, time bucket)`` instead:
-
-1. a small per-bucket summary (first and last event time, bucket number)
-   gives each bucket the last event time of the key's previous non-empty
-   bucket, using a window over the summary, which has one row per bucket;
-2. within each bucket, ``lag`` over time gives the gap to the previous event,
-   and the first event of a bucket compares with the previous bucket's last;
-3. session numbers are a running count of session starts: per-bucket counts
-   are accumulated over buckets on the summary, and within a bucket over time.
-
-Every step partitions by ``(key, bucket)``, so the biggest unit of work is one
-key's events in one bucket (five minutes by default), not all of them.  The
-input is read once: its needed columns are checkpointed to the shared folder
-and the passes above read that file.
+Time buckets here are never wider than the gap, so a session can only start at
+the first event of a bucket, and all events of a key in one bucket share their
+session.  Numbering therefore needs one row per key and bucket, with its first
+and last event time; events only join the number of their bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.config import shared_dir
-
 _MICROS = 1_000_000
 
 
+def time_bucket(ts: Column, gap_seconds: int = 1800, bucket_seconds: int = 300) -> Column:
+    """Start of a time's bucket in microseconds; buckets are at most as wide as the gap."""
+    width = max(1, min(bucket_seconds, gap_seconds) * _MICROS)
+    return F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(width))
+
+
+def number_sessions(spans: DataFrame, key: str, gap_seconds: int = 1800, session_col: str = "session_index") -> DataFrame:
+    """``key, bucket`` and the 1-based number of the session that the bucket belongs to.
+
+    ``spans`` has ``key, bucket, first, last``, with any number of rows per bucket.
+    """
+    by_key = Window.partitionBy(key).orderBy("bucket")
+    previous = F.lag("last").over(by_key)
+    starts = previous.isNull() | (F.unix_micros("first") - F.unix_micros(previous) > gap_seconds * _MICROS)
+    return (
+        spans.groupBy(key, "bucket")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("starts", starts.cast("int"))
+        .select(key, "bucket", F.sum("starts").over(by_key).cast("int").alias(session_col))
+    )
+
+
 def sessionize(
     df: DataFrame,
     key: str,
@@ -44,47 +52,11 @@ def sessionize(
 
     Rows with null key or time are dropped.  A gap of exactly ``gap_seconds``
     continues the session, and so do equal times.  ``bucket_seconds`` only
-    sets the unit of parallel work, never the result.
+    sets the unit of parallel work, never the result.  ``df`` is read twice.
     """
-    gap = gap_seconds * _MICROS
-    shared_dir(df.sparkSession)
-    # Every later step reads the events more than once; the checkpoint is
-    # written in one pass over the input and read back as a plain file scan.
-    events = (
-        df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        .withColumn("__t", F.unix_micros(F.col(ts)))
-        .withColumn("__b", F.floor(F.col("__t") / F.lit(bucket_seconds * _MICROS)).cast("bigint"))
-        .checkpoint(eager=True)
-    )
-
-    # One row per (key, bucket): its first and last event time.
-    buckets = events.groupBy(key, "__b").agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"))
-    by_key = Window.partitionBy(key).orderBy("__b")
-    buckets = buckets.withColumn("__prev_last", F.lag("__last").over(by_key)).withColumn(
-        "__first_starts", F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") > gap)
-    )
-
-    # Within a bucket: gap to the previous event of the same key.
-    in_bucket = Window.partitionBy(key, "__b").orderBy("__t")
-    flagged = (
-        events.join(buckets.select(key, "__b", "__prev_last"), [key, "__b"])
-        .withColumn("__prev", F.coalesce(F.lag("__t").over(in_bucket), F.col("__prev_last")))
-        .withColumn(
-            "__start", (F.col("__prev").isNull() | (F.col("__t") - F.col("__prev") > gap)).cast("int")
-        )
-    )
-
-    # Session starts per bucket, accumulated over the key's earlier buckets.
-    starts = flagged.groupBy(key, "__b").agg(F.sum("__start").alias("__n"))
-    offsets = starts.withColumn(
-        "__offset",
-        F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(key, "__b", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
-
-    running = Window.partitionBy(key, "__b").orderBy("__t", F.col("__start").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    numbered = flagged.join(offsets, [key, "__b"]).withColumn(
-        session_col, (F.col("__offset") + F.sum("__start").over(running)).cast("int")
+    events = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
+        "__bucket", time_bucket(F.col(ts), gap_seconds, bucket_seconds)
     )
-    return numbered.drop("__t", "__b", "__prev_last", "__prev", "__start", "__offset")
+    spans = events.select(key, F.col("__bucket").alias("bucket"), F.col(ts).alias("first"), F.col(ts).alias("last"))
+    numbers = number_sessions(spans, key, gap_seconds, session_col).withColumnRenamed("bucket", "__bucket")
+    return events.join(numbers, [key, "__bucket"]).drop("__bucket")

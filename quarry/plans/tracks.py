@@ -447,8 +447,3 @@ def tracks_streams_quantiles_approx(spark: SparkSession, root: str) -> DataFrame
     """Approximate stream percentiles per decade."""
     return streams_quantiles_approx(clean_tracks(spark, root))
 
-
-def tracks_rejects_table(spark: SparkSession, root: str) -> DataFrame:
-    """Numeric cells that are not numbers (not written anywhere)."""
-    return rejects(read_track_catalog(spark, root))
-

@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.config import shared_dir
 from quarry.functions import timeparts as tp
 from quarry.functions import weblog as wl
 from quarry.operators.ranking import count_by, top_groups, top_k_per_group
-from quarry.plans.access_log import parsed_requests
+from quarry.plans.access_log import parse, parsed_requests
+from quarry.sources.tables import read_access_log
+from quarry.staging import stage
 
 
 def rows() -> F.Column:
@@ -291,34 +292,22 @@ def error_burst_hours(requests: DataFrame, min_errors: int = 5, min_share: float
 def hourly_series(requests: DataFrame) -> DataFrame:
     """Requests per UTC clock hour over every hour of the covered dates (0 where none).
 
-    The hour grid comes from one aggregated row (first and last date), exploded
-    into hours; counts join to it on the hour.  Both sides are as small as the
-    number of hours covered.
+    The hours are a distributed range between the first and the last date, so
+    one line with a far-off date makes many rows but no long task.
     """
     ts = F.col("timestamp")
-    shared_dir(requests.sparkSession)
-    # One row per hour, read twice (span and join): checkpoint it once.
-    counts = (
+    # One row per hour, read twice (span and join).
+    counts = stage(
         requests.filter(ts.isNotNull())
         .groupBy(tp.utc_trunc_hour(ts).alias("hour_start"))
-        .agg(rows().alias("requests"))
-        .checkpoint(eager=True)
-    )
-    span = counts.agg(
-        tp.utc_date(F.min("hour_start")).alias("first_day"), tp.utc_date(F.max("hour_start")).alias("last_day")
-    )
-    grid = span.select(
-        F.explode(
-            F.sequence(
-                F.lit(0),
-                (F.datediff(F.col("last_day"), F.col("first_day")) + 1) * 24 - 1,
-            )
-        ).alias("i"),
-        F.unix_date(F.col("first_day")).alias("d0"),
-    ).select(
-        F.timestamp_micros(
-            (F.col("d0").cast("bigint") * 24 + F.col("i")) * F.lit(3_600_000_000)
-        ).alias("hour_start")
+        .agg(rows().alias("requests")),
+        "hourly-counts",
+    )
+    day = F.unix_date(tp.utc_date(F.col("hour_start")))
+    span = counts.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    hours = (0, 0) if span["first"] is None else (span["first"] * 24, (span["last"] + 1) * 24)
+    grid = requests.sparkSession.range(*hours).select(
+        F.timestamp_micros(F.col("id") * F.lit(3_600_000_000)).alias("hour_start")
     )
     return grid.join(counts, "hour_start", "left").select(
         "hour_start", F.coalesce(F.col("requests"), F.lit(0)).cast("bigint").alias("requests")
@@ -329,11 +318,12 @@ def traffic_anomalies(requests: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """UTC hours whose request count departs more than ``z_limit`` standard
     deviations from the mean of the same hour of day."""
     series = hourly_series(requests).withColumn("h", tp.utc_hour(F.col("hour_start")))
-    by_hour = Window.partitionBy("h")
-    scored = (
-        series.withColumn("mean_requests", F.avg("requests").over(by_hour))
-        .withColumn("std_requests", F.stddev_pop("requests").over(by_hour))
-        .withColumn("z_score", (F.col("requests") - F.col("mean_requests")) / F.col("std_requests"))
+    # One row for each of the 24 hours of day.
+    usual = series.groupBy("h").agg(
+        F.avg("requests").alias("mean_requests"), F.stddev_pop("requests").alias("std_requests")
+    )
+    scored = series.join(F.broadcast(usual), "h").withColumn(
+        "z_score", (F.col("requests") - F.col("mean_requests")) / F.col("std_requests")
     )
     return scored.filter((F.col("std_requests") > 0) & (F.abs(F.col("z_score")) > z_limit)).select(
         "hour_start", "requests", "mean_requests", "std_requests", "z_score"
@@ -347,12 +337,9 @@ def traffic_forecast(requests: DataFrame, history_days: int = 7) -> DataFrame:
     ``history_days`` observed days, with a band of +-1.96 standard deviations
     (floored at 0).  The forecast day is the day after the last observed date.
     """
-    # The series has one row per covered hour, so a whole-series window is small.
-    series = (
-        hourly_series(requests)
-        .withColumn("day", tp.utc_date(F.col("hour_start")))
-        .withColumn("last_day", F.max("day").over(Window.partitionBy()))
-    )
+    series = hourly_series(requests).withColumn("day", tp.utc_date(F.col("hour_start")))
+    last_day = series.agg(F.max("day").alias("day")).first()["day"]
+    series = series.withColumn("last_day", F.lit(last_day).cast("date"))
     recent = series.filter(F.col("day") > F.date_sub(F.col("last_day"), history_days))
     per_hour = recent.groupBy(tp.utc_hour(F.col("hour_start")).alias("hour"), "last_day").agg(
         F.avg("requests").alias("forecast_requests"),
@@ -422,10 +409,13 @@ def bytes_quantiles_approx(requests: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def sample_lines(requests: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, tagged by status class."""
+def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Each raw line kept independently with probability ``fraction``, parsed and tagged by status class.
+
+    Only the kept lines are parsed.
+    """
     stratum = F.coalesce(wl.status_class(F.col("status")), F.lit("other"))
-    return requests.filter(F.rand(seed) < fraction).select(
+    return parse(lines.filter(F.rand(seed) < fraction)).select(
         stratum.alias("stratum"), "log_file", "line_no", "ip", "timestamp", "status", "url"
     )
 
@@ -570,7 +560,7 @@ def log_bytes_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def log_sample_lines(spark: SparkSession, root: str) -> DataFrame:
     """One percent Bernoulli sample of parsed requests, tagged by status class."""
-    return sample_lines(parsed_requests(spark, root))
+    return sample_lines(read_access_log(spark, root))
 
 
 def log_hourly_series(spark: SparkSession, root: str) -> DataFrame:

@@ -195,7 +195,7 @@ def test_distinct_clients_within_five_percent(spark, requests):
 
 
 def test_sample_size_within_bounds(spark, requests):
-    got = traffic.sample_lines(requests).collect()
+    got = traffic.log_sample_lines(spark, ROOT).collect()
     sizes = defaultdict(int)
     for r in got:
         sizes[r["stratum"]] += 1
@@ -205,8 +205,9 @@ def test_sample_size_within_bounds(spark, requests):
     for r in strata:
         n = r["count"]
         assert abs(sizes.get(r["s"], 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
-    keys = [(r["log_file"], r["line_no"]) for r in got]
-    assert len(keys) <= requests.count()
+    columns = ["log_file", "line_no", "ip", "timestamp", "status", "url"]
+    sampled = Counter(tuple(r[c] for c in columns) for r in got)
+    assert sampled <= Counter(tuple(r) for r in requests.select(*columns).collect())
 
 
 def _hour_counts(requests):
@@ -217,6 +218,14 @@ def _hour_counts(requests):
     return counts
 
 
+def test_one_far_off_date_keeps_the_series_whole(spark):
+    # Made-up requests, one stamped nine hundred years late.
+    times = [(datetime.datetime(2024, 3, 4, 5),)] * 3 + [(datetime.datetime(2924, 3, 4, 5),)]
+    series = traffic.hourly_series(spark.createDataFrame(times, "timestamp timestamp"))
+    days = (times[-1][0] - times[0][0]).days + 1
+    assert series.agg(F.count("*"), F.sum("requests")).first()[:] == (24 * days, 4)
+
+
 def test_hourly_series_is_zero_filled(spark, requests):
     counts = _hour_counts(requests)
     first = min(counts).replace(hour=0)

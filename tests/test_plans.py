@@ -62,6 +62,13 @@ def test_report_job_parses_once(spark):
 
 
 def test_sessions_read_the_log_in_one_pass(spark):
-    # The raw lines are parsed once into a checkpoint; the session plan only reads that.
-    plan = _plan(behaviour.log_sessions(spark, ROOT))
-    assert "FileScan parquet" not in plan and "Scan ExistingRDD" in plan
+    # The raw lines are parsed once into grouped visits; the session plan only reads those.
+    plan = _optimized(behaviour.log_sessions(spark, ROOT))
+    assert "CollectMetrics" not in plan
+    # The one window is over the summary of each client's buckets.
+    assert "Window [" in plan and "Aggregate [ip" in plan.split("Window [")[-1]
+
+
+def test_sample_is_taken_before_the_parse(spark):
+    plan = _optimized(traffic.log_sample_lines(spark, ROOT))
+    assert plan.index("CollectMetrics") < plan.index("rand(")
