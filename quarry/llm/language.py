@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +37,27 @@ class LanguageModel:
     grams: dict[str, int]
     gram_scores: np.ndarray
 
-    def score_word(self, word: str) -> np.ndarray:
-        """Log frequencies of one lower-case word by language."""
-        at = self.words.get(word)
-        if at is not None:
-            return self.word_scores[at]
+    def known_grams(self, word: str) -> list[int]:
+        """Places of the n-grams that an unseen word falls back to."""
         marked = f"^{word}$"
-        for n in GRAM_LENGTHS:
+        for n in GRAM_LENGTHS if word else ():
             known = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n])) is not None]
             if known:
-                return self.gram_scores[known].mean(axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return known
+        return []
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of lower-case words, a row each with a column per language."""
+        at = np.fromiter((self.words.get(word, -1) for word in words), np.int64, len(words))
+        seen, unseen = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+        table = np.zeros((len(words), len(self.languages)))
+        table[seen] = self.word_scores[at[seen]]
+        grams = [self.known_grams(words[i]) for i in unseen.tolist()]
+        counts = np.array([len(g) for g in grams], dtype=np.int64)
+        owner, flat = np.repeat(np.arange(len(unseen)), counts), np.fromiter(chain.from_iterable(grams), np.int64)
+        for k in range(table.shape[1]):
+            table[unseen, k] = np.bincount(owner, self.gram_scores[flat, k], len(unseen)) / np.maximum(counts, 1)
+        return table
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language and its posterior probability for each text."""
@@ -54,13 +65,10 @@ class LanguageModel:
             return np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         split = pc.split_pattern_regex(pc.utf8_lower(texts), NOT_LETTERS)
         known, codes = distinct_values(split.flatten())
-        table = np.zeros((len(known) + 1, len(self.languages)))
-        for i, word in enumerate(known):
-            if word:
-                table[i] = self.score_word(word)
+        table = self.score_words(known)
         owner = list_owners(split)
         total = np.stack([np.bincount(owner, table[codes, k], len(texts)) for k in range(table.shape[1])], axis=1)
-        has_letter = np.bincount(owner, np.array([bool(w) for w in known] + [False])[codes], len(texts)) > 0
+        has_letter = np.bincount(owner, np.array([bool(w) for w in known], dtype=bool)[codes], len(texts)) > 0
         odds = np.exp(total - total.max(axis=1, keepdims=True))
         best = total.argmax(axis=1)
         score = odds[np.arange(len(texts)), best] / odds.sum(axis=1)
@@ -114,8 +122,9 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 50_000,
             ]
         )
     )
-    gram_counts = (
-        words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    gram_counts = stage(
+        words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n")),
+        "language-grams",
     )
     return LanguageModel(
         languages,
