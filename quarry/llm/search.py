@@ -5,8 +5,10 @@ postings, and for every block of postings the bounds from which the greatest
 score in the block follows.  Word statistics are those of the whole corpus, so
 scores of different shards compare directly.
 
-A query starts with the terms that can add most.  Once the terms left over
-cannot lift a new document into the best k, only documents seen so far remain
+Queries go through a shard together.  What its most common terms add is one
+matrix product for all of them, as nearly every query has such terms.  Each query
+then takes up its other terms, those first that can add most.  Once the terms left
+over cannot lift a new document into the best k, only documents seen so far remain
 candidates; those whose block bounds are too low are dropped before their
 postings are read.  The score to beat is carried from shard to shard.
 """
@@ -31,7 +33,17 @@ SHARD_POSTINGS, BLOCK = 3_000_000, 64
 #: Postings are keyed by their term's place in the shard and, in these bits, the document's.
 DOCUMENT = 2**32 - 1
 #: Shards that one task searches one after the other, and queries it takes along.
-SHARDS_A_TASK, QUERIES_A_TASK = 64, 64
+SHARDS_A_TASK, QUERIES_A_TASK = 64, 256
+#: A term is common in a shard if more than one in so many of its documents have it.
+COMMON = 8
+#: Scores of queries by documents that a worker holds at a time.
+SCORES = 4_000_000
+
+
+def raised(least: float, scores: np.ndarray, k: int) -> float:
+    """The score to beat after some more: that of the ``k``-th best, less a rounding error, if it is higher."""
+    high = scores[scores > least]
+    return max(least, np.partition(high, -k)[-k] - 1e-9) if len(high) >= k else least
 
 
 @dataclass
@@ -45,22 +57,80 @@ class Index:
 
     def gain(self, times: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Score of a term of weight 1 that occurs so often in a text of that length."""
-        return times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / self.average_length))
+        return self.damped(times, self.damping(lengths))
+
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        """How much texts of these lengths hold back what a term adds."""
+        return K1 * (1 - B) + K1 * B / self.average_length * lengths.astype(float)
+
+    def damped(self, times: np.ndarray, damping: np.ndarray) -> np.ndarray:
+        """Score of a term of weight 1 that occurs so often in a text with that damping."""
+        return times * (K1 + 1) / (times + damping)
 
     def rarity(self, hashes: np.ndarray) -> np.ndarray:
         """Weight of each term by how many documents have it; 0 for unknown ones."""
         found = self.words.values("word-counts", self.words.find_words(hashes))
         return np.where(found > 0, np.log1p((self.documents - found + 0.5) / (found + 0.5)), 0.0)
 
-    def search_shard(self, shard: int, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents of a shard, with their scores, among which are its best k that reach ``least``."""
+    def postings(self, shard: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many documents have each term, which, and how often; terms are given by their places."""
+        starts = self.words.files.read("starts", shard)
+        first, sizes = starts[at].astype(np.int64), (starts[at + 1] - starts[at]).astype(np.int64)
+        take = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+        return sizes, self.words.files.read("keys", shard)[take] & DOCUMENT, self.words.files.read("times", shard)[take]
+
+    def common_gains(self, shard: int, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the shard's common terms, and what each adds to each document at weight 1."""
+        common = np.flatnonzero(np.diff(self.words.files.read("starts", shard)).astype(np.int64) * COMMON > len(damping))
+        sizes, docs, times = self.postings(shard, common)
+        gains = np.zeros((len(common), len(damping)))
+        gains[np.repeat(np.arange(len(common)), sizes), docs] = self.damped(times, damping[docs])
+        return common, gains
+
+    def search_together(
+        self, shards: list[int], hashes: np.ndarray, terms: list[np.ndarray], weights: list[np.ndarray], k: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The best ``k`` documents of some shards for each query, with their scores.
+
+        A query is the positions of its terms in ``hashes`` and their weights.
+        """
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(terms)
+        for shard in shards:
+            stored = self.words.files.read("terms", shard)
+            place = np.minimum(np.searchsorted(stored, hashes), len(stored) - 1)
+            known = stored[place] == hashes
+            damping = self.damping(self.words.files.read("lengths", shard))
+            common, gains = self.common_gains(shard, damping)
+            column = np.full(len(stored), -1, np.int32)
+            column[common] = np.arange(len(common))
+            step = max(1, SCORES // len(damping))
+            for start in range(0, len(terms), step):
+                rows = range(start, min(start + step, len(terms)))
+                shares, others = np.zeros((len(rows), len(common))), []
+                for i, row in enumerate(rows):
+                    here = known[terms[row]]
+                    at, own = place[terms[row][here]], weights[row][here]
+                    often = column[at] >= 0
+                    shares[i, column[at[often]]] = own[often]
+                    others.append((at[~often], own[~often]))
+                for row, scores, (at, own) in zip(rows, shares @ gains, others, strict=True):
+                    ids, found = best[row]
+                    least = found[-1] - 1e-6 if len(ids) == k else 0.0
+                    more_ids, more = self.search_shard(shard, at, own, scores, damping, k, least)
+                    ids, found = np.append(ids, more_ids), np.append(found, more)
+                    order = np.lexsort((ids, -found))[:k]
+                    best[row] = ids[order], found[order]
+        return best
+
+    def search_shard(
+        self, shard: int, at: np.ndarray, weights: np.ndarray, scores: np.ndarray, damping: np.ndarray, k: int, least: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Documents of a shard, with their scores, among which are its best k that reach ``least``.
+
+        ``scores`` has what each document starts with; ``at`` are the places of the terms to add.
+        """
         read = lambda name: self.words.files.read(name, shard)
-        stored, starts, lengths = read("terms"), read("starts"), read("lengths")
-        at = np.minimum(np.searchsorted(stored, terms), len(stored) - 1)
-        here = stored[at] == terms
-        at, weights = at[here], weights[here]
-        if not len(at):
-            return np.zeros(0, np.int64), np.zeros(0)
+        starts = read("starts")
         first_block, last_block = read("block-starts")[at], read("block-starts")[at + 1]
         bounds = weights * self.gain(read("term-times")[at].astype(float), read("term-lengths")[at])
         order = np.argsort(-bounds)
@@ -68,20 +138,17 @@ class Index:
         rest = np.append(np.cumsum(bounds[::-1])[::-1], 0.0)
         sizes = (starts[at + 1] - starts[at]).astype(np.int64)
         left = np.append(np.cumsum(sizes[::-1])[::-1], 0)
-        scores, used, found = np.zeros(len(lengths)), 0, np.zeros(0, np.int64)
+        least = raised(least, scores, k)
+        used, found = 0, np.flatnonzero((scores > 0) & (scores >= least))
         while used < len(at):
             # All terms that can still bring in a new document, or else enough of the rest to be worth a pass.
             needed = int(np.searchsorted(-rest[:-1], -least, side="right")) if least > 0 else 0
-            upto = min(len(at), max(needed, int(np.searchsorted(-left, -0.7 * left[used], side="right")), used + 1))
-            own, first = sizes[used:upto], starts[at[used:upto]].astype(np.int64)
-            take = np.arange(own.sum()) + np.repeat(first - (np.cumsum(own) - own), own)
-            docs = read("keys")[take] & DOCUMENT
-            gains = np.repeat(weights[used:upto], own) * self.gain(read("times")[take].astype(float), lengths[docs])
-            scores += np.bincount(docs, gains, len(scores))
+            upto = min(len(at), max(needed, int(np.searchsorted(-left, -left[used] / 16, side="right")), used + 1))
+            own, docs, times = self.postings(shard, at[used:upto])
+            scores += np.bincount(docs, np.repeat(weights[used:upto], own) * self.damped(times, damping[docs]), len(scores))
             used = upto
-            if len(scores) > k:
-                least = max(least, np.partition(scores, -k)[-k] - 1e-9)
-            found = np.flatnonzero((scores > 0) & (scores + rest[used] >= least))
+            least = raised(least, scores, k)
+            found = np.flatnonzero(scores > max(0.0, least - rest[used] - 1e-9))
             # Looking one posting up costs about as much as adding ten in a row.
             if rest[used] < least and 10 * len(found) * (len(at) - used) < left[used]:
                 break
@@ -101,7 +168,7 @@ class Index:
             place = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
             hit = postings[place] == wanted
             row, column, place = row[hit], column[hit], place[hit]
-            gains = weights[used:][row] * self.gain(read("times")[place].astype(float), lengths[found[column]])
+            gains = weights[used:][row] * self.damped(read("times")[place], damping[found[column]])
             exact = scores[found] + np.bincount(column, gains, len(found))
         else:
             exact = scores[found]
@@ -193,24 +260,22 @@ def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
             rarity = np.append(index.rarity(hashes[:-1]), 0.0)
             pairs, times = np.unique(owner * len(hashes) + tokens, return_counts=True)
             weights, term = times * rarity[pairs % len(hashes)], pairs % len(hashes)
-            cut = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * len(hashes))
-            for row, group in enumerate(batch.column("shards").to_pylist()):
-                mine = slice(cut[row], cut[row + 1])
-                some = weights[mine] > 0
-                terms, own = hashes[term[mine]][some], weights[mine][some]
-                ids, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-                for shard in groups[group]:
-                    more_ids, more = index.search_shard(shard, terms, own, k, least)
-                    ids, scores = np.append(ids, more_ids), np.append(scores, more)
-                    best = np.lexsort((ids, -scores))[:k]
-                    ids, scores = ids[best], scores[best]
-                    least = max(least, scores[-1] - 1e-6) if len(ids) == k else least
-                query = batch.column("query_id").slice(row, 1).take(pa.array([0] * len(ids), pa.int64()))
-                yield pa.RecordBatch.from_arrays([query, pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
+            some = weights > 0
+            cut = np.searchsorted(pairs[some], np.arange(1, batch.num_rows) * len(hashes))
+            terms, weights = np.split(term[some], cut), np.split(weights[some], cut)
+            group_of = batch.column("shards").to_numpy()
+            for group in np.unique(group_of):
+                rows = np.flatnonzero(group_of == group)
+                own = [terms[r] for r in rows], [weights[r] for r in rows]
+                best = index.search_together(groups[group], hashes, *own, k)
+                query = batch.column("query_id").take(pa.array(np.repeat(rows, [len(ids) for ids, _ in best])))
+                ids, scores = (pa.array(np.concatenate(x)) for x in zip(*best, strict=True))
+                yield pa.RecordBatch.from_arrays([query, ids, scores], ["query_id", "doc_id", "score"])
 
     group = F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))) if groups else F.explode(F.array().cast("array<int>"))
     tasks = queries.select("query_id", "text", group.alias("shards"))
-    tasks = tasks.repartition(max(1, queries.count() * len(groups) // QUERIES_A_TASK), "query_id", "shards")
+    size = max(1, queries.count() * len(groups) // QUERIES_A_TASK)
+    tasks = tasks.repartitionByRange(size, "shards", F.xxhash64("query_id"))
     found = tasks.mapInArrow(find, queries.select("query_id").schema.add("doc_id", "long").add("score", "double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
