@@ -21,16 +21,35 @@ ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 ADDRESS = rf"{OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])"
-DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
+DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"
 SECURITY = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
+#: Between the groups of a phone number; French texts use the two spaces that do not break.
+GAP = r"[ \xA0\x{202F}.-]"
+#: Numbers without country code that begin with a zero, as in France and in Germany.
+NATIONAL = rf"0[0-9](?:{GAP}[0-9]{{2}}){{4}}|0[1-9][0-9]{{1,3}}[ \xA0\x{{202F}}/][0-9]{{6,8}}"
+#: Groups after a country code.  Usual ones come first, so that a number that follows is not taken in.
+GROUPS = (
+    rf"[0-9]{{3}}{GAP}[0-9]{{3}}{GAP}[0-9]{{3,4}}|[0-9]{{1,3}}{GAP}[0-9]{{4,5}}{GAP}[0-9]{{4}}"
+    rf"|[0-9](?:{GAP}[0-9]{{2}}){{4}}|[0-9]{{2}}{GAP}[0-9]{{3}}(?:{GAP}[0-9]{{2}}){{2}}"
+    rf"|(?:[0-9]{{2,5}}{GAP})?[0-9]{{5,12}}(?:-[0-9]{{1,4}})?|[0-9]{{1,5}}(?:{GAP}[0-9]{{2,4}}){{1,4}}"
+)
 PHONE = (
     r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}"
-    r"|(?:\+[0-9]{1,3}[ .-])?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
-    r"|\+[0-9]{1,3}(?:[.-][0-9]{2,4}){2,4}|\+[0-9]{8,15}"
+    rf"|(?:\+[0-9]{{1,3}}{GAP})?[0-9]{{3}}{GAP}[0-9]{{3}}{GAP}[0-9]{{4}}"
+    rf"|\+(?=(?:[ \xA0\x{{202F}}.()-]{{0,3}}[0-9]){{8}})[0-9]{{1,3}}(?:{GAP}|{GAP}?\(0\){GAP}?)(?:{GROUPS})"
+    rf"|\+[0-9]{{1,3}}(?:[.-][0-9]{{2,4}}){{2,4}}|\+[0-9]{{8,15}}|{NATIONAL}"
+)
+#: The country code of a number, up to its first gap or else by the numbering plan.
+COUNTRY = (
+    r"^\+(?:[0-9]{1,3}(?![0-9])"
+    r"|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 )
 CARD = r"[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
-#: A value neither begins nor ends inside a longer word or number.
-ANY = rf"(?<![\p{{L}}\p{{N}}_])(?<![0-9][.])(?:{EMAIL}|{ADDRESS}|{DATE}|{SECURITY}|{PHONE}|{CARD})(?![\p{{L}}\p{{N}}_])"
+#: A value neither begins nor ends inside a longer word or number, but a time may follow a date.
+ANY = (
+    rf"(?<![\p{{L}}\p{{N}}_])(?<![0-9][.])(?:(?:{DATE})(?=[Tt][0-9])"
+    rf"|(?:{EMAIL}|{ADDRESS}|{DATE}|{SECURITY}|{PHONE}|{CARD})(?![\p{{L}}\p{{N}}_]))"
+)
 
 #: 400 years, 1800 to 2199, have 189 * 773 days.
 FIRST_DATE, DATE_ROWS, DATE_COLUMNS = "1800-01-01", 189, 773
@@ -117,8 +136,12 @@ def _card(value: Column, digits: Column, key: str) -> Column:
 
 
 def _phone(value: Column, digits: Column, key: str) -> Column:
-    """Permute the last ten digits, however the number is written; a country code before them stays."""
-    code = F.greatest(F.length(digits) - 10, F.lit(0))
+    """Permute the number, however it is written; a country code and a zero for calls within the country stay."""
+    code = (
+        F.when(value.startswith("+"), F.length(F.regexp_extract(value, COUNTRY, 0)) - 1 + value.contains("(0)").cast("int"))
+        .when(value.rlike(f"^(?:{NATIONAL})$"), 1)
+        .otherwise(0)
+    )
     number = F.substring(digits, code + 1, F.length(digits) - code)
     moved = F.concat(F.substring(digits, F.lit(1), code), _with(number, lambda n: permute_digits(n, key, "phone")))
     return _with(moved, lambda m: _lay_out(value, m))
@@ -157,10 +180,13 @@ def _date(value: Column, key: str) -> Column:
         day = F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), first)
         return F.date_format(_with(day, move), layout)
 
+    def first_of(*layouts: str) -> Column:
+        return F.coalesce(*map(in_layout, layouts))
+
     return (
-        F.when(value.contains("-"), in_layout("yyyy-MM-dd"))
-        .when(value.contains("."), in_layout("dd.MM.yyyy"))
-        .otherwise(F.coalesce(in_layout("dd/MM/yyyy"), in_layout("MM/dd/yyyy")))
+        F.when(value.contains("-"), first_of("yyyy-MM-dd", "yyyy-M-d"))
+        .when(value.contains("."), first_of("dd.MM.yyyy", "d.M.yyyy"))
+        .otherwise(first_of("dd/MM/yyyy", "MM/dd/yyyy", "d/M/yyyy", "M/d/yyyy"))
     )
 
 

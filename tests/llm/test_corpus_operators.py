@@ -189,6 +189,36 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark, empty):
     assert pseudonyms.pseudonymise(empty, "key").count() == 0
 
 
+def test_pseudonyms_of_grouped_phone_numbers_and_of_dates_with_a_time(spark):
+    # Personal data made up for the test.
+    same = [
+        ["+33 1 42 68 53 00", "+33142685300", "+33 (0)1 42 68 53 00", "01 42 68 53 00", "+33\u00a01\u202f42\u202f68\u202f53\u202f00"],
+        ["+49 30 1234567", "+49301234567", "030 1234567", "+49 (0)30 1234567"],
+        ["+1 415 555 2671", "415 555 2671", "(415) 555-2671", "+14155552671"],
+        ["+44 20 7946 0958", "+442079460958"], ["+34 912 345 678", "+34 91 234 56 78"], ["+55 11 91234 5678"],
+        ["1990-02-28T10:00", "1990-2-28", "28/2/1990", "28.2.1990", "2/28/1990"], ["3/4/1990", "03/04/1990", "1990-04-03T23:59:59Z"],
+    ]
+    plain = ["1 234 567", "12 + 34 = 46", "+5 10 20 men", "1990-2-30T10:00", "31/2/1990", "1990-02-28Today"]
+    written = [value for values in same for value in values]
+    docs = spark.createDataFrame([(i, f"a {v}, b {v} 24 c") for i, v in enumerate(written + plain)], "doc_id long, text string")
+    new = [r["text"] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert new[len(written) :] == [f"a {v}, b {v} 24 c" for v in plain]
+    found = dict(zip(written, new, strict=False))
+
+    def core(text):
+        """The numbers of a date in any order, or a phone number without country code, leading zero and gaps."""
+        value = re.match(r"a (.*), b \1 24 c$", text)[1]
+        if re.search(r"\d[/.-]\d+[/.-]\d", value):
+            return sorted(map(int, re.findall(r"\d+", value.split("T")[0])))
+        return re.sub(r"\D", "", re.sub(r"^(\+(1|33|34|44|49|55)\W?(\(0\))?|0(?=\d \d\d |\d\d \d{7}))", "", value))
+
+    for values in same:
+        cores = [core(found[v]) for v in values]
+        assert all(c == cores[0] for c in cores) and cores[0] != core(f"a {values[0]}, b {values[0]} 24 c")
+    assert re.match(r"a \+33 \d \d\d \d\d \d\d \d\d, ", found["+33 1 42 68 53 00"])
+    assert re.match(r"a \d{4}-\d\d-\d\dT10:00, ", found["1990-02-28T10:00"])
+
+
 def test_digits_are_permuted_one_to_one(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert every.select(pseudonyms.permute_digits(F.col("d"), "key", "test").alias("p")).distinct().count() == 1000
