@@ -14,14 +14,17 @@ from quarry.llm.queries import PSEUDONYM_KEY, tokenizer_file
 from quarry.llm.texts import read_documents
 from quarry.staging import stage
 
-LEAST_CERTAINTY = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language is more likely than all others together."""
-    found = language.predict_languages(docs, language.train(docs))
-    clear = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_CERTAINTY)
-    return found.where(clear).select(*docs.columns)
+    """Keep documents that have a language, however uncertain: all but those without a letter.
+
+    Where no document is labelled, no language can be learnt and all are kept.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.predict_languages(docs, model)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
