@@ -82,15 +82,15 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Shuffle all documents into eight shards whose row counts differ by one at most."""
+    placed = sharding.assign_shards(read_documents(spark, root), ["doc_id", "text"], SHARDS)
     text = F.coalesce("text", F.lit(""))
-    rows = read_documents(spark, root).select(
+    return placed.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    placed = sharding.assign_shards(rows, ["doc_id", "text_crc32", "size"], SHARDS)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

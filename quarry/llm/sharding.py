@@ -75,26 +75,25 @@ def row_at(shard: int, slot: int, shards: int, rows: int, seed: int = 0) -> int:
 def number_rows(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
     """Add gapless global row numbers from 0 in the order of ``order``.
 
-    The rows are range-partitioned and staged with the number of their
-    partition, so only one row count per partition has to be summed up.  Rows
-    equal in all of ``order`` share their numbers in any order; nulls come
+    The rows are range-partitioned, sorted and staged once, each with its partition
+    and its place there, so only one row count per partition has to be summed up.
+    Rows equal in all of ``order`` share their numbers in any order; nulls come
     first.  Columns of ``df`` keep their names unless they equal ``name``.
     """
     packed = df.select(F.struct(*df.columns).alias("row"))
     keys = [F.col("row")[c] for c in order]
-    staged = stage(
-        packed.repartitionByRange(*keys).select("row", F.spark_partition_id().alias("part")), "numbered-rows"
+    # The id has the partition above its lowest 33 bits and the place within it in them.
+    placed = packed.repartitionByRange(*keys).sortWithinPartitions(*keys).select("row", F.monotonically_increasing_id().alias("id"))
+    staged = stage(placed, "numbered-rows").select(
+        "row", F.shiftright("id", 33).alias("part"), F.col("id").bitwiseAND(F.lit(2**33 - 1)).alias("within")
     )
     counts = staged.groupBy("part").count()
     # One row per partition: a running total over them is small at any scale.
     bases = counts.select(
         "part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("base")
     )
-    within = F.row_number().over(Window.partitionBy("part").orderBy(*keys)) - 1
-    return (
-        staged.withColumn("within", within)
-        .join(bases, "part")
-        .select(*[F.col("row")[c].alias(c) for c in df.columns if c != name], (F.col("base") + F.col("within")).alias(name))
+    return staged.join(F.broadcast(bases), "part").select(
+        *[F.col("row")[c].alias(c) for c in df.columns if c != name], (F.col("base") + F.col("within")).alias(name)
     )
 
 
@@ -108,7 +107,7 @@ def assign_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0) -
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    numbered = stage(number_rows(df, order), "row-numbers")
+    numbered = number_rows(df, order)
     permutation = Permutation(numbered.count(), seed)
 
     @F.pandas_udf(T.LongType())

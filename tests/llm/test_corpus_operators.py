@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    bytepair, components, exact_copies, language, near_copies, packing, pseudonyms, search, sharding, token_counts,
-    word_model,
+    bytepair, components, exact_copies, language, near_copies, packing, pseudonyms, queries, search, sharding,
+    token_counts, word_model,
 )
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -112,6 +113,16 @@ def test_shards_are_even_and_do_not_depend_on_partitions(docs, empty):
     assert sharding.assign_shards(empty, ["doc_id"], 4).count() == 0
 
 
+def test_whole_documents_reach_their_shards(docs, scratch_dir, monkeypatch):
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    given, assign = [], sharding.assign_shards
+    monkeypatch.setattr(sharding, "assign_shards", lambda df, *rest: given.append(df.columns) or assign(df, *rest))
+    rows = queries.sharded_documents(docs.sparkSession, scratch_dir).collect()
+    assert given == [docs.columns]
+    want = Counter((r["doc_id"], len((r["text"] or "").encode()) + 1, zlib.crc32((r["text"] or "").encode())) for r in docs.collect())
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == want
+
+
 def test_full_buckets_split_and_the_directory_doubles():
     counts = {0: 5, 1: 5, 2: 1, 7: 100}
     depth, directory = exact_copies.split_buckets(counts, 3, 6)
