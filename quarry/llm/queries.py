@@ -82,7 +82,9 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Shuffle all documents into eight shards whose row counts differ by one at most."""
-    placed = sharding.assign_shards(read_documents(spark, root), ["doc_id", "text"], SHARDS)
+    # Sort keys are sampled on the driver, so a hash stands for the text there.
+    docs = read_documents(spark, root).withColumn("text_hash", F.xxhash64("text"))
+    placed = sharding.assign_shards(docs, ["doc_id", "text_hash"], SHARDS)
     text = F.coalesce("text", F.lit(""))
     return placed.select(
         "doc_id",

@@ -118,7 +118,7 @@ def test_whole_documents_reach_their_shards(docs, scratch_dir, monkeypatch):
     given, assign = [], sharding.assign_shards
     monkeypatch.setattr(sharding, "assign_shards", lambda df, *rest: given.append(df.columns) or assign(df, *rest))
     rows = queries.sharded_documents(docs.sparkSession, scratch_dir).collect()
-    assert given == [docs.columns]
+    assert len(given) == 1 and set(given[0]) >= set(docs.columns)
     want = Counter((r["doc_id"], len((r["text"] or "").encode()) + 1, zlib.crc32((r["text"] or "").encode())) for r in docs.collect())
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == want
 
