@@ -31,15 +31,14 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 TIMESTAMP_TEXT = r"\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}"
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-# A double-quoted field; a backslash escapes the next character, so \" does
-# not end the field and is kept as written.  Written as an unrolled loop:
-# each run of ordinary characters is one possessive class match, and only an
-# escape starts a new group iteration.
-QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A double-quoted field ends at the first quote without a backslash before it; an
+# escaped quote is kept as written.  Written as an unrolled loop: each run of
+# ordinary characters is one possessive class match, and only a run of
+# backslashes, with the quote it escapes, starts a new group iteration.
+QUOTED = r'"[^"\\]*+(?:\\++"?+[^"\\]*+)*+"'
 
-# Start of line through the first double-quoted field; (?s) lets an escaped
-# character be any character, a line terminator included.
-_FIRST_FIELD = r"(?s)^[^\"]*+"
+# Start of line up to the first double-quoted field.
+_FIRST_FIELD = r"^[^\"]*+"
 
 IP_PATTERN = r"^(\S++)"
 BRACKET_PATTERN = r"\[(" + TIMESTAMP_TEXT + r")\]"
@@ -52,14 +51,20 @@ USER_AGENT_PATTERN = _FIRST_FIELD + QUOTED + r" \d{3} (?:\d++|-) " + QUOTED + "
 # White space a line may end with, a carriage return included.
 _SPACE_CHARS = r"\s\x{85}\x{a0}\x{2028}\x{2029}"
 
-# The whole-line rule of strict ingest: ip ident user, timestamp, a three-token
-# request, status, bytes, optionally referer and user agent, optionally
-# anything after a space, then only trailing white space.  Matching the
-# trailing white space in the pattern is the same as trimming it first.
-STRICT_PATTERN = (
-    r"(?s)^\S++ \S++ \S++ \[" + TIMESTAMP_TEXT + r'\] "[^ "]++ [^ "]++ [^ "]++" \d{3} (?:\d++|-)'
-    r"(?: " + QUOTED + " " + QUOTED + r")?(?: .*)?[" + _SPACE_CHARS + r"]*+\z"
-)
+# A part of a request: no space, and no quote but escaped ones.
+_TOKEN = r'(?:[^ "\\]++|\\++"?+)++'
+_LINE_END = f"[{_SPACE_CHARS}]*+\\z"
+
+# What a strictly valid line consists of, from left to right.
+STRICT_PARTS = {
+    "client": r"\S++ \S++ \S++",
+    "timestamp": r" \[" + TIMESTAMP_TEXT + r"\]",
+    "request": f' "{_TOKEN} {_TOKEN} {_TOKEN}"',
+    "response": rf" \d{{3}} (?:\d++|-)(?= |{_LINE_END})",
+    # Referer and user agent come together, and only after them may more follow.
+    "ending": f"(?: {QUOTED} {QUOTED}(?: .*)?)?{_LINE_END}",
+}
+STRICT_PATTERN = "(?s)^" + "".join(STRICT_PARTS.values())
 
 REQUEST_COLUMNS = ["ip", "timestamp", "method", "url", "status", "bytes", "referer", "user_agent"]
 
@@ -149,6 +154,23 @@ def strict_valid(value: Column) -> Column:
     )
 
 
+def reject_reason(value: Column) -> Column:
+    """The first part of ``STRICT_PARTS`` that breaks the strict rule, ``empty`` for
+    a line of white space alone, null for a valid line.
+
+    A well-written timestamp that is no real date or time counts as broken.
+    """
+    reason = F.when(F.coalesce(value, F.lit("")).rlike("^" + _LINE_END), F.lit("empty"))
+    read = "(?s)^"
+    for part, pattern in STRICT_PARTS.items():
+        read += pattern
+        fits = F.regexp(value, F.lit(read))
+        if part == "timestamp":
+            fits = fits & log_timestamp(value).isNotNull()
+        reason = reason.when(~fits, F.lit(part))
+    return reason
+
+
 def parse_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
     """Permissive parse of a ``value`` column into the eight request fields.
 

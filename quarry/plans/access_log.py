@@ -43,6 +43,22 @@ def rejects(lines: DataFrame) -> DataFrame:
     return lines.filter(~logline.strict_valid(F.col("value"))).select(*REJECT_COLUMNS)
 
 
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Rejected lines by the first part that breaks the strict rule, with the number
+    of files they come from and the latest arrival.
+
+    Only rejected lines, a small part of a sound log, are read a second time.
+    """
+    broken = lines.filter(~logline.strict_valid(F.col("value"))).select(
+        logline.reject_reason(F.col("value")).alias("reason"), "log_file", "arrived_at"
+    )
+    return broken.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("log_file").alias("log_files"),
+        F.max("arrived_at").alias("last_arrived_at"),
+    )
+
+
 def row_counts(lines: DataFrame) -> DataFrame:
     """total_rows, valid_rows, rejected_rows and distinct (log_file, line_no) pairs.
 
@@ -170,6 +186,11 @@ def log_row_count(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(read_access_log(spark, root))
 
 
+def log_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why lines fail the strict rule: rejected lines per first broken part."""
+    return reject_reasons(read_access_log(spark, root))
+
+
 def log_lines_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per source line with first arrival and delivery count."""
     return lines_dedup(read_access_log(spark, root))

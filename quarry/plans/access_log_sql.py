@@ -23,18 +23,18 @@ SELECT
   END AS timestamp,
   CASE WHEN has_request AND request <> '-' THEN NULLIF(split_part(request, ' ', 1), '') END AS method,
   CASE WHEN has_request AND request <> '-' THEN NULLIF(split_part(request, ' ', 2), '') END AS url,
-  TRY_CAST(NULLIF(regexp_extract(value, '^[^"]*"(?:[^"\\]|\\.)*" (\d{3})', 1), '') AS INTEGER) AS status,
-  TRY_CAST(NULLIF(regexp_extract(value, '^[^"]*"(?:[^"\\]|\\.)*" \d{3} (\d+|-)', 1), '') AS BIGINT) AS bytes,
-  CASE WHEN regexp_matches(value, '^[^"]*"(?:[^"\\]|\\.)*" \d{3} (?:\d+|-) "(?:[^"\\]|\\.)*"')
-    THEN regexp_extract(value, '^[^"]*"(?:[^"\\]|\\.)*" \d{3} (?:\d+|-) "((?:[^"\\]|\\.)*)"', 1)
+  TRY_CAST(NULLIF(regexp_extract(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*" (\d{3})', 1), '') AS INTEGER) AS status,
+  TRY_CAST(NULLIF(regexp_extract(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*" \d{3} (\d+|-)', 1), '') AS BIGINT) AS bytes,
+  CASE WHEN regexp_matches(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*" \d{3} (?:\d+|-) "(?:[^"\\]|\\+[^\\])*"')
+    THEN regexp_extract(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*" \d{3} (?:\d+|-) "((?:[^"\\]|\\+[^\\])*)"', 1)
   END AS referer,
-  CASE WHEN regexp_matches(value, '^[^"]*"(?:[^"\\]|\\.)*" \d{3} (?:\d+|-) "(?:[^"\\]|\\.)*" "(?:[^"\\]|\\.)*"')
-    THEN regexp_extract(value, '^[^"]*"(?:[^"\\]|\\.)*" \d{3} (?:\d+|-) "(?:[^"\\]|\\.)*" "((?:[^"\\]|\\.)*)"', 1)
+  CASE WHEN regexp_matches(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*" \d{3} (?:\d+|-) "(?:[^"\\]|\\+[^\\])*" "(?:[^"\\]|\\+[^\\])*"')
+    THEN regexp_extract(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*" \d{3} (?:\d+|-) "(?:[^"\\]|\\+[^\\])*" "((?:[^"\\]|\\+[^\\])*)"', 1)
   END AS user_agent,
   COALESCE(
     regexp_full_match(
       regexp_replace(value, '[\s\x0b\x{85}\x{a0}\x{2028}\x{2029}]+$', ''),
-      '(?s)[^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ \[\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\] "[^ "]+ [^ "]+ [^ "]+" \d{3} (\d+|-)( "([^"\\]|\\.)*" "([^"\\]|\\.)*")?( .*)?'
+      '(?s)[^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ \[\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\] "(([^ "\\]|\\+[^ \\])+\\*|\\+) (([^ "\\]|\\+[^ \\])+\\*|\\+) ([^ "\\]|\\+[^ \\])+" \d{3} (\d+|-)( "([^"\\]|\\+[^\\])*" "([^"\\]|\\+[^\\])*"( .*)?)?'
     )
     AND try_strptime(ts_text, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL,
     FALSE
@@ -42,8 +42,8 @@ SELECT
 FROM (
   SELECT *,
     regexp_extract(value, '\[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]', 1) AS ts_text,
-    regexp_matches(value, '^[^"]*"(?:[^"\\]|\\.)*"') AS has_request,
-    regexp_extract(value, '^[^"]*"((?:[^"\\]|\\.)*)"', 1) AS request
+    regexp_matches(value, '^[^"]*"(?:[^"\\]|\\+[^\\])*"') AS has_request,
+    regexp_extract(value, '^[^"]*"((?:[^"\\]|\\+[^\\])*)"', 1) AS request
   FROM access_log
 ) raw
 """
@@ -63,6 +63,41 @@ REJECTS_SQL = _WITH + """
 SELECT log_file, line_no, make_timestamp(epoch_us(arrived_at)) AS arrived_at, value FROM requests WHERE NOT valid
 """
 
+# Each rejected line is cut from the left, part by part.
+REJECT_REASONS_SQL = _WITH + r"""
+, rejected AS (
+  SELECT log_file, arrived_at, ts_text, regexp_replace(value, '[\s\x0b\x{85}\x{a0}\x{2028}\x{2029}]+$', '') AS line
+  FROM (SELECT *, regexp_extract(value, '\[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]', 1) AS ts_text
+        FROM requests WHERE NOT valid)
+),
+parts AS (
+  SELECT *, regexp_extract(line, '^[^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+ [^ \t\n\x0b\f\r]+') AS client FROM rejected
+),
+after_client AS (
+  SELECT *, substr(line, length(client) + 1) AS rest FROM parts
+),
+after_time AS (
+  SELECT *, substr(rest, 30) AS asked FROM after_client
+),
+after_request AS (
+  SELECT *, regexp_extract(asked, '^ "(?:[^"\\]|\\+[^\\])*"') AS request FROM after_time
+)
+SELECT reason, count(*)::BIGINT AS lines, count(DISTINCT log_file)::BIGINT AS log_files,
+  make_timestamp(epoch_us(max(arrived_at))) AS last_arrived_at
+FROM (
+  SELECT log_file, arrived_at, CASE
+    WHEN line = '' THEN 'empty'
+    WHEN client = '' THEN 'client'
+    WHEN ts_text = '' OR NOT starts_with(rest, ' [' || ts_text || ']')
+      OR try_strptime(ts_text, '%d/%b/%Y:%H:%M:%S %z') IS NULL THEN 'timestamp'
+    WHEN request = '' OR len(string_split(request[3:-2], ' ')) <> 3 OR list_contains(string_split(request[3:-2], ' '), '')
+      THEN 'request'
+    WHEN NOT regexp_matches(substr(asked, length(request) + 1), '^ \d{3} (\d+|-)( |$)') THEN 'response'
+    ELSE 'ending' END AS reason
+  FROM after_request
+) GROUP BY reason
+"""
+
 ROW_COUNT_SQL = _WITH + """
 SELECT
   count(*)::BIGINT AS total_rows,

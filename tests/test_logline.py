@@ -39,6 +39,40 @@ EDGE_LINES = [
     '192.0.2.12 - - [05/Mar/2024:06:00:00 +0000] "GET /i HTTP/1.1" 200 10 "https://r.example.com/" "UA/4',
 ]
 
+_START = '192.0.2.1 - - [05/Mar/2024:01:10:00 +0000] "GET /a HTTP/1.1" 200 5'
+# Made-up lines with the first part that breaks the strict rule, None for valid ones.
+JUDGED_LINES = [
+    (_START, None),
+    (_START + " \t\r", None),
+    (_START + ' "-" "UA"', None),
+    (_START + ' "-" "UA" more "of it', None),
+    (_START + ' "https://r.example.com/\\"x\\"" "say \\"hi\\""', None),
+    (_START.replace("/a ", '/a\\"b '), None),
+    (_START.replace("/a ", "/a\\ "), None),
+    (None, "empty"),
+    ("", "empty"),
+    (" \t\u00a0\r", "empty"),
+    ("garbage", "client"),
+    ("192.0.2.1  - -" + _START[13:], "client"),
+    ("GET / HTTP/1.1", "timestamp"),
+    (_START.replace("05/Mar", "31/Feb"), "timestamp"),
+    (_START.replace(":01:", ":25:"), "timestamp"),
+    (_START.replace("] ", "]"), "request"),
+    (_START.replace("GET /a HTTP/1.1", "-"), "request"),
+    (_START.replace("/a", "/a b"), "request"),
+    (_START.replace("/a", '/a"b'), "request"),
+    (_START.replace('1.1"', '1.1\\"'), "request"),
+    (_START.replace("200", "20"), "response"),
+    (_START + "x", "response"),
+    (_START[:-2], "response"),
+    (_START + " junk", "ending"),
+    (_START + ' "https://r.exam', "ending"),
+    (_START + ' "https://r.example.com/"', "ending"),
+    (_START + ' "-" "Mozilla/5', "ending"),
+    (_START + ' "-" "Mozilla\\"', "ending"),
+    (_START + ' "-" "UA"more', "ending"),
+]
+
 UTC = datetime.timezone.utc
 FIELDS = ["ip", "timestamp", "method", "url", "status", "bytes", "referer", "user_agent", "valid"]
 
@@ -153,13 +187,24 @@ def test_timestamp_independent_of_session_zone(spark):
     assert before == after
 
 
+def test_the_first_broken_part_is_named(spark):
+    rows = [(i, v) for i, (v, _) in enumerate(JUDGED_LINES)]
+    value = F.col("value")
+    judged = spark.createDataFrame(rows, "i int, value string").select(
+        "i", logline.reject_reason(value).alias("reason"), logline.strict_valid(value).alias("valid")
+    )
+    found = {r["i"]: (r["reason"], r["valid"]) for r in judged.collect()}
+    for i, (line, reason) in enumerate(JUDGED_LINES):
+        assert found[i] == (reason, reason is None), line
+
+
 def test_strict_equals_permissive_on_valid_rows(spark):
     rows = [(v, "f", i + 1, datetime.datetime(2024, 3, 6)) for i, v in enumerate(EDGE_LINES)]
     lines = spark.createDataFrame(rows, "value string, log_file string, line_no bigint, arrived_at timestamp")
     strict = al.strict(lines)
     permissive = al.parse(lines)
     valid_ids = [r["line_no"] for r in strict.select("line_no").collect()]
-    assert sorted(valid_ids) == [1, 2, 3, 4, 5, 10, 14, 16]
+    assert sorted(valid_ids) == [1, 2, 3, 4, 5, 10, 14]
     assert strict.exceptAll(permissive).count() == 0
     assert al.rejects(lines).count() + strict.count() == len(EDGE_LINES)
 
