@@ -70,7 +70,7 @@ def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """Fresh folder for one run of a job (never reused, never deleted)."""
+    """Name of a fresh folder for one run of a job, never used again."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
