@@ -10,8 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bytepair, exact_copies, language, near_copies, packing, pseudonyms, search, sharding, token_counts, word_model
+from quarry.llm import (
+    bytepair, exact_copies, fingerprints, language, near_copies, packing, pseudonyms, search, sharding, term_stages,
+    token_counts, word_model,
+)
 from quarry.llm.texts import read_documents, text_slices
+from quarry.sources.tables import table_path
 
 CONTEXT_TOKENS = 4096
 SHARDS = 8
@@ -142,3 +146,16 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_documents(spark, root)
     queries = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.search(search.build_index(docs), queries)
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and the smallest id that links of at most two different bits lead to."""
+    found = fingerprints.find_similar_prints(read_documents(spark, root))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def documents_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each ``benchmark`` item best."""
+    items = spark.read.parquet(table_path(root, "benchmark"))
+    return term_stages.rank_documents(read_documents(spark, root), items)

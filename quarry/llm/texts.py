@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,64 @@ def text_slices(
             start = stop
 
 
+def byte_table(separators: str) -> np.ndarray:
+    """For each byte whether it belongs to a word, where ``separators`` are the ASCII characters between words."""
+    table = np.ones(256, dtype=bool)
+    table[list(separators.encode("ascii"))] = False
+    return table
+
+
+@dataclass
+class Words:
+    """Words of some texts, lower-cased in A-Z, as one run of bytes with a space after each."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    #: For each text the number of words before it, with the total at the end.
+    bounds: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The text of each word."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+    def array(self) -> pa.LargeBinaryArray:
+        """The words one by one."""
+        inside = np.ones(len(self.data), dtype=bool)
+        inside[self.ends] = False
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[inside])]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
+
+def split_words(texts: pa.LargeStringArray, belongs: np.ndarray) -> Words:
+    """Cut texts without nulls into their longest runs of bytes that ``belongs`` marks.
+
+    As all bytes of characters beyond ASCII are above 127, a table that marks
+    those never cuts a character.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    edges = np.unique(bounds[(bounds > 0) & (bounds < len(raw))])
+    inside = belongs[raw]
+    begins, stops = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    begins[edges] = inside[edges]
+    stops[:-1] &= ~inside[1:]
+    stops[edges - 1] = inside[edges - 1]
+    first = np.flatnonzero(begins)
+    lengths = np.flatnonzero(stops) + 1 - first
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    data = np.full(int(lengths.sum()) + len(lengths), ord(" "), dtype=np.uint8)
+    places = np.arange(int(lengths.sum())) + np.repeat(np.arange(len(lengths)), lengths)
+    data[places] = raw[inside]
+    capital = (data >= ord("A")) & (data <= ord("Z"))
+    data[capital] += 32
+    return Words(data, starts, starts + lengths, np.searchsorted(first, bounds))
+
+
 def distinct_values(column: pa.Array) -> tuple[list[str], np.ndarray]:
     """Distinct strings of an array without nulls, and the position of each row's string among them."""
     coded = column.dictionary_encode()
@@ -78,3 +137,17 @@ def keep_decided(docs: DataFrame, found: DataFrame, key: Column, name: str) -> D
     once = packed.join(dropped.union(again), "key", "left_anti")
     one_of_several = packed.join(again, "key", "left_semi").dropDuplicates(["key"])
     return once.select("row.*").unionByName(one_of_several.select("row.*"))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Join each of ``rows`` with its entry of ``table``, whose ``copies`` counts the rows of each entry.
+
+    Fewer than ``share`` entries can have more than one in ``share`` of all rows.
+    Those are sent to every task, so that no task gets all rows of one entry; the
+    others meet their rows by key.  Both tables are read twice; keys are not null.
+    """
+    total = table.agg(F.sum("copies")).first()[0] or 0
+    often = F.col("copies") * share > total
+    frequent, rare = F.broadcast(table.where(often).drop("copies")), table.where(~often).drop("copies")
+    others = rows.join(frequent.select(key), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(rare, key))

@@ -14,9 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    bytepair, components, exact_copies, language, near_copies, packing, pseudonyms, queries, search, sharding,
+    bytepair, exact_copies, language, near_copies, packing, pseudonyms, queries, search, sharding,
     token_counts, word_model,
 )
+from quarry.operators.components import connected_components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -174,7 +175,7 @@ def test_bands_reach_the_recall():
 
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {(r["node"], r["component"]) for r in found} == {(i, 0) for i in range(21)} | {(i, 100) for i in range(100, 140)}
 
 
