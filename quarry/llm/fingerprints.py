@@ -30,6 +30,7 @@ WORDS = 3
 BITS = 64
 MOST_DIFFERENT = 2
 HASH_SEED = 42
+TASK_KEYS = 4_000_000
 NOT_SPACE = byte_table(" \t\n\x0b\x0c\r")
 
 # The constants of 64-bit XXH64.
@@ -122,9 +123,13 @@ def _signed(mask: int) -> int:
 
 
 def index_keys(prints: DataFrame, masks: list[int]) -> DataFrame:
-    """Each ``fingerprint`` once for every mask, with the mask's number and the bits it leaves."""
+    """Each ``fingerprint`` once for every mask, with the mask's number and the bits it leaves.
+
+    As rows multiply here, they are first dealt to tasks of ``TASK_KEYS`` keys.
+    """
     parts = F.transform(F.array(*[F.lit(_signed(m)) for m in masks]), lambda mask: F.col("fingerprint").bitwiseAND(mask))
-    return prints.select("fingerprint", F.posexplode(parts).alias("mask", "rest"))
+    dealt = prints.select("fingerprint").repartition(prints.count() * len(masks) // TASK_KEYS + 1)
+    return dealt.select("fingerprint", F.posexplode(parts).alias("mask", "rest"))
 
 
 def _close(a: Column, b: Column) -> Column:
@@ -137,21 +142,21 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     Any two such fingerprints are joined by links, though not always by one of
     their own.
     """
+    by_key = Window.partitionBy("mask", "rest").orderBy("fingerprint")
+    before, two_before = F.lag("fingerprint").over(by_key), F.lag("fingerprint", 2).over(by_key)
+    after, two_after = F.lead("fingerprint").over(by_key), F.lead("fingerprint", 2).over(by_key)
+
     half = (1 << BITS // 2) - 1
     one_out = [(half << BITS // 2 if bit >= BITS // 2 else half) & ~(1 << bit) for bit in range(BITS)]
-    single = index_keys(prints, one_out)
-    low, high = F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")
-    shared = single.groupBy("mask", "rest").agg(F.count("*").alias("members"), low, high).where("members > 1")
-    shared = stage(shared, "shared-keys")
-    pairs = shared.where("members = 2").select("a", "b").where(_close(F.col("a"), F.col("b"))).distinct()
-
-    crowded = single.join(shared.where("members > 2").select("mask", "rest"), ["mask", "rest"])
-    crowded = stage(crowded.select("fingerprint").distinct(), "crowded-fingerprints")
-    all_bits = (1 << BITS) - 1
-    two_out = [all_bits & ~(1 << i) & ~(1 << j) for i, j in combinations(range(BITS), 2)]
-    before = F.lag("fingerprint").over(Window.partitionBy("mask", "rest").orderBy("fingerprint"))
-    chains = index_keys(crowded, two_out).select(F.col("fingerprint").alias("a"), before.alias("b"))
-    return pairs.unionByName(chains.where("b IS NOT NULL").distinct())
+    others = (before.isNotNull() & after.isNotNull()) | two_before.isNotNull() | two_after.isNotNull()
+    shared = index_keys(prints, one_out).select("fingerprint", before.alias("before"), others.alias("crowded"))
+    shared = stage(shared.where("crowded OR before IS NOT NULL"), "shared-keys")
+    pairs = shared.where("NOT crowded").select(F.col("fingerprint").alias("a"), F.col("before").alias("b"))
+
+    crowded = stage(shared.where("crowded").select("fingerprint").distinct(), "crowded-fingerprints")
+    two_out = [(1 << BITS) - 1 - (1 << i) - (1 << j) for i, j in combinations(range(BITS), 2)]
+    chains = index_keys(crowded, two_out).select(F.col("fingerprint").alias("a"), before.alias("b")).where("b IS NOT NULL")
+    return pairs.where(_close(F.col("a"), F.col("b"))).unionByName(chains).distinct()
 
 
 def find_similar_prints(docs: DataFrame, words: int = WORDS) -> DataFrame:
