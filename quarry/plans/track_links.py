@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.components import connected_components
 from quarry.operators.lookup import look_up
 from quarry.operators.neighbours import nearest_neighbours
-from quarry.plans.tracks import clean_tracks
+from quarry.plans.tracks import clean_tracks, credited_artists
 from quarry.staging import stage
 
 PROFILE = [
@@ -55,6 +56,50 @@ def similar_tracks(tracks: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def artist_network(tracks: DataFrame) -> DataFrame:
+    """Per artist: ``collaborators, joint_tracks``, and the ``circle`` of connected artists with its ``circle_size``.
+
+    Artists are linked when one row credits both; a circle is named after its
+    least name.  Equal credits are counted once before anything is joined.  Only
+    artists with several different credits need their partners compared, so a
+    long credit list of people who appear nowhere else stays as long as it is.
+    """
+    credits = F.array_sort(credited_artists(F.col("artists_name"))).alias("artists")
+    lists = tracks.where("artists_name IS NOT NULL").select(credits).groupBy("artists").agg(F.count("*").alias("rows"))
+    lists = stage(lists.withColumn("credit", F.monotonically_increasing_id()), "artist-credits")
+    size = F.size("artists")
+    credited = lists.select(F.explode("artists").alias("artist"), "credit", "rows", size.alias("size"))
+    joint = F.col("size") > 1
+    artists = credited.groupBy("artist").agg(
+        F.coalesce(F.sum(F.when(joint, F.col("rows"))), F.lit(0)).alias("joint_tracks"),
+        F.count_if(joint).alias("credits"), F.max("size").alias("size"),
+    )
+    artists = stage(artists, "credited-artists")
+    several = credited.where(joint).join(artists.where("credits > 1").select("artist"), "artist")
+    partners = several.select("artist", "credit").join(lists.select("credit", "artists"), "credit")
+    partners = partners.select("artist", F.explode("artists").alias("other")).where("artist != other").distinct()
+    partners = partners.groupBy("artist").agg(F.count("*").alias("partners"))
+
+    # Linking each name of a credit to its first one connects them all.
+    links = lists.where(size > 1).select(F.explode("artists").alias("a"), F.col("artists")[0].alias("b"))
+    circles = connected_components(links).select(F.col("node").alias("artist"), F.col("component").alias("circle"))
+    circles = stage(artists.select("artist").join(circles, "artist", "left").withColumn("circle", F.coalesce("circle", "artist")), "circles")
+    sizes = circles.groupBy("circle").agg(F.count("*").alias("copies")).withColumn("circle_size", F.col("copies"))
+    return (
+        artists.join(partners, "artist", "left")
+        .join(look_up(circles, sizes, "circle"), "artist")
+        .select(
+            "artist", F.coalesce("partners", F.col("size") - 1).cast("long").alias("collaborators"),
+            "joint_tracks", "circle", "circle_size",
+        )
+    )
+
+
+def tracks_artist_network(spark: SparkSession, root: str) -> DataFrame:
+    """For every artist, how many others they recorded with, and their circle of connected artists."""
+    return artist_network(clean_tracks(spark, root))
+
+
 def tracks_similar_tracks(spark: SparkSession, root: str) -> DataFrame:
     """For every track, the five others that sound most like it."""
     return similar_tracks(clean_tracks(spark, root))

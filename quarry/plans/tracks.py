@@ -241,13 +241,17 @@ def duplicates(tracks: DataFrame) -> DataFrame:
     )
 
 
+def credited_artists(names: F.Column) -> F.Column:
+    """The different artists of a credit, split at commas and trimmed; empty parts are dropped."""
+    trimmed = F.transform(F.split(names, ","), lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(trimmed, lambda s: s != ""))
+
+
 def artist_split_stats(tracks: DataFrame) -> DataFrame:
     """Per individual artist (collaborations split at commas): tracks, solo tracks, streams."""
-    trimmed = F.transform(F.split(F.col("artists_name"), ","), lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
-    parts = F.array_distinct(F.filter(trimmed, lambda s: s != ""))
     exploded = (
         tracks.filter(F.col("artists_name").isNotNull())
-        .select(parts.alias("artists"), "streams")
+        .select(credited_artists(F.col("artists_name")).alias("artists"), "streams")
         .select(F.explode("artists").alias("artist"), F.size("artists").alias("n_artists"), "streams")
     )
     return exploded.groupBy("artist").agg(

@@ -64,3 +64,33 @@ def test_tracks_that_share_one_profile(spark):
     assert all((r["distance"] == 0) == (r["track_name"] != "far") for r in found)
     assert track_links.similar_tracks(tracks.limit(0)).count() == 0
     assert track_links.similar_tracks(tracks.where("track_name IN ('t0', 'far')")).count() == 2
+
+
+def plain_network(credits):
+    """Per artist: partners, joint rows, least name of the circle and its size, by merging sets."""
+    circles, partners, joint = {}, {}, {}
+    for text in credits:
+        names = {n for part in (text or "").split(",") if (n := part.strip(" \t\n\r\x0b\f"))}
+        merged = set(names).union(*(circles.get(n, set()) for n in names))
+        for n in merged:
+            circles[n] = merged
+        for n in names:
+            partners.setdefault(n, set()).update(names - {n})
+            joint[n] = joint.get(n, 0) + (len(names) > 1)
+    least = {n: min(c, key=lambda x: x.encode()) for n, c in circles.items()}
+    return {(n, len(partners[n]), joint[n], least[n], len(circles[n])) for n in partners}
+
+
+def test_artist_network(spark):
+    # Made-up credits: a chain, a long list, repeats, blanks and names out of order.
+    credits = ["b, a", "a,b", "b, c", "c , d,, d", "solo", "solo", None, "", " , ", "é, z", "x, x", ", ".join(f"n{i}" for i in range(300)), "n7, a"]
+    tracks = spark.createDataFrame([(c,) for c in credits], "artists_name string")
+    assert {tuple(r) for r in track_links.artist_network(tracks).collect()} == plain_network(credits)
+    assert track_links.artist_network(tracks.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_artist_network_of_the_catalogue(spark, name):
+    credits = [r[0] for r in clean_tracks(spark, data_root(name)).select("artists_name").collect()]
+    found = track_links.tracks_artist_network(spark, data_root(name)).collect()
+    assert {tuple(r) for r in found} == plain_network(credits) and len(found) == len(set(found))
