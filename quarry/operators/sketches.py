@@ -1,78 +1,32 @@
-"""Heavy hitters in one pass with bounded memory (Misra-Gries summaries).
+"""Heavy hitters in one pass with bounded memory, by Spark's frequent-items sketch.
 
-Each task keeps at most ``capacity`` counters while it streams over its rows
-(Arrow batches through ``mapInPandas``).  When a batch pushes the summary past
-``capacity`` keys, the (capacity+1)-th largest count is subtracted from every
-counter and non-positive counters are dropped; this keeps the summary
-mergeable, with every estimate at most n_task / (capacity + 1) below the true
-count and never above it.  The per-task summaries (at most ``capacity`` rows
-each, plus the task's row count) are then summed by key in an ordinary Spark
-aggregate, so the global estimate undercounts by at most n / (capacity + 1).
-
-Nothing but the small summaries is shuffled, whatever the number of distinct
-keys, and a hot key costs one counter per task.
+Each task keeps one small sketch, so nothing but sketches is shuffled, whatever
+the number of distinct keys, and a hot key costs one counter per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "key string, est long, is_total boolean"
-
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["key"]
-            total += len(keys)
-            batch_counts = keys.value_counts(sort=False)
-            counts = counts.add(batch_counts, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        out = pd.DataFrame(
-            {"key": counts.index.astype(str), "est": counts.values.astype("int64"), "is_total": False}
-        )
-        out = pd.concat(
-            [out, pd.DataFrame({"key": [None], "est": [total], "is_total": [True]})], ignore_index=True
-        )
-        yield out
-
-    return run
-
-
-def summarize(values: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Merged Misra-Gries summary of non-null ``column`` values.
-
-    Rows ``(is_total=False, key, est)`` are estimates; the one row with
-    ``is_total=True`` holds the exact number of non-null values.
-    """
-    keys = values.select(F.col(column).cast("string").alias("key")).filter(F.col("key").isNotNull())
-    summary = keys.mapInPandas(_summaries(capacity), _SUMMARY_SCHEMA)
-    return summary.groupBy("is_total", "key").agg(F.sum("est").alias("est"))
-
 
 def heavy_hitter_report(values: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """``key, est_hits`` for keys whose share of non-null ``column`` values may reach ``support``.
 
     With n non-null values: every key with count >= support * n is returned;
     no key with count < (support - error) * n is returned; each estimate is at
-    most error / 2 * n below the true count, never above it.
+    most error * n above the true count, never below it.
     """
-    capacity = int(2.0 / error) + 1
-    merged = summarize(values, column, capacity).cache()
-    total_row = merged.filter("is_total").first()
-    n = int(total_row["est"]) if total_row is not None and total_row["est"] is not None else 0
-    threshold = (support - error / 2.0) * n
+    most = math.ceil(1 / (support - error))
+    # A sketch that tracks m items overestimates by at most 3.5 n / m.
+    tracked = max(most, math.ceil(4 / error))
+    keys = values.select(F.col(column).cast("string").alias("key")).where("key IS NOT NULL")
+    sketch = keys.agg(F.expr(f"approx_top_k(key, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = sketch.select("n", F.inline("top").alias("key", "hits"))
     return (
-        merged.filter(~F.col("is_total") & (F.col("est") >= F.lit(threshold)) & (F.lit(n) > 0))
-        .select(F.col("key"), F.col("est").cast("bigint").alias("est_hits"))
+        found.where(F.col("hits") >= F.lit(support) * F.col("n"))
+        .select("key", F.col("hits").cast("bigint").alias("est_hits"))
         .orderBy(F.col("est_hits").desc(), F.col("key").asc())
     )

@@ -179,23 +179,20 @@ def _earliest(rows: DataFrame) -> DataFrame:
 
 
 def run_dedup(raw: DataFrame, out_dir: str) -> None:
-    """Write the earliest delivery of each line within every micro-batch.
+    """Write each line when it is first seen, and again only if an earlier delivery of it turns up.
 
-    The stream keeps no state: a line that comes again in a later batch, with
-    an earlier or a later arrival time, is settled by ``read_dedup``.
+    The stream's state holds the earliest delivery of every line and the time of
+    the micro-batch that brought it; a repeat leaves that time as it is, and so
+    writes nothing.
     """
-    write = _per_batch_folders(out_dir, "dedup")
-    query = (
-        raw.writeStream.foreachBatch(lambda batch, batch_id: write(_earliest(batch), batch_id))
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "dedup"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(query)
+    seen = raw.withColumn("seen", F.current_timestamp())
+    first = seen.groupBy("log_file", "line_no").agg(F.min(F.struct("arrived_at", "seen", "value")).alias("first"))
+    new = first.where(F.col("first.seen") == F.current_timestamp()).select("log_file", "line_no", "first.value", "first.arrived_at")
+    _update_batches(new, out_dir, "dedup")
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each line once, with its earliest delivery over all batches."""
+    """Each line once, with its earliest delivery."""
     return _earliest(_read_output(spark, out_dir, "dedup"))
 
 

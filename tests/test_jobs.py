@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,22 @@ def test_incremental_load_after_crash_before_progress(spark, scratch_dir):
     assert_same_rows(got.collect(), _expected_incremental(spark, lines).collect())
 
 
+@pytest.mark.parametrize("stopped", [["table"], ["progress"], ["table", "progress"]])
+def test_incremental_load_resumes_after_a_write_without_files(spark, scratch_dir, stopped):
+    # Log lines made up for the test; the folders are what a stop during the first write leaves.
+    stamp = datetime.datetime(2024, 3, 10, tzinfo=datetime.timezone.utc)
+    lines = spark.createDataFrame([("a", "w", n, stamp) for n in range(3)], "value string, log_file string, line_no long, arrived_at timestamp")
+    target = os.path.join(scratch_dir, "-".join(stopped))
+    if stopped == ["progress"]:
+        assert log_jobs.incremental_load(lines.where("line_no = 0"), target) == 1
+        shutil.rmtree(os.path.join(target, "progress"))
+    for name in stopped:
+        os.makedirs(os.path.join(target, name, "_temporary", "0"))
+    assert log_jobs.incremental_load(lines, target) == (2 if stopped == ["progress"] else 3)
+    assert log_jobs.incremental_load(lines, target) == 0
+    assert sorted(r["line_no"] for r in log_jobs.read_incremental(spark, target).collect()) == [0, 1, 2]
+
+
 def test_reports_from_text_files_equal_those_of_the_table(spark, scratch_dir):
     lines = read_access_log(spark, ROOT).select("value")
     folder = os.path.join(scratch_dir, "logs")

@@ -64,6 +64,18 @@ def test_dedup_keeps_the_earliest_delivery_whatever_the_file_order(spark, scratc
     assert_same_rows(ls.read_dedup(spark, out).collect(), want)
 
 
+def test_a_repeat_in_a_later_batch_writes_nothing(spark, scratch_dir):
+    # Deliveries made up for the test: line 1 comes again as a copy and later, line 2 is new.
+    schema = "value string, log_file string, line_no long, arrived_at timestamp"
+    one, two = (datetime.datetime(2024, 3, 10, hour, tzinfo=datetime.timezone.utc) for hour in (1, 2))
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    for rows in ([("a", "w", 1, one), ("a", "w", 1, one)], [("a", "w", 1, one), ("a", "w", 1, two)], [("a", "w", 1, two), ("b", "w", 2, two)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        ls.run_dedup(ls.read_log_stream(spark, landing), out)
+    written = spark.read.parquet(os.path.join(out, "dedup")).select("line_no", "value", "arrived_at", "batch_id").collect()
+    assert_same_rows(written, [(1, "a", one, 0), (2, "b", two, 2)])
+
+
 def test_dedup_emits_each_line_once(spark, scratch_dir):
     lines, out = _run_in_two_stops(spark, scratch_dir, ls.run_dedup)
     want = al.lines_dedup(lines).select("log_file", "line_no", "value", "first_arrived_at")
