@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import distinct_values, text_slices
+from quarry.llm.texts import distinct_values, free_name, text_slices
 
 #: Published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -240,11 +240,12 @@ def encode_documents(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     kept = [c for c in docs.columns if c != "ids"]
+    text = free_name(kept)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "__text__"):
-            ids = shared.value.encode(batch.column("__text__"))
-            yield batch.drop_columns(["__text__"]).append_column("ids", ids)
+        for batch in text_slices(batches, text):
+            ids = shared.value.encode(batch.column(text))
+            yield batch.drop_columns([text]).append_column("ids", ids)
 
     schema = docs.select(*kept, F.array().cast("array<int>").alias("ids")).schema
-    return docs.select(*kept, F.col("text").alias("__text__")).mapInArrow(encode, schema)
+    return docs.select(*kept, F.col("text").alias(text)).mapInArrow(encode, schema)

@@ -12,6 +12,8 @@ that share a hash by chance become two entries, one chained behind the other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from quarry.staging import stage
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 LARGEST_LONG = 2**63 - 1
+#: Keys at which a bucket splits, and the finest hash prefixes that the directory tells apart.
+BUCKET_KEYS, PREFIX_BITS = 10_000, 16
 
 
 def without_white_space(text: Column) -> Column:
@@ -93,45 +97,52 @@ def text_keys(docs: DataFrame) -> DataFrame:
     )
 
 
-def build_index(docs: DataFrame, keys: DataFrame, capacity: int = 1_000_000, bits: int = 16) -> DataFrame:
+def lay_out_buckets(keys: DataFrame, capacity: int) -> Callable[[Column], Column]:
+    """Grow the directory for the hashes of ``keys`` and return how to look a bucket up.
+
+    Only numbers of keys by hash prefix reach the driver, at most 2 ** ``PREFIX_BITS``
+    of them; where these prefixes are too coarse for ``capacity``, buckets are
+    larger.
+    """
+    cells = keys.groupBy(F.shiftrightunsigned("hash", 64 - PREFIX_BITS).alias("cell")).agg(F.approx_count_distinct("hash").alias("n"))
+    depth, directory = split_buckets({r["cell"]: r["n"] for r in cells.collect()}, PREFIX_BITS, capacity)
+    return lambda hashed: _bucket(hashed, depth, directory)
+
+
+def build_index(docs: DataFrame, keys: DataFrame, bucket_of: Callable[[Column], Column]) -> DataFrame:
     """Write the index: ``bucket, hash, chain, digest, keep_id, group_size``.
 
-    ``capacity`` is the number of keys at which a bucket splits and ``bits`` the
-    greatest depth of the directory, which bounds what the driver sees of it to
-    2 ** ``bits`` numbers.
+    Keys are grouped bucket by bucket.  Entries with one hash are chained in the
+    order of their digests.
     """
-    cells = keys.groupBy(F.shiftrightunsigned("hash", 64 - bits).alias("cell")).agg(F.count("*").alias("n"))
-    depth, directory = split_buckets({r["cell"]: r["n"] for r in cells.collect()}, bits, capacity)
     best = F.max(_preference(F.col("characters"), F.col("doc_id"))).alias("best")
-
     by_hash = stage(
-        keys.groupBy("hash").agg(F.count("*").alias("group_size"), F.min("digest").alias("digest"), best), "hash-groups"
+        keys.groupBy("bucket", "hash").agg(F.count("*").alias("group_size"), F.min("digest").alias("digest"), best), "hash-groups"
     )
-    alone = by_hash.where("group_size = 1").select("hash", F.lit(1).alias("chain"), "digest", "best", "group_size")
+    alone = by_hash.where("group_size = 1").select("bucket", "hash", F.lit(1).alias("chain"), "digest", "best", "group_size")
 
     text = without_white_space(F.col("text"))
-    repeated = by_hash.where("group_size > 1").select("hash")
+    repeated = by_hash.where("group_size > 1").select("bucket", "hash")
     compared = (
         docs.select("doc_id", F.xxhash64(text).alias("hash"), text.alias("bytes"), F.char_length("text").alias("length"))
-        .withColumn("characters", F.coalesce("length", F.lit(0)))
-        .join(repeated, "hash", "left_semi")
-        .groupBy("hash", "bytes")
+        .withColumns({"characters": F.coalesce("length", F.lit(0)), "bucket": bucket_of(F.col("hash"))})
+        .join(repeated, ["bucket", "hash"], "left_semi")
+        .groupBy("bucket", "hash", "bytes")
         .agg(F.count("*").alias("group_size"), best)
-        .select("hash", F.sha2("bytes", 256).alias("digest"), "best", "group_size")
+        .select("bucket", "hash", F.sha2("bytes", 256).alias("digest"), "best", "group_size")
     )
-    chain = F.row_number().over(Window.partitionBy("hash").orderBy("digest"))
-    chained = compared.select("hash", chain.alias("chain"), "digest", "best", "group_size")
-
-    entries = alone.unionByName(chained).withColumn("bucket", _bucket(F.col("hash"), depth, directory))
+    chain = F.row_number().over(Window.partitionBy("bucket", "hash").orderBy("digest"))
+    chained = compared.select("bucket", "hash", chain.alias("chain"), "digest", "best", "group_size")
     return stage(
-        entries.repartitionByRange("bucket")
+        alone.unionByName(chained)
+        .repartitionByRange("bucket")
         .sortWithinPartitions("bucket", "hash", "chain")
         .select("bucket", "hash", "chain", "digest", _preferred_id(F.col("best")).alias("keep_id"), "group_size"),
         "text-index",
     )
 
 
-def find_copies(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+def find_copies(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts, the row with the most code points stays, then the one with
@@ -140,8 +151,10 @@ def find_copies(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
     Rows that repeat an id and a text share their result.
     """
     keys = text_keys(docs)
-    index = build_index(docs, keys, capacity).select("hash", "digest", "keep_id", "group_size")
-    found = keys.join(index, ["hash", "digest"])
+    bucket_of = lay_out_buckets(keys, capacity)
+    keys = keys.withColumn("bucket", bucket_of(F.col("hash")))
+    index = build_index(docs, keys, bucket_of).select("bucket", "hash", "digest", "keep_id", "group_size")
+    found = keys.join(index, ["bucket", "hash", "digest"])
     keep_id = F.when(F.col("keep_id") != LARGEST_LONG, F.col("keep_id"))
     return found.select(
         "doc_id",

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import distinct_values, list_owners, text_slices
+from quarry.llm.texts import distinct_values, free_name, list_owners, text_slices
 from quarry.staging import stage
 
 UNDETERMINED = "und"
@@ -76,28 +76,24 @@ class LanguageModel:
         return names[np.where(has_letter, best, len(self.languages))], np.where(has_letter, score, 0.0)
 
 
-def _log_frequencies(counts: DataFrame, key: str, languages: list[str], limit: int) -> tuple[dict[str, int], np.ndarray]:
-    """The ``limit`` most frequent keys with their smoothed log frequencies."""
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    by_key = counts.groupBy(key).agg(
-        F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
-    )
-    rows = by_key.orderBy(F.desc("all"), key).limit(limit).collect()
-    table = np.full((len(rows), len(languages)), SMOOTHING)
-    for i, row in enumerate(rows):
-        for k, lang in enumerate(languages):
-            table[i, k] += row["by_lang"].get(lang, 0)
-    size = np.array([totals.get(lang, 0) for lang in languages]) + SMOOTHING * (len(rows) + 1)
-    return {row[key]: i for i, row in enumerate(rows)}, np.log(table / size).astype(np.float32)
+def _log_frequencies(counts: DataFrame, key: str, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """Every key with its smoothed log frequency in each language."""
+    by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n"))).alias(f"n{k}") for k, lang in enumerate(languages)]
+    found = counts.groupBy(key).agg(F.count("*").alias("languages"), *by_lang).toArrow()
+    table = np.zeros((found.num_rows, len(languages)))
+    for k in range(len(languages)):
+        table[:, k] = pc.fill_null(found.column(f"n{k}"), 0).to_numpy()
+    size = table.sum(axis=0) + SMOOTHING * (len(table) + 1)
+    return {name: i for i, name in enumerate(found.column(key).to_pylist())}, np.log((table + SMOOTHING) / size).astype(np.float32)
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 50_000, max_grams: int = 50_000) -> LanguageModel:
+def train(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the labelled rows.
 
     ``max_rows`` bounds the rows learnt from: of a larger table, a random part
-    of about that size is used.  ``max_words`` and ``max_grams`` bound the model
-    that is sent to the executors.  Rows without text or language are ignored;
-    without any other row the model knows no language.
+    of about that size is used, which also bounds the model that is sent to the
+    executors: it has all words and n-grams of those rows.  Rows without text or
+    language are ignored; without any other row the model knows no language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     share = min(1.0, max_rows / max(1, labelled.count()))
@@ -128,8 +124,8 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 50_000,
     )
     return LanguageModel(
         languages,
-        *_log_frequencies(words, "word", languages, max_words),
-        *_log_frequencies(gram_counts, "gram", languages, max_grams),
+        *_log_frequencies(words, "word", languages),
+        *_log_frequencies(gram_counts, "gram", languages),
     )
 
 
@@ -141,13 +137,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    text = free_name(kept)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "__text__"):
-            names, scores = shared.value.predict(batch.column("__text__"))
-            rows = batch.drop_columns(["__text__"])
+        for batch in text_slices(batches, text):
+            names, scores = shared.value.predict(batch.column(text))
+            rows = batch.drop_columns([text])
             rows = rows.append_column("lang_pred", pa.array(names, pa.string()))
             yield rows.append_column("lang_score", pa.array(scores, pa.float64()))
 
     schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
-    return docs.select(*kept, F.col("text").alias("__text__")).mapInArrow(predict, schema)
+    return docs.select(*kept, F.col("text").alias(text)).mapInArrow(predict, schema)

@@ -143,7 +143,8 @@ def verify_block(block: pa.Table, similarity: float) -> pa.Table:
     shared = _shared_grams(sets).astype(np.float64)
     linked = shared >= similarity * (sizes[:, None] + sizes[None, :] - shared) - 1e-9
     np.fill_diagonal(linked, False)
-    if half.min() != half.max():
+    pair = block.column("pair")[0].as_py()
+    if pair["low"] != pair["high"]:
         linked &= half[:, None] != half[None, :]
     signed = np.array(block.column("bands").to_pylist())
     for earlier in range(int(band[0])):

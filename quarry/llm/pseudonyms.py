@@ -148,10 +148,22 @@ def _phone(value: Column, digits: Column, key: str) -> Column:
 
 
 def _security(value: Column, digits: Column, key: str) -> Column:
-    """Permute a number that can have been issued; null for another."""
-    area, group, serial = (F.substring(digits, a, n) for a, n in ((1, 3), (4, 2), (6, 4)))
-    issued = ~area.isin("000", "666") & (area < "900") & (group != "00") & (serial != "0000")
-    return F.when(issued, _with(permute_digits(digits, key, "security"), lambda m: _lay_out(value, m)))
+    """Permute the numbers that can be issued among themselves; null for another.
+
+    Areas run from 001 to 899 without 666, groups from 01 to 99 and serials from
+    0001 to 9999.
+    """
+    area, group, serial = (F.substring(digits, a, n).cast("int") for a, n in ((1, 3), (4, 2), (6, 4)))
+    issued = ~area.isin(0, 666) & (area < 900) & (group > 0) & (serial > 0)
+    place = area - 1 - (area > 666).cast("int")
+    pair = permute_pair(place * 99 + group - 1, serial - 1, F.lit(898 * 99), F.lit(9999), key, "security")
+
+    def write(p: Column) -> Column:
+        place = F.floor(p["a"] / 99)
+        area = place + 1 + (place >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", area, p["a"] % 99 + 1, p["b"] + 1)
+
+    return F.when(issued, _with(pair, write))
 
 
 def _address(value: Column, key: str) -> Column:

@@ -38,12 +38,14 @@ SHARDS_A_TASK, QUERIES_A_TASK = 64, 256
 COMMON = 8
 #: Scores of queries by documents that a worker holds at a time.
 SCORES = 4_000_000
+#: Scores this close may be equal when rounded to six decimals, and then the smaller id goes first.
+ROUNDING = 2e-6
 
 
 def raised(least: float, scores: np.ndarray, k: int) -> float:
-    """The score to beat after some more: that of the ``k``-th best, less a rounding error, if it is higher."""
+    """The score to beat after some more: that of the ``k``-th best, less what rounding may hide, if it is higher."""
     high = scores[scores > least]
-    return max(least, np.partition(high, -k)[-k] - 1e-9) if len(high) >= k else least
+    return max(least, np.partition(high, -k)[-k] - ROUNDING) if len(high) >= k else least
 
 
 @dataclass
@@ -115,7 +117,7 @@ class Index:
                     others.append((at[~often], own[~often]))
                 for row, scores, (at, own) in zip(rows, shares @ gains, others, strict=True):
                     ids, found = best[row]
-                    least = found[-1] - 1e-6 if len(ids) == k else 0.0
+                    least = found[-1] - ROUNDING if len(ids) == k else 0.0
                     more_ids, more = self.search_shard(shard, at, own, scores, damping, k, least)
                     ids, found = np.append(ids, more_ids), np.append(found, more)
                     order = np.lexsort((ids, -found))[:k]

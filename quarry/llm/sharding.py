@@ -114,11 +114,10 @@ def assign_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0) -
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permutation.apply(numbers.to_numpy()))
 
-    placed = numbered.select(
-        *[c for c in numbered.columns if c not in ("shard", "slot")], place("row_number").alias("place")
-    )
+    kept = [c for c in numbered.columns if c not in ("shard", "slot")]
+    placed = numbered.select(F.struct(*kept).alias("row"), place("row_number").alias("place"))
     return placed.select(
-        *[c for c in placed.columns if c != "place"],
+        *[F.col("row")[c].alias(c) for c in kept],
         F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
         F.floor(F.col("place") / shards).cast("long").alias("slot"),
     )

@@ -106,6 +106,14 @@ def split_words(texts: pa.LargeStringArray, belongs: np.ndarray) -> Words:
     return Words(data, starts, starts + lengths, np.searchsorted(first, bounds))
 
 
+def free_name(taken: list[str]) -> str:
+    """A column name for the text that is not among those taken, whatever their case."""
+    name, lowered = "text", {c.lower() for c in taken}
+    while name in lowered:
+        name += "_"
+    return name
+
+
 def distinct_values(column: pa.Array) -> tuple[list[str], np.ndarray]:
     """Distinct strings of an array without nulls, and the position of each row's string among them."""
     coded = column.dictionary_encode()
@@ -137,17 +145,3 @@ def keep_decided(docs: DataFrame, found: DataFrame, key: Column, name: str) -> D
     once = packed.join(dropped.union(again), "key", "left_anti")
     one_of_several = packed.join(again, "key", "left_semi").dropDuplicates(["key"])
     return once.select("row.*").unionByName(one_of_several.select("row.*"))
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, share: int = 1000) -> DataFrame:
-    """Join each of ``rows`` with its entry of ``table``, whose ``copies`` counts the rows of each entry.
-
-    Fewer than ``share`` entries can have more than one in ``share`` of all rows.
-    Those are sent to every task, so that no task gets all rows of one entry; the
-    others meet their rows by key.  Both tables are read twice; keys are not null.
-    """
-    total = table.agg(F.sum("copies")).first()[0] or 0
-    often = F.col("copies") * share > total
-    frequent, rare = F.broadcast(table.where(often).drop("copies")), table.where(~often).drop("copies")
-    others = rows.join(frequent.select(key), key, "left_anti")
-    return rows.join(frequent, key).unionByName(others.join(rare, key))

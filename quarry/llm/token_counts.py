@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import distinct_values, list_owners, text_slices
+from quarry.llm.texts import distinct_values, free_name, list_owners, text_slices
 
 #: Texts in which words can begin with a run of spaces; the mark stands for a space inside the library.
 RUNS_OF_SPACES = "^ |  |\u2581"
@@ -100,12 +100,13 @@ def count_tokens(docs: DataFrame, model_path: str, name: str = "n_tokens") -> Da
     lengths = dict(zip(words, PieceCounter(model).count_words(words).tolist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast((model, lengths))
     kept = [c for c in docs.columns if c != name]
+    text = free_name(kept)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(*shared.value)
-        for batch in text_slices(batches, "__text__"):
-            counts = counter.count(batch.column("__text__"))
-            yield batch.drop_columns(["__text__"]).append_column(name, pa.array(counts, pa.int64()))
+        for batch in text_slices(batches, text):
+            counts = counter.count(batch.column(text))
+            yield batch.drop_columns([text]).append_column(name, pa.array(counts, pa.int64()))
 
     schema = docs.select(*kept, F.lit(0).cast("long").alias(name)).schema
-    return docs.select(*kept, F.col("text").alias("__text__")).mapInArrow(count, schema)
+    return docs.select(*kept, F.col("text").alias(text)).mapInArrow(count, schema)

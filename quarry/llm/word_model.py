@@ -12,6 +12,7 @@ The shared folder must be mounted under the same path on every node.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import distinct_values, list_owners, text_slices
+from quarry.llm.texts import distinct_values, free_name, list_owners, text_slices
 from quarry.staging import stage, staging_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -34,6 +35,8 @@ END = xxhash.xxh3_64_intdigest(" ")
 PART_BYTES = 32_000_000
 TALLY_KEYS = 3_000_000
 BASE_COUNT = 0.1
+#: Arrays that a worker keeps mapped; each takes an open file.
+MOST_OPEN = 200
 COUNTS = "part int, keys binary, counts binary"
 
 
@@ -122,17 +125,20 @@ class Files:
     def write(self, name: str, part: int, values: np.ndarray) -> None:
         """Write one array; a task that runs again replaces it whole by the same."""
         path = os.path.join(self.folder, f"{name}-{part}.npy")
-        own = f"{path}.{os.getpid()}"
+        own = f"{path}.{uuid.uuid4().hex}"
         with open(own, "wb") as file:
             np.save(file, values)
         os.replace(own, path)
 
     def read(self, name: str, part: int) -> np.ndarray:
-        """Map one array into memory."""
-        if (name, part) not in self.opened:
-            mapped = np.load(os.path.join(self.folder, f"{name}-{part}.npy"), mmap_mode="r")
-            self.opened[name, part] = mapped.view(np.ndarray)
-        return self.opened[name, part]
+        """Map one array into memory; beyond ``MOST_OPEN`` the one not used for longest is let go."""
+        array = self.opened.pop((name, part), None)
+        if array is None:
+            if len(self.opened) >= MOST_OPEN:
+                del self.opened[next(iter(self.opened))]
+            array = np.load(os.path.join(self.folder, f"{name}-{part}.npy"), mmap_mode="r").view(np.ndarray)
+        self.opened[name, part] = array
+        return array
 
 
 @dataclass
@@ -348,11 +354,12 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ("n_tokens", "n_known", "base_score", "score")
     kept = [c for c in docs.columns if c not in (*names, "perplexity")]
+    text = free_name(kept)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "__text__"):
-            found = shared.value.score(batch.column("__text__"))
-            rows = batch.drop_columns(["__text__"])
+        for batch in text_slices(batches, text):
+            found = shared.value.score(batch.column(text))
+            rows = batch.drop_columns([text])
             for name, values in zip(names, found, strict=True):
                 rows = rows.append_column(name, pa.array(values.astype(np.int64) if name[0] == "n" else values))
             yield rows
@@ -361,5 +368,5 @@ def score_documents(docs: DataFrame, model: WordModel) -> DataFrame:
     schema = docs.select(
         *kept, zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")
     ).schema
-    scored = docs.select(*kept, F.col("text").alias("__text__")).mapInArrow(score, schema)
+    scored = docs.select(*kept, F.col("text").alias(text)).mapInArrow(score, schema)
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -168,6 +168,58 @@ def test_near_copies_equal_all_pairs(spark, empty):
     assert near_copies.drop_near_copies(empty).count() == 0
 
 
+def test_small_blocks_give_the_same_links(spark, monkeypatch):
+    # Twelve made-up texts that differ in one word each, all in the same buckets.
+    texts = [" ".join(f"w{i}" for i in range(200)) + f" end{n}" for n in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", 1500)
+    assert {(r["class_id"], r["n_links"]) for r in near_copies.find_near_copies(docs).collect()} == {(0, 11)}
+
+
+def test_columns_may_have_any_name(spark):
+    # Made-up rows whose columns have the names that operators work with.
+    docs = spark.createDataFrame([(1, "one two", "x", 5, "y")], "doc_id long, text string, text_ string, place int, __text__ string")
+    counted = token_counts.count_tokens(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
+    encoder = bytepair.BytePairEncoder(bytepair.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")))
+    encoded = bytepair.encode_documents(docs, encoder).collect()
+    scored = word_model.score_documents(docs, word_model.train(docs)).collect()
+    found = language.predict_languages(docs, language.train(docs.withColumn("lang", F.lit("en")))).collect()
+    sharded = sharding.assign_shards(docs, ["doc_id"], 2).collect()
+    for rows in (counted, encoded, scored, found, sharded):
+        assert [tuple(rows[0][c] for c in docs.columns)] == [tuple(r) for r in docs.collect()]
+
+
+def test_few_model_files_stay_open(monkeypatch, scratch_dir):
+    monkeypatch.setattr(word_model, "MOST_OPEN", 3)
+    files = word_model.Files(scratch_dir, 0)
+    for part in range(10):
+        files.write("a", part, np.arange(part + 1))
+    for part in [*range(10), 0, 9]:
+        assert len(files.read("a", part)) == part + 1 and len(files.opened) <= 3
+
+
+def test_security_numbers_stay_ones_that_can_be_issued(spark):
+    # Numbers made up for the test, with the first and last of each part.
+    parts = [(a, g, s) for a in (1, 2, 665, 667, 899) for g in (1, 50, 99) for s in range(1, 10_000, 1111)]
+    rows = spark.createDataFrame([(f"{a:03d}-{g:02d}-{s:04d}",) for a, g, s in parts], "text string")
+    found = [r["text"] for r in pseudonyms.pseudonymise(rows, "key").collect()]
+    assert len(set(found)) == len(parts)
+    for text in found:
+        area, group, serial = map(int, re.fullmatch(r"(\d{3})-(\d\d)-(\d{4})", text).groups())
+        assert 0 < area < 900 and area != 666 and group and serial
+
+
+def test_near_ties_rank_by_id_however_documents_are_sharded(spark):
+    # Made-up texts of nearly equal length, whose scores differ beyond the sixth decimal at most.
+    texts = ["rare " + "w " * (200_000 + (i * 7) % 5) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    query = spark.createDataFrame([(1, "rare")], "query_id int, text string")
+    one, several = (
+        [r["doc_id"] for r in search.search(search.build_index(docs.repartition(n)), query, k=3).orderBy("rank").collect()] for n in (1, 6)
+    )
+    assert one == several
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_copies.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= near_copies.MOST_HASHES
