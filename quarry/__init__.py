@@ -11,7 +11,8 @@ Layout:
 * ``functions`` column expressions (log-line fields, time buckets, URL parts,
   numeric cell parsing, header normalisation, range bands)
 * ``operators`` reusable DataFrame operators (ranking, top-k per group,
-  sessionisation, k-means, PageRank, heavy hitters)
+  sessionisation, k-means, PageRank, heavy hitters, nearest neighbours,
+  connected components)
 * ``plans``     the named queries and batch jobs, each a function of
   ``(spark, data_root)`` plus a composable ``DataFrame -> DataFrame`` core
 * ``streaming`` Structured Streaming versions of the log ingest and reports
