@@ -65,6 +65,15 @@ def ipv4_network(ip: Column) -> Column:
     return F.when(F.coalesce(in_range, F.lit(False)), F.concat(prefix, F.lit(".0/24")))
 
 
+def ipv4_number(ip: Column) -> Column:
+    """The 32-bit number of an address that ``ipv4_network`` accepts, else null; leading zeros make no difference."""
+    parts = F.split(ip, r"\.")
+    number = F.lit(0).cast("long")
+    for i in range(4):
+        number = number * 256 + F.get(parts, F.lit(i)).try_cast("long")
+    return F.when(ipv4_network(ip).isNotNull(), number)
+
+
 def is_bot_agent(agent: Column) -> Column:
     """True when the user agent names itself a robot; null agent is not."""
     lowered = F.lower(agent)

@@ -1,4 +1,4 @@
-"""What visitors do within a visit: the way to the checkout, and pages read together.
+"""What visitors do within a visit: the way to the checkout, where buyers came from, and pages read together.
 
 Visits are the sessions of ``quarry.plans.behaviour``.  Requests are grouped by
 client and short time bucket before they are numbered, so that no task holds the
@@ -7,7 +7,7 @@ history of one client.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import weblog as wl
@@ -16,6 +16,7 @@ from quarry.operators.lookup import look_up
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.sessions import number_sessions, time_bucket
 from quarry.plans.access_log import parsed_requests
+from quarry.plans.behaviour import SITE_HOST
 from quarry.staging import stage
 
 VISIT = ["ip", "session_index"]
@@ -64,6 +65,50 @@ def visit_funnel(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return counts.withColumn("conversion", F.col(f"{before}_visits") / F.col("visits"))
 
 
+def order_sources(requests: DataFrame, site_host: str = SITE_HOST, gap_seconds: int = 1800) -> DataFrame:
+    """Per outside host that sent visitors: ``visits`` it sent, ``orders`` credited to it, and their ``buyers``.
+
+    A visit is an order from its first answered request for the checkout.  The order
+    is credited to the host of the client's latest arrival up to that time, in this
+    visit or an earlier one, and to null if there is none.
+
+    A short time bucket has one order of a client at most.  So arrivals in the
+    order's own bucket are compared with one time, and of every earlier bucket only
+    the last arrival counts; no task sorts a client's whole history.
+    """
+    host = wl.referer_host(F.col("referer"))
+    ordered = shop_steps(wl.url_path(F.col("url")))["checkout"] & F.col("status").between(200, 399)
+    timed = requests.where("ip IS NOT NULL AND timestamp IS NOT NULL").select(
+        "ip", "timestamp", F.when(host != site_host, host).alias("host"), F.coalesce(ordered, F.lit(False)).alias("ordered")
+    )
+    exact = F.when(F.col("host").isNotNull() | F.col("ordered"), F.col("timestamp")).alias("at")
+    bucket = time_bucket(F.col("timestamp"), gap_seconds).alias("bucket")
+    events = stage(
+        timed.groupBy("ip", bucket, "host", "ordered", exact).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")),
+        "order-events",
+    )
+    visits = number_sessions(events, "ip", gap_seconds)
+    arrivals = events.where("host IS NOT NULL")
+    sent = arrivals.select("ip", "bucket", "host").distinct().join(visits, ["ip", "bucket"]).select(*VISIT, "host").distinct()
+    orders = events.where("ordered").join(visits, ["ip", "bucket"]).groupBy(*VISIT).agg(F.min("at").alias("ordered_at"))
+    orders = stage(orders.withColumn("bucket", time_bucket(F.col("ordered_at"), gap_seconds)), "orders")
+
+    # The latest time wins, and at equal times the least host.
+    arrivals = arrivals.groupBy("ip", "bucket", "at").agg(F.min("host").alias("host"))
+    latest = F.max(F.struct("at", "host"))
+    same = arrivals.join(orders, ["ip", "bucket"]).where("at <= ordered_at").groupBy("ip", "bucket").agg(latest.alias("same"))
+    by_client = Window.partitionBy("ip").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = arrivals.groupBy("ip", "bucket").agg(latest.alias("latest")).join(orders, ["ip", "bucket"], "full")
+    before = buckets.withColumn("before", F.last("latest", ignorenulls=True).over(by_client)).where("ordered_at IS NOT NULL")
+    credited = before.join(same, ["ip", "bucket"], "left").select("ip", F.coalesce("same.host", "before.host").alias("host"))
+
+    none = F.lit(0).cast("long")
+    credits = credited.groupBy("host").agg(F.count("*").alias("orders"), F.count_distinct("ip").alias("buyers"))
+    both = sent.groupBy("host").agg(F.count("*").alias("visits")).select("host", "visits", none.alias("orders"), none.alias("buyers"))
+    both = both.unionByName(credits.withColumn("visits", none))
+    return both.groupBy(F.col("host").alias("referer_host")).agg(*[F.sum(c).alias(c) for c in ("visits", "orders", "buyers")])
+
+
 def related_pages(requests: DataFrame, count: int = 5, least_together: int = 3, gap_seconds: int = 1800) -> DataFrame:
     """For every page the ``count`` others most often read in the same visits, by Jaccard similarity.
 
@@ -110,6 +155,11 @@ def log_visit_funnel(spark: SparkSession, root: str) -> DataFrame:
     return visit_funnel(parsed_requests(spark, root))
 
 
+def log_order_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Which outside sites bring buyers: each order goes to the site that last sent the buyer."""
+    return order_sources(parsed_requests(spark, root))
+
+
 def log_related_pages(spark: SparkSession, root: str) -> DataFrame:
     """See-also links: the five pages most closely tied to each page by shared visits."""
     return related_pages(parsed_requests(spark, root))
