@@ -1,10 +1,11 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
+"""Trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words, then pairs of neighbours, then how many words each word
-follows.  Every count is reduced inside its task first.  Results are sorted
-arrays on the shared folder, cut into parts by the first bits of the words'
-hashes; workers map the files into memory and look tokens up by binary search,
-so the model may be larger than any worker.
+Spark counts words, then runs of three, then how many words each pair follows,
+and from that how many each word follows.  Every count is reduced inside its task
+first.  Results are sorted arrays on the shared folder, in parts by a hash of the
+word or of the pair that a run begins with, so that what follows a common word is
+spread over all parts.  Workers map the files into memory and look tokens up by
+binary search, so the model may be larger than any worker.
 
 The shared folder must be mounted under the same path on every node.
 """
@@ -25,11 +26,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import distinct_values, free_name, list_owners, text_slices
-from quarry.staging import stage, staging_folder
+from quarry.llm.texts import distinct_values, free_name, list_owners, mix, text_slices
+from quarry.staging import drop_staged, stage, staging_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: The end of a text, which is also what its first word follows; no word has a space.
+#: The end of a text, which also stands twice ahead of its first word; no word has a space.
 END = xxhash.xxh3_64_intdigest(" ")
 #: Bytes of text whose counts make one part of the model.
 PART_BYTES = 32_000_000
@@ -38,6 +39,11 @@ BASE_COUNT = 0.1
 #: Arrays that a worker keeps mapped; each takes an open file.
 MOST_OPEN = 200
 COUNTS = "part int, keys binary, counts binary"
+#: A pair of word numbers is one key, with the second word in the lower half.
+HALF, LOWER = np.uint64(32), np.uint64(2**32 - 1)
+#: What the model holds of each word: how many it follows, then how many runs go on from
+#: it, and how many words follow it after one, two or more different ones.
+WORD_TABLES = ("follows", "going-on", "followers-1", "followers-2", "followers-3")
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,12 +63,28 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, tokens, np.repeat(np.arange(len(texts)), counts)
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with their counts summed."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def runs_of_three(tokens: np.ndarray, owner: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+    """Distinct runs of two tokens and the one after them, as three arrays, and the run that each token ends."""
+    first = np.concatenate([[True], owner[1:] != owner[:-1]])
+    second = np.concatenate([[False], first[:-1]])
+    before = np.where(first, end, np.roll(tokens, 1))
+    earlier = np.where(first | second, end, np.roll(tokens, 2))
+    pairs, pair_of = np.unique(earlier * (end + 1) + before, return_inverse=True)
+    runs, run_of = np.unique(pair_of * (end + 1) + tokens, return_inverse=True)
+    pair = pairs[runs // (end + 1)]
+    return pair // (end + 1), pair % (end + 1), runs % (end + 1), run_of
+
+
+def _merge(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct keys, of one or more columns, with their counts (the last column) summed."""
+    *keys, counts = columns
+    if not len(counts):
+        return columns
+    order = np.lexsort(keys[::-1])
+    keys = [key[order] for key in keys]
+    changes = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    first = np.flatnonzero(np.concatenate([[True], changes]))
+    return *(key[first] for key in keys), np.add.reduceat(counts[order], first)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -74,30 +96,33 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row per part of sorted keys whose parts ascend."""
+def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One row per part of sorted keys, with their counts and any more columns."""
+    if len(part_of) and (part_of[1:] < part_of[:-1]).any():
+        order = np.argsort(part_of, kind="stable")
+        part_of, keys, counts = part_of[order], keys[order], counts[order]
+        more = {name: values[order] for name, values in more.items()}
     parts, starts = np.unique(part_of, return_index=True)
     ends = [*starts[1:].tolist(), len(keys)]
     cut = list(zip(starts.tolist(), ends, strict=True))
     packed = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cut]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(parts, pa.int32()), pa.array(packed, pa.binary()), pa.array([_pack(counts[a:b]) for a, b in cut], pa.binary())],
-        ["part", "keys", "counts"],
-    )
+    columns = [pa.array([_pack(values[a:b]) for a, b in cut], pa.binary()) for values in (counts, *more.values())]
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary()), *columns], ["part", "keys", "counts", *more])
 
 
-def unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def unpack_counts(rows: pa.Table, *more: str) -> tuple[np.ndarray, ...]:
+    """Merged keys of packed rows, with any more columns of the key, and their counts."""
     keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in rows.column("keys").to_pylist()]
-    return _merge(np.concatenate(keys), np.concatenate([_unpack(c) for c in rows.column("counts").to_pylist()]))
+    others = [np.concatenate([_unpack(c) for c in rows.column(name).to_pylist()]) for name in (*more, "counts")]
+    return _merge(np.concatenate(keys), *others)
 
 
-def _tally(pieces: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Counts of all keys, in one piece unless they would fill the task's memory."""
+def _tally(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys with their counts summed, in one piece unless they would fill the task's memory."""
     held, size = [], 0
     for piece in pieces:
-        keys, counts = np.unique(piece, return_counts=True)
-        held.append((keys, counts.astype(np.uint64)))
-        size += len(keys)
+        held.append(piece)
+        size += len(piece[0])
         if size > TALLY_KEYS:
             held = [_merge(*(np.concatenate(x) for x in zip(*held, strict=True)))]
             size = len(held[0][0])
@@ -180,26 +205,32 @@ class Vocabulary:
 
 @dataclass
 class WordModel(Vocabulary):
-    """The vocabulary with counts of pairs and what smoothing needs."""
+    """The vocabulary with counts of runs and pairs, and what smoothing needs.
+
+    ``filled`` has the parts that hold any runs, and those that hold any pairs.
+    """
 
+    filled: dict[str, np.ndarray]
+    run_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     followed: int
     word_backoff: float
 
-    def pair_counts(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """How often each pair of word numbers occurs; keys should be sorted."""
-        out = np.zeros(len(words))
-        keys = (before.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
-        parts = np.searchsorted(self.offsets, before, side="right") - 1
-        known = (before >= 0) & (words >= 0)
-        for part in np.unique(parts[known]):
-            mine = np.flatnonzero((parts == part) & known)
-            stored = self.files.read("pairs", part)
+    def part_of_pair(self, pairs: np.ndarray) -> np.ndarray:
+        return self.files.part_of(mix(pairs))
+
+    def _find(self, table: str, keys: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each part of a table: its number, which of the known pairs it has, in order, and their places."""
+        parts = self.part_of_pair(keys)
+        chosen = np.flatnonzero(known & np.isin(parts, self.filled[table]))
+        chosen = chosen[np.lexsort((keys[chosen], parts[chosen]))]
+        each, starts = np.unique(parts[chosen], return_index=True)
+        for part, mine in zip(each.tolist(), np.split(chosen, starts[1:])):
+            stored = self.files.read(table, part)
             at = np.minimum(np.searchsorted(stored, keys[mine]), len(stored) - 1)
             found = stored[at] == keys[mine]
-            out[mine[found]] = self.files.read("pair-counts", part)[at[found]]
-        return out
+            yield part, mine[found], at[found]
 
     def word_probability(self, words: np.ndarray) -> np.ndarray:
         """By how many different words a word follows, with a share for unknown ones."""
@@ -207,28 +238,47 @@ class WordModel(Vocabulary):
         discount = self.word_discounts[np.minimum(follows, 3).astype(int)]
         return (follows - discount) / self.followed + self.word_backoff / (self.distinct + 1)
 
+    def run_probability(self, numbers: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """Probability of the word ``c`` after ``a`` and ``b``; all are positions in ``numbers``."""
+        known, wide = numbers >= 0, numbers.astype(np.uint64)
+        alone = self.word_probability(numbers)[c]
+        going_on = self.values("going-on", numbers)[b]
+        followers = np.array([self.values(f"followers-{i}", numbers) for i in (1, 2, 3)])
+        times = np.zeros(len(c))
+        for part, mine, at in self._find("pairs", (wide[b] << HALF) | wide[c], known[b] & known[c]):
+            times[mine] = self.files.read("pair-counts", part)[at]
+        after_one = _interpolated(times, self.pair_discounts, going_on, (self.pair_discounts[1:] @ followers)[b], alone)
+
+        times, total, left = np.zeros(len(c)), np.zeros(len(c)), np.zeros(len(c))
+        for part, mine, at in self._find("contexts", (wide[a] << HALF) | wide[b], known[a] & known[b]):
+            read = lambda name: self.files.read(name, part)
+            total[mine] = read("context-total")[at]
+            left[mine] = sum(self.run_discounts[i] * read(f"context-{i}")[at] for i in (1, 2, 3))
+            mine, at = mine[known[c[mine]]], at[known[c[mine]]]
+            runs, stored = (at.astype(np.uint64) << HALF) | wide[c[mine]], read("runs")
+            place = np.minimum(np.searchsorted(stored, runs), len(stored) - 1)
+            found = stored[place] == runs
+            times[mine[found]] = read("run-counts")[place[found]]
+        return _interpolated(times, self.run_discounts, total, left, after_one)
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by word frequency alone, and by the model."""
         hashes, tokens, owner = token_hashes(texts)
         numbers = self.find_words(hashes)
         counts = self.values("word-counts", numbers)
         base = np.log10((counts + BASE_COUNT) / (self.tokens + BASE_COUNT * (self.distinct + 1)))
-        alone = self.word_probability(numbers)
-        left = np.concatenate([self.values(f"followers-{i}", numbers)[None] for i in (1, 2, 3)])
-        backoff = np.where(counts > 0, self.pair_discounts[1:] @ left / np.maximum(counts, 1), 1.0)
-        first = np.concatenate([[True], owner[1:] != owner[:-1]])
-        before = np.where(first, len(hashes) - 1, np.concatenate([[0], tokens[:-1]]))
-        order = np.argsort(numbers, kind="stable")
-        rank = np.argsort(order)
-        pairs, back = np.unique(rank[before] * len(hashes) + rank[tokens], return_inverse=True)
-        a, b = order[pairs // len(hashes)], order[pairs % len(hashes)]
-        seen = self.pair_counts(numbers[a], numbers[b])
-        own = (seen - self.pair_discounts[np.minimum(seen, 3).astype(int)]) / np.maximum(counts[a], 1)
-        probability = np.log10(own + backoff[a] * alone[b])[back]
+        *run, run_of = runs_of_three(tokens, owner, len(hashes) - 1)
+        probability = np.log10(self.run_probability(numbers, *run))[run_of]
         total = lambda values: np.bincount(owner, values, len(texts))
         return total(None), total(counts[tokens] > 0), total(base[tokens]), total(probability)
 
 
+def _interpolated(times: np.ndarray, discounts: np.ndarray, total: np.ndarray, left: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Discounted share of a continuation, plus what discounts leave by the probability after fewer words."""
+    own = times - discounts[np.minimum(times, 3).astype(int)]
+    return np.where(total > 0, (own + left * shorter) / np.maximum(total, 1), shorter)
+
+
 def shared_files(spark: SparkSession, name: str, text_bytes: int) -> Files:
     """A fresh folder for arrays in as many parts as so much text needs."""
     where = urlparse(staging_folder(spark, name))
@@ -272,6 +322,24 @@ def _how_many(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
 
 
+def _small(counts: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _with_part(rows: pa.Table, part: int, counts: np.ndarray) -> pa.Table:
+    """Add to the first row which part it comes from and how many of its counts are 1 to 4."""
+    for name, value in zip(("own", "n1", "n2", "n3", "n4"), (part, *_how_many(counts)), strict=True):
+        rows = rows.append_column(name, pa.array([value] + [None] * (rows.num_rows - 1), pa.int64()))
+    return rows
+
+
+def _parts_and_discounts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Parts that were written, of which there is one row each, and the discounts that follow from their counts."""
+    found = np.array(rows.where("own IS NOT NULL").select("own", "n1", "n2", "n3", "n4").collect(), dtype=np.int64).reshape(-1, 5)
+    return found[:, 0], discounts(*found[:, 1:].sum(axis=0).tolist())
+
+
 def train(docs: DataFrame) -> WordModel:
     """Count all texts of ``docs``; null and empty ones are their end alone."""
     spark = docs.sparkSession
@@ -280,10 +348,11 @@ def train(docs: DataFrame) -> WordModel:
     files = shared_files(spark, "word-model", size)
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pieces() -> Iterator[np.ndarray]:
+        def pieces() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in text_slices(batches):
                 hashes, tokens, _ = token_hashes(batch.column("text"))
-                yield hashes[tokens]
+                used, counts = np.unique(tokens, return_counts=True)
+                yield hashes[used], counts.astype(np.uint64)
 
         for keys, counts in _tally(pieces()):
             yield pack_counts(files.part_of(keys), keys, counts)
@@ -292,53 +361,73 @@ def train(docs: DataFrame) -> WordModel:
     sizes = np.diff(offsets)
     if offsets[-1] >= 2**32:
         raise ValueError("more than 2 ** 32 distinct words")
-    model = WordModel(files, offsets, tokens, np.zeros(4), np.zeros(4), 1, 1.0)
+    none = np.zeros(0, np.int64)
+    model = WordModel(files, offsets, tokens, {"contexts": none, "pairs": none}, *np.zeros((3, 4)), 1, 1.0)
     part_of_word = lambda words: np.searchsorted(offsets, words.astype(np.int64), side="right") - 1
 
-    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pieces() -> Iterator[np.ndarray]:
+    def count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces() -> Iterator[tuple[np.ndarray, ...]]:
             for batch in text_slices(batches):
                 hashes, tokens, owner = token_hashes(batch.column("text"))
                 numbers = model.find_words(hashes).astype(np.uint64)
-                first = np.concatenate([[True], owner[1:] != owner[:-1]])
-                before = np.where(first, len(hashes) - 1, np.concatenate([[0], tokens[:-1]]))
-                yield (numbers[before] << np.uint64(32)) | numbers[tokens]
+                a, b, c, run_of = runs_of_three(tokens, owner, len(hashes) - 1)
+                yield (numbers[a] << HALF) | numbers[b], numbers[c], np.bincount(run_of).astype(np.uint64)
 
-        for keys, counts in _tally(pieces()):
-            yield pack_counts(part_of_word(keys >> np.uint64(32)), keys, counts)
+        for pairs, words, counts in _tally(pieces()):
+            yield pack_counts(model.part_of_pair(pairs), pairs, counts, words=words)
 
-    def write_pairs(rows: pa.Table) -> pa.Table:
+    def write_runs(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
-        keys, counts = unpack_counts(rows)
-        files.write("pairs", part, keys)
-        files.write("pair-counts", part, counts.astype(np.min_scalar_type(counts.max())))
-        before = (keys >> np.uint64(32)).astype(np.int64) - offsets[part]
+        pairs, words, counts = unpack_counts(rows, "words")
+        contexts, first, own = np.unique(pairs, return_index=True, return_inverse=True)
+        files.write("contexts", part, contexts)
+        files.write("context-total", part, _small(np.add.reduceat(counts, first)))
         for i, chosen in enumerate((counts == 1, counts == 2, counts > 2), start=1):
-            files.write(f"followers-{i}", part, np.bincount(before[chosen], minlength=sizes[part]).astype(np.uint32))
-        words, follows = np.unique(keys & np.uint64(2**32 - 1), return_counts=True)
-        out = pa.Table.from_batches([pack_counts(part_of_word(words), words, follows.astype(np.uint64))])
-        found = _how_many(counts)
-        for i, n in enumerate(found, start=1):
-            out = out.append_column(f"n{i}", pa.array([n] + [0] * (out.num_rows - 1), pa.int64()))
-        return out
+            files.write(f"context-{i}", part, _small(np.bincount(own[chosen], minlength=len(contexts))))
+        files.write("runs", part, (own.astype(np.uint64) << HALF) | words)
+        files.write("run-counts", part, _small(counts))
+        ends, before = np.unique(((pairs & LOWER) << HALF) | words, return_counts=True)
+        return _with_part(pa.Table.from_batches([pack_counts(model.part_of_pair(ends), ends, before.astype(np.uint64))]), part, counts)
 
-    def write_follows(rows: pa.Table) -> pa.Table:
+    def write_pairs(rows: pa.Table) -> pa.Table:
+        part = rows.column("part")[0].as_py()
+        pairs, counts = unpack_counts(rows)
+        files.write("pairs", part, pairs)
+        files.write("pair-counts", part, _small(counts))
+        words, follows = np.unique(pairs & LOWER, return_counts=True)
+        before, first = np.unique(pairs >> HALF, return_index=True)
+        going_on = [np.add.reduceat(c.astype(np.uint64), first) for c in (counts, counts == 1, counts == 2, counts > 2)]
+        found = [(words, follows.astype(np.uint64)), *((before, values) for values in going_on)]
+        tables = []
+        for name, (keys, values) in zip(WORD_TABLES, found, strict=True):
+            packed = pa.Table.from_batches([pack_counts(part_of_word(keys), keys, values)])
+            tables.append(packed.append_column("name", pa.array([name] * packed.num_rows)))
+        return _with_part(pa.concat_tables(tables), part, counts)
+
+    def write_words(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
-        words, follows = unpack_counts(rows)
-        every = np.zeros(sizes[part], dtype=np.uint32)
-        every[words.astype(np.int64) - offsets[part]] = follows
-        files.write("follows", part, every)
-        values = [*_how_many(follows), int((follows > 2).sum()), int(follows.sum())]
+        for name in reversed(WORD_TABLES):
+            every, own = np.zeros(sizes[part], dtype=np.uint64), rows.filter(pc.equal(rows.column("name"), name))
+            if own.num_rows:
+                words, values = unpack_counts(own)
+                every[words.astype(np.int64) - offsets[part]] = values
+            files.write(name, part, _small(every))
+        # The one written last tells how many words each word follows.
+        values = [*_how_many(every), int((every > 2).sum()), int(every.sum())]
         return pa.table({name: [v] for name, v in zip(("n1", "n2", "n3", "n4", "more", "total"), values, strict=True)})
 
     how_many = "n1 long, n2 long, n3 long, n4 long"
-    pairs = docs.mapInArrow(count_pairs, COUNTS).groupBy("part").applyInArrow(write_pairs, f"{COUNTS}, {how_many}")
-    pairs = stage(pairs, "followed-words")
-    found = pairs.agg(*[F.sum(f"n{i}") for i in (1, 2, 3, 4)]).first()
-    model.pair_discounts = discounts(*(n or 0 for n in found))
-    follows = pairs.select("part", "keys", "counts").groupBy("part")
-    follows = follows.applyInArrow(write_follows, f"{how_many}, more long, total long")
+    runs = docs.mapInArrow(count_runs, f"{COUNTS}, words binary").groupBy("part")
+    runs = stage(runs.applyInArrow(write_runs, f"{COUNTS}, own long, {how_many}"), "followed-words")
+    model.filled["contexts"], model.run_discounts = _parts_and_discounts(runs)
+    pairs = runs.select("part", "keys", "counts").groupBy("part")
+    pairs = stage(pairs.applyInArrow(write_pairs, f"{COUNTS}, name string, own long, {how_many}"), "followed-pairs")
+    drop_staged(runs)
+    model.filled["pairs"], model.pair_discounts = _parts_and_discounts(pairs)
+    follows = pairs.select("part", "keys", "counts", "name").groupBy("part")
+    follows = follows.applyInArrow(write_words, f"{how_many}, more long, total long")
     found = [n or 0 for n in follows.agg(*[F.sum(c) for c in follows.columns]).first()]
+    drop_staged(pairs)
     model.word_discounts = discounts(*found[:4])
     model.followed = max(found[5], 1)
     model.word_backoff = float(model.word_discounts[1:] @ [found[0], found[1], found[4]]) / model.followed or 1.0

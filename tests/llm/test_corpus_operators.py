@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -342,31 +343,36 @@ def test_word_model_equals_plain_smoothing(spark, empty):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     split = [(t or "").lower().split() + ["</end>"] for t in texts]
     known, unseen = split[:150] + split[200:], split[150:200]
-    words, pairs = Counter(w for t in known for w in t), Counter(p for t in known for p in zip(["</end>", *t], t))
+    runs_of = lambda t: list(zip(["</end>", "</end>", *t], ["</end>", *t], t))
+    words, runs = Counter(w for t in known for w in t), Counter(r for t in known for r in runs_of(t))
+    pairs = Counter(run[1:] for run in runs)
     follows = Counter(b for _, b in pairs)
 
     def estimated(counts):
         having = Counter(counts.values())
         return word_model.discounts(*(having[n] for n in (1, 2, 3, 4)))
 
-    by_pair, by_word, left = estimated(pairs), estimated(follows), Counter()
-    for (before, _), n in pairs.items():
-        left[before] += by_pair[min(n, 3)]
+    def interpolated(counts, discount, run, shorter):
+        after = [n for known_run, n in counts.items() if known_run[:-1] == run[:-1]]
+        own = counts[run] - discount[min(counts[run], 3)]
+        return (own + sum(discount[min(n, 3)] for n in after) * shorter) / sum(after) if after else shorter
+
+    by_run, by_pair, by_word = map(estimated, (runs, pairs, follows))
     rest = sum(by_word[min(n, 3)] for n in follows.values()) / len(pairs)
 
-    def probability(before, word):
+    @cache
+    def probability(earlier, before, word):
         alone = (follows[word] - by_word[min(follows[word], 3)]) / len(pairs) + rest / (len(words) + 1)
-        if not words[before]:
-            return alone
-        n = pairs[before, word]
-        return (n - by_pair[min(n, 3)] + left[before] * alone) / words[before]
+        after_one = interpolated(pairs, by_pair, (before, word), alone)
+        return interpolated(runs, by_run, (earlier, before, word), after_one)
 
-    assert abs(sum(probability("t1", w) for w in [*words, "never seen"]) - 1) < 1e-9
+    for start in (("</end>", "</end>"), ("t1", "t1"), ("never seen", "t2"), ("t1", "never seen")):
+        assert abs(sum(probability(*start, w) for w in [*words, "never seen"]) - 1) < 1e-9
     model = word_model.train(docs.where("doc_id < 150 OR doc_id >= 200"))
     found = {r["doc_id"]: r for r in word_model.score_documents(docs, model).collect()}
     for i, text in enumerate(split):
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(text), sum(w in words for w in text))
-        want = sum(np.log10(probability(*p)) for p in zip(["</end>", *text], text))
+        want = sum(np.log10(probability(*run)) for run in runs_of(text))
         assert np.isclose(found[i]["score"], want)
     held_out = [found[i] for i in range(150, 150 + len(unseen))]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
