@@ -34,7 +34,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 END = xxhash.xxh3_64_intdigest(" ")
 #: Bytes of text whose counts make one part of the model.
 PART_BYTES = 32_000_000
-TALLY_KEYS = 3_000_000
+#: Keys that a task holds to add up their counts; few runs of three repeat, so holding more of them gains little.
+TALLY_KEYS, TALLY_RUNS = 3_000_000, 1_000_000
 BASE_COUNT = 0.1
 #: Arrays that a worker keeps mapped; each takes an open file.
 MOST_OPEN = 200
@@ -113,20 +114,21 @@ def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray, **mor
 def unpack_counts(rows: pa.Table, *more: str) -> tuple[np.ndarray, ...]:
     """Merged keys of packed rows, with any more columns of the key, and their counts."""
     keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in rows.column("keys").to_pylist()]
-    others = [np.concatenate([_unpack(c) for c in rows.column(name).to_pylist()]) for name in (*more, "counts")]
+    others = [np.concatenate([_small(_unpack(c)) for c in rows.column(name).to_pylist()]) for name in more]
+    others.append(np.concatenate([_unpack(c) for c in rows.column("counts").to_pylist()]))
     return _merge(np.concatenate(keys), *others)
 
 
-def _tally(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+def _tally(pieces: Iterable[tuple[np.ndarray, ...]], most: int = TALLY_KEYS) -> Iterator[tuple[np.ndarray, ...]]:
     """Keys with their counts summed, in one piece unless they would fill the task's memory."""
     held, size = [], 0
     for piece in pieces:
         held.append(piece)
         size += len(piece[0])
-        if size > TALLY_KEYS:
+        if size > most:
             held = [_merge(*(np.concatenate(x) for x in zip(*held, strict=True)))]
             size = len(held[0][0])
-            if size > TALLY_KEYS // 2:
+            if size > most // 2:
                 yield held[0]
                 held, size = [], 0
     if held:
@@ -218,7 +220,8 @@ class WordModel(Vocabulary):
     word_backoff: float
 
     def part_of_pair(self, pairs: np.ndarray) -> np.ndarray:
-        return self.files.part_of(mix(pairs))
+        """Pairs have twice as many parts as words, as there are more of them."""
+        return (mix(pairs) >> np.uint64(63 - self.files.bits)).astype(np.int64)
 
     def _find(self, table: str, keys: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each part of a table: its number, which of the known pairs it has, in order, and their places."""
@@ -371,9 +374,9 @@ def train(docs: DataFrame) -> WordModel:
                 hashes, tokens, owner = token_hashes(batch.column("text"))
                 numbers = model.find_words(hashes).astype(np.uint64)
                 a, b, c, run_of = runs_of_three(tokens, owner, len(hashes) - 1)
-                yield (numbers[a] << HALF) | numbers[b], numbers[c], np.bincount(run_of).astype(np.uint64)
+                yield (numbers[a] << HALF) | numbers[b], numbers[c].astype(np.uint32), np.bincount(run_of).astype(np.uint32)
 
-        for pairs, words, counts in _tally(pieces()):
+        for pairs, words, counts in _tally(pieces(), TALLY_RUNS):
             yield pack_counts(model.part_of_pair(pairs), pairs, counts, words=words)
 
     def write_runs(rows: pa.Table) -> pa.Table:
