@@ -220,8 +220,8 @@ class WordModel(Vocabulary):
     word_backoff: float
 
     def part_of_pair(self, pairs: np.ndarray) -> np.ndarray:
-        """Pairs have twice as many parts as words, as there are more of them."""
-        return (mix(pairs) >> np.uint64(63 - self.files.bits)).astype(np.int64)
+        """Pairs have four times as many parts as words, as there are more of them and of what follows them."""
+        return (mix(pairs) >> np.uint64(62 - self.files.bits)).astype(np.int64)
 
     def _find(self, table: str, keys: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each part of a table: its number, which of the known pairs it has, in order, and their places."""
