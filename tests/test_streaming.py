@@ -76,6 +76,16 @@ def test_a_repeat_in_a_later_batch_writes_nothing(spark, scratch_dir):
     assert_same_rows(written, [(1, "a", one, 0), (2, "b", two, 2)])
 
 
+def test_lines_seen_are_remembered_on_disk(spark, scratch_dir):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    _, out = _run_in_two_stops(spark, scratch_dir, ls.run_dedup)
+    files = [f for _, _, found in os.walk(os.path.join(out, "_checkpoints", "dedup", "state")) for f in found]
+    # A store on disk leaves archives, one in memory a log of changed rows.
+    assert any(f.endswith(".zip") for f in files) and not any(f.endswith(".delta") for f in files)
+    assert spark.conf.get(name) == before
+
+
 def test_dedup_emits_each_line_once(spark, scratch_dir):
     lines, out = _run_in_two_stops(spark, scratch_dir, ls.run_dedup)
     want = al.lines_dedup(lines).select("log_file", "line_no", "value", "first_arrived_at")
