@@ -95,6 +95,17 @@ def test_merged_log_holds_every_line_in_order(spark, table):
         assert text.decode() == "".join(row[4] + "\n" for row in sorted((w for w in wanted if w[0] == day), key=lambda w: w[1]))
 
 
+def test_merged_lines_are_not_shuffled_to_meet_their_day(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = merging.merge_lines(read_access_log(spark, data_root("odd")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("table", TABLES)
 def test_orders_go_to_the_last_site_that_sent_the_buyer(spark, table):
     root = data_root(table)
