@@ -6,11 +6,13 @@ score in the block follows.  Word statistics are those of the whole corpus, so
 scores of different shards compare directly.
 
 Queries go through a shard together.  What its most common terms add is one
-matrix product for all of them, as nearly every query has such terms.  Each query
-then takes up its other terms, those first that can add most.  Once the terms left
-over cannot lift a new document into the best k, only documents seen so far remain
-candidates; those whose block bounds are too low are dropped before their
-postings are read.  The score to beat is carried from shard to shard.
+matrix product for all of them, as nearly every query has such terms; it is in
+single precision, and made exact for the few documents that may be among the best.
+What a posting adds at weight 1 is worked out once for all queries.  Each query
+then takes up its other terms, those first that can bring in a new document.  Once
+the terms left over cannot, only documents seen so far remain candidates; those
+whose block bounds are too low are dropped before their postings are read.  The
+score to beat is carried from shard to shard.
 """
 
 from __future__ import annotations
@@ -33,19 +35,51 @@ SHARD_POSTINGS, BLOCK = 3_000_000, 64
 #: Postings are keyed by their term's place in the shard and, in these bits, the document's.
 DOCUMENT = 2**32 - 1
 #: Shards that one task searches one after the other, and queries it takes along.
-SHARDS_A_TASK, QUERIES_A_TASK = 64, 256
+SHARDS_A_TASK, QUERIES_A_TASK = 64, 1024
+#: Where that makes fewer tasks than cores, a task takes along fewer queries, down to this.
+FEWEST_QUERIES = 64
 #: A term is common in a shard if more than one in so many of its documents have it.
-COMMON = 8
+COMMON = 16
 #: Scores of queries by documents that a worker holds at a time.
-SCORES = 4_000_000
+SCORES = 1_000_000
+#: Share of a sum by which an addition in single precision may be off, doubled to be safe.
+ADDITION_ERROR = 2.0**-23
 #: Scores this close may be equal when rounded to six decimals, and then the smaller id goes first.
 ROUNDING = 2e-6
 
 
-def raised(least: float, scores: np.ndarray, k: int) -> float:
-    """The score to beat after some more: that of the ``k``-th best, less what rounding may hide, if it is higher."""
+def raised(least: float, scores: np.ndarray, k: int, error: float) -> float:
+    """The score to beat after some more: that of the ``k``-th best, less what rounding may hide, if it is higher.
+
+    ``error`` is the share by which each score may be too high.
+    """
     high = scores[scores > least]
-    return max(least, np.partition(high, -k)[-k] - ROUNDING) if len(high) >= k else least
+    return max(least, np.partition(high, -k)[-k] * (1 - error) - ROUNDING) if len(high) >= k else least
+
+
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many numbers counted up from each first one, in a row."""
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+
+
+@dataclass
+class Gains:
+    """What some terms add to the documents of a shard that have them, at weight 1."""
+
+    #: Where each term's documents begin, and how many they are.
+    starts: np.ndarray
+    sizes: np.ndarray
+    docs: np.ndarray
+    values: np.ndarray
+    #: Each term's column in ``matrix``, which has a row per document; -1 unless the term is common.
+    column: np.ndarray
+    matrix: np.ndarray
+
+    def add_up(self, terms: np.ndarray, weights: np.ndarray, documents: int) -> np.ndarray:
+        """Sum for every document of what these terms add."""
+        sizes = self.sizes[terms]
+        take = ranges(self.starts[terms], sizes)
+        return np.bincount(self.docs[take], np.repeat(weights, sizes) * self.values[take], documents)
 
 
 @dataclass
@@ -74,20 +108,19 @@ class Index:
         found = self.words.values("word-counts", self.words.find_words(hashes))
         return np.where(found > 0, np.log1p((self.documents - found + 0.5) / (found + 0.5)), 0.0)
 
-    def postings(self, shard: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many documents have each term, which, and how often; terms are given by their places."""
+    def gains(self, shard: int, at: np.ndarray, damping: np.ndarray) -> Gains:
+        """What the shard's terms at these places add to its documents at weight 1."""
         starts = self.words.files.read("starts", shard)
-        first, sizes = starts[at].astype(np.int64), (starts[at + 1] - starts[at]).astype(np.int64)
-        take = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-        return sizes, self.words.files.read("keys", shard)[take] & DOCUMENT, self.words.files.read("times", shard)[take]
-
-    def common_gains(self, shard: int, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the shard's common terms, and what each adds to each document at weight 1."""
-        common = np.flatnonzero(np.diff(self.words.files.read("starts", shard)).astype(np.int64) * COMMON > len(damping))
-        sizes, docs, times = self.postings(shard, common)
-        gains = np.zeros((len(common), len(damping)))
-        gains[np.repeat(np.arange(len(common)), sizes), docs] = self.damped(times, damping[docs])
-        return common, gains
+        sizes = (starts[at + 1] - starts[at]).astype(np.int64)
+        take = ranges(starts[at].astype(np.int64), sizes)
+        docs = (self.words.files.read("keys", shard)[take] & DOCUMENT).astype(np.int64)
+        values = self.damped(self.words.files.read("times", shard)[take], damping[docs])
+        common = sizes * COMMON > len(damping)
+        column = np.where(common, np.cumsum(common) - 1, -1)
+        often = np.repeat(common, sizes)
+        matrix = np.zeros((len(damping), int(common.sum())))
+        matrix[docs[often], np.repeat(column, sizes)[often]] = values[often]
+        return Gains(np.cumsum(sizes) - sizes, sizes, docs, values, column, matrix)
 
     def search_together(
         self, shards: list[int], hashes: np.ndarray, terms: list[np.ndarray], weights: list[np.ndarray], k: int
@@ -101,81 +134,82 @@ class Index:
             stored = self.words.files.read("terms", shard)
             place = np.minimum(np.searchsorted(stored, hashes), len(stored) - 1)
             known = stored[place] == hashes
+            at, number = np.unique(place[known], return_inverse=True)
+            place[known] = number
             damping = self.damping(self.words.files.read("lengths", shard))
-            common, gains = self.common_gains(shard, damping)
-            column = np.full(len(stored), -1, np.int32)
-            column[common] = np.arange(len(common))
+            gains = self.gains(shard, at, damping)
+            single = gains.matrix.astype(np.float32).T
+            error = ADDITION_ERROR * (len(single) + 8)
+            bounds = self.gain(self.words.files.read("term-times", shard)[at].astype(float), self.words.files.read("term-lengths", shard)[at])
             step = max(1, SCORES // len(damping))
             for start in range(0, len(terms), step):
                 rows = range(start, min(start + step, len(terms)))
-                shares, others = np.zeros((len(rows), len(common))), []
+                shares, others = np.zeros((len(rows), len(single))), []
                 for i, row in enumerate(rows):
                     here = known[terms[row]]
-                    at, own = place[terms[row][here]], weights[row][here]
-                    often = column[at] >= 0
-                    shares[i, column[at[often]]] = own[often]
-                    others.append((at[~often], own[~often]))
-                for row, scores, (at, own) in zip(rows, shares @ gains, others, strict=True):
+                    own, weight = place[terms[row][here]], weights[row][here]
+                    column = gains.column[own]
+                    shares[i, column[column >= 0]] = weight[column >= 0]
+                    others.append((own[column < 0], weight[column < 0]))
+                for row, share, scores, (own, weight) in zip(rows, shares, shares.astype(np.float32) @ single, others, strict=True):
                     ids, found = best[row]
                     least = found[-1] - ROUNDING if len(ids) == k else 0.0
-                    more_ids, more = self.search_shard(shard, at, own, scores, damping, k, least)
-                    ids, found = np.append(ids, more_ids), np.append(found, more)
+                    order = np.argsort(-weight * bounds[own])
+                    own, weight = own[order], weight[order]
+                    docs, more = self.search_shard(shard, gains, at, own, weight, weight * bounds[own], scores, damping, k, least, error)
+                    if not len(docs):
+                        continue
+                    more = np.round(more + gains.matrix[docs] @ share, 6)
+                    ids, found = np.append(ids, self.words.files.read("ids", shard)[docs]), np.append(found, more)
                     order = np.lexsort((ids, -found))[:k]
                     best[row] = ids[order], found[order]
         return best
 
     def search_shard(
-        self, shard: int, at: np.ndarray, weights: np.ndarray, scores: np.ndarray, damping: np.ndarray, k: int, least: float
+        self, shard: int, gains: Gains, at: np.ndarray, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray,
+        scores: np.ndarray, damping: np.ndarray, k: int, least: float, error: float,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Documents of a shard, with their scores, among which are its best k that reach ``least``.
+        """Documents of a shard among which are its best ``k`` that reach ``least``, with what ``terms`` add to them.
 
-        ``scores`` has what each document starts with; ``at`` are the places of the terms to add.
+        ``scores`` has what each document starts with, too high or low by a share
+        of ``error`` at most.  Terms are given by their numbers in ``gains``, in
+        descending order of ``bounds``, the most that each can add.
         """
-        read = lambda name: self.words.files.read(name, shard)
-        starts = read("starts")
-        first_block, last_block = read("block-starts")[at], read("block-starts")[at + 1]
-        bounds = weights * self.gain(read("term-times")[at].astype(float), read("term-lengths")[at])
-        order = np.argsort(-bounds)
-        at, weights, bounds, first_block, last_block = (x[order] for x in (at, weights, bounds, first_block, last_block))
         rest = np.append(np.cumsum(bounds[::-1])[::-1], 0.0)
-        sizes = (starts[at + 1] - starts[at]).astype(np.int64)
-        left = np.append(np.cumsum(sizes[::-1])[::-1], 0)
-        least = raised(least, scores, k)
-        used, found = 0, np.flatnonzero((scores > 0) & (scores >= least))
-        while used < len(at):
-            # All terms that can still bring in a new document, or else enough of the rest to be worth a pass.
-            needed = int(np.searchsorted(-rest[:-1], -least, side="right")) if least > 0 else 0
-            upto = min(len(at), max(needed, int(np.searchsorted(-left, -left[used] / 16, side="right")), used + 1))
-            own, docs, times = self.postings(shard, at[used:upto])
-            scores += np.bincount(docs, np.repeat(weights[used:upto], own) * self.damped(times, damping[docs]), len(scores))
-            used = upto
-            least = raised(least, scores, k)
-            found = np.flatnonzero(scores > max(0.0, least - rest[used] - 1e-9))
-            # Looking one posting up costs about as much as adding ten in a row.
-            if rest[used] < least and 10 * len(found) * (len(at) - used) < left[used]:
-                break
-        if used < len(at) and len(found):
+        left = np.append(np.cumsum(gains.sizes[terms][::-1])[::-1], 0)
+        # First all terms that can still bring in a new document, then the rest or only its look-ups.
+        used = int(np.searchsorted(-rest[:-1], -least, side="right")) if least > 0 else len(terms)
+        added = gains.add_up(terms[:used], weights[:used], len(scores))
+        total = scores + added
+        least = raised(least, total, k, error)
+        found = np.flatnonzero(total > max(0.0, (least - rest[used]) * (1 - error) - 1e-9))
+        # Looking one posting up costs about as much as adding ten in a row.
+        if used < len(terms) and 10 * len(found) * (len(terms) - used) >= left[used]:
+            added = added + gains.add_up(terms[used:], weights[used:], len(scores))
+            total, used = scores + added, len(terms)
+            least = raised(least, total, k, error)
+            found = np.flatnonzero(total > max(0.0, least * (1 - error) - 1e-9))
+        added = added[found]
+        if used < len(terms) and len(found):
+            read = lambda name: self.words.files.read(name, shard)
+            at, weights = at[terms[used:]], weights[used:]
             last = read("block-last")
-            keys = (at[used:, None].astype(np.int64) << 32) | found
+            keys = (at[:, None].astype(np.int64) << 32) | found
             block = np.searchsorted(last, keys)
-            inside = block < last_block[used:, None]
+            inside = block < read("block-starts")[at + 1][:, None]
             block = np.minimum(block, len(last) - 1)
             block_gain = self.gain(read("block-times")[block].astype(float), read("block-lengths")[block])
-            possible = scores[found] + (weights[used:, None] * np.where(inside, block_gain, 0.0)).sum(axis=0)
-            keep = possible >= least
-            found, keys, block, inside = found[keep], keys[:, keep], block[:, keep], inside[:, keep]
+            possible = total[found] + (weights[:, None] * np.where(inside, block_gain, 0.0)).sum(axis=0)
+            keep = possible >= least * (1 - error)
+            found, added, keys, inside = found[keep], added[keep], keys[:, keep], inside[:, keep]
             row, column = np.nonzero(inside)
             wanted = keys[row, column]
             postings = read("keys")
             place = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
             hit = postings[place] == wanted
             row, column, place = row[hit], column[hit], place[hit]
-            gains = weights[used:][row] * self.damped(read("times")[place], damping[found[column]])
-            exact = scores[found] + np.bincount(column, gains, len(found))
-        else:
-            exact = scores[found]
-        enough = exact >= least
-        return read("ids")[found[enough]], np.round(exact[enough], 6)
+            added = added + np.bincount(column, weights[row] * self.damped(read("times")[place], damping[found[column]]), len(found))
+        return found, added
 
 
 def _write_shard(files: Files, shard: int, terms: np.ndarray, docs: np.ndarray, times: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
@@ -276,7 +310,9 @@ def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
 
     group = F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))) if groups else F.explode(F.array().cast("array<int>"))
     tasks = queries.select("query_id", "text", group.alias("shards"))
-    size = max(1, queries.count() * len(groups) // QUERIES_A_TASK)
+    work = queries.count() * len(groups)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    size = max(1, work // QUERIES_A_TASK, min(cores, work // FEWEST_QUERIES))
     tasks = tasks.repartitionByRange(size, "shards", F.xxhash64("query_id"))
     found = tasks.mapInArrow(find, queries.select("query_id").schema.add("doc_id", "long").add("score", "double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))

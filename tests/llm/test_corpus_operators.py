@@ -313,6 +313,15 @@ def test_windows_follow_the_shares_until_a_queue_is_empty():
     assert taken[-1].tolist() == [1000, 3000, 500] and (given >= 0).all()
 
 
+def test_search_tells_high_scores_apart_beyond_single_precision(spark):
+    # Texts of equal length; their scores of about 4,700 differ by less than a thousandth.
+    texts = ["word " * (9000 + i) + "other " * (100 - i) for i in range(40)] + ["none"] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    query = spark.createDataFrame([(0, "word " * 1000)], "query_id long, text string")
+    found = search.search(search.build_index(docs), query, k=5).orderBy("rank").collect()
+    assert [r["doc_id"] for r in found] == [39, 38, 37, 36, 35]
+
+
 def test_search_equals_scoring_every_document(spark, empty):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"t{int(n)}" for n in rng.zipf(1.4, size=40) if n < 500) for _ in range(300)] + [None, "", "t1"]
