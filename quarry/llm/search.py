@@ -274,9 +274,9 @@ def build_index(docs: DataFrame) -> Index:
 
     counted = stage(docs.mapInArrow(index, f"{COUNTS}, shard long, length long"), "term-counts")
     shards = counted.where("shard > 0").select("shard", "length").orderBy("shard").collect()
-    offsets, total = write_vocabulary(counted.select("part", "keys", "counts"), files)
+    sizes, total = write_vocabulary(counted.select("part", "keys", "counts"), files)
     length = sum(r["length"] for r in shards) / max(documents, 1)
-    return Index([r["shard"] - 1 for r in shards], Vocabulary(files, offsets, total), documents, length)
+    return Index([r["shard"] - 1 for r in shards], Vocabulary(files, sizes, total), documents, length)
 
 
 def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:

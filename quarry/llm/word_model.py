@@ -7,6 +7,9 @@ word or of the pair that a run begins with, so that what follows a common word i
 spread over all parts.  Workers map the files into memory and look tokens up by
 binary search, so the model may be larger than any worker.
 
+Most pairs occur once.  Such a pair holds the number of the word after it; others
+hold where their runs begin, in a list of words and counts.
+
 The shared folder must be mounted under the same path on every node.
 """
 
@@ -38,13 +41,14 @@ PART_BYTES = 32_000_000
 TALLY_KEYS, TALLY_RUNS = 3_000_000, 1_000_000
 BASE_COUNT = 0.1
 #: Arrays that a worker keeps mapped; each takes an open file.
-MOST_OPEN = 200
+MOST_OPEN = 600
 COUNTS = "part int, keys binary, counts binary"
 #: A pair of word numbers is one key, with the second word in the lower half.
 HALF, LOWER = np.uint64(32), np.uint64(2**32 - 1)
-#: What the model holds of each word: how many it follows, then how many runs go on from
-#: it, and how many words follow it after one, two or more different ones.
-WORD_TABLES = ("follows", "going-on", "followers-1", "followers-2", "followers-3")
+#: What the model holds of each word: how many runs go on from it, how many words follow it
+#: after one, two or more different ones, how many words it follows, and how many it follows
+#: where it ends a text.
+WORD_TABLES = ("going-on", "followers-1", "followers-2", "followers-3", "follows", "before-end")
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,14 +93,62 @@ def _merge(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of 64-bit integers by significance, which compress well where most are zero."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed 64-bit integers, their bytes by significance as most of those are alike; their size comes first."""
+    data = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def _small(counts: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _coded(values: np.ndarray, name: str = "") -> dict[str, np.ndarray]:
+    """Distinct values, or rows of values, and which of them each one is."""
+    each, code = np.unique(values, axis=0 if values.ndim > 1 else None, return_inverse=True)
+    return {f"{name}each": _small(each), f"{name}code": _small(code.ravel())}
+
+
+def _record(**arrays: np.ndarray) -> np.ndarray:
+    """Several arrays as the fields of one record, to lie in one file."""
+    record = np.zeros(1, np.dtype([(name, a.dtype, a.shape) for name, a in arrays.items()], align=True))
+    for name, values in arrays.items():
+        record[name][0] = values
+    return record
+
+
+def _grouped(parts: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part with those of the places that belong to it, in their order."""
+    order = np.argsort(parts, kind="stable")
+    each, starts = np.unique(parts[order], return_index=True)
+    return zip(each.tolist(), np.split(places[order], starts[1:]))
+
+
+def _find_between(stored: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number stands in its own sorted stretch of ``stored``, and whether it is there."""
+    size = high.astype(np.int64) - low
+    at = np.minimum(low.astype(np.int64), len(stored) - 1)
+    while size.max(initial=0) > 1:
+        half = size >> 1
+        at += half * (stored[at + half] <= wanted)
+        size -= half
+    return at, (high > low) & (stored[at] == wanted)
+
+
+def _find_pairs(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each pair in a part of the model, and whether it is there."""
+    words, first = table["first"][0], (pairs >> HALF).astype(np.uint32)
+    at = np.minimum(np.searchsorted(words, first), len(words) - 1)
+    bounds = table["bounds"][0]
+    low = bounds[at]
+    return _find_between(table["second"][0], (pairs & LOWER).astype(np.uint32), low, np.where(words[at] == first, bounds[at + 1], low))
+
+
 def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     """One row per part of sorted keys, with their counts and any more columns."""
     if len(part_of) and (part_of[1:] < part_of[:-1]).any():
@@ -104,7 +156,7 @@ def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray, **mor
         part_of, keys, counts = part_of[order], keys[order], counts[order]
         more = {name: values[order] for name, values in more.items()}
     parts, starts = np.unique(part_of, return_index=True)
-    ends = [*starts[1:].tolist(), len(keys)]
+    ends = [*starts.tolist(), len(keys)][1:]
     cut = list(zip(starts.tolist(), ends, strict=True))
     packed = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cut]
     columns = [pa.array([_pack(values[a:b]) for a, b in cut], pa.binary()) for values in (counts, *more.values())]
@@ -170,38 +222,44 @@ class Files:
 
 @dataclass
 class Vocabulary:
-    """Numbers and counts of words in mapped files."""
+    """Numbers and counts of words in mapped files.
+
+    A word's number is its place among the words of its part, common ones first,
+    times the number of parts, plus its part.
+    """
 
     files: Files
-    offsets: np.ndarray
+    sizes: np.ndarray
     tokens: int
 
     @cached_property
     def distinct(self) -> int:
-        return int(self.offsets[-1])
+        return int(self.sizes.sum())
+
+    def part_of_word(self, words: np.ndarray) -> np.ndarray:
+        return words.astype(np.int64) & (len(self.sizes) - 1)
 
     def find_words(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word in the model, -1 if it has none."""
         out = np.full(len(hashes), -1, dtype=np.int64)
-        parts = self.files.part_of(hashes)
-        for part in np.unique(parts):
-            if self.offsets[part] == self.offsets[part + 1]:
+        order = np.argsort(hashes)
+        for part, mine in _grouped(self.files.part_of(hashes[order]), order):
+            if not self.sizes[part]:
                 continue
-            mine = np.flatnonzero(parts == part)
-            mine = mine[np.argsort(hashes[mine])]
-            keys = self.files.read("words", part)
+            table = self.files.read("words", part)
+            keys = table["hash"][0]
             at = np.minimum(np.searchsorted(keys, hashes[mine]), len(keys) - 1)
             found = keys[at] == hashes[mine]
-            out[mine[found]] = at[found] + self.offsets[part]
+            out[mine[found]] = (table["place"][0][at[found]].astype(np.int64) << self.files.bits) | part
         return out
 
-    def values(self, name: str, words: np.ndarray) -> np.ndarray:
-        """One value per word number, 0 for -1."""
-        out = np.zeros(len(words))
-        parts = np.searchsorted(self.offsets, words, side="right") - 1
-        for part in np.unique(parts[words >= 0]):
-            mine = np.flatnonzero((parts == part) & (words >= 0))
-            out[mine] = self.files.read(name, part)[words[mine] - self.offsets[part]]
+    def values(self, name: str, words: np.ndarray, columns: tuple[int, ...] = ()) -> np.ndarray:
+        """One value, or row of so many columns, per word number, 0 for -1."""
+        out = np.zeros((len(words), *columns))
+        known = np.flatnonzero(words >= 0)
+        for part, mine in _grouped(self.part_of_word(words[known]), known):
+            table = self.files.read(name, part)
+            out[mine] = table["each"][0][table["code"][0][words[mine] >> self.files.bits]]
         return out
 
 
@@ -209,10 +267,10 @@ class Vocabulary:
 class WordModel(Vocabulary):
     """The vocabulary with counts of runs and pairs, and what smoothing needs.
 
-    ``filled`` has the parts that hold any runs, and those that hold any pairs.
+    ``filled`` has the parts that hold any pairs.
     """
 
-    filled: dict[str, np.ndarray]
+    filled: np.ndarray
     run_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
@@ -223,46 +281,44 @@ class WordModel(Vocabulary):
         """Pairs have four times as many parts as words, as there are more of them and of what follows them."""
         return (mix(pairs) >> np.uint64(62 - self.files.bits)).astype(np.int64)
 
-    def _find(self, table: str, keys: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each part of a table: its number, which of the known pairs it has, in order, and their places."""
-        parts = self.part_of_pair(keys)
-        chosen = np.flatnonzero(known & np.isin(parts, self.filled[table]))
-        chosen = chosen[np.lexsort((keys[chosen], parts[chosen]))]
-        each, starts = np.unique(parts[chosen], return_index=True)
-        for part, mine in zip(each.tolist(), np.split(chosen, starts[1:])):
-            stored = self.files.read(table, part)
-            at = np.minimum(np.searchsorted(stored, keys[mine]), len(stored) - 1)
-            found = stored[at] == keys[mine]
-            yield part, mine[found], at[found]
-
-    def word_probability(self, words: np.ndarray) -> np.ndarray:
+    def word_probability(self, follows: np.ndarray) -> np.ndarray:
         """By how many different words a word follows, with a share for unknown ones."""
-        follows = self.values("follows", words)
         discount = self.word_discounts[np.minimum(follows, 3).astype(int)]
         return (follows - discount) / self.followed + self.word_backoff / (self.distinct + 1)
 
     def run_probability(self, numbers: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-        """Probability of the word ``c`` after ``a`` and ``b``; all are positions in ``numbers``."""
-        known, wide = numbers >= 0, numbers.astype(np.uint64)
-        alone = self.word_probability(numbers)[c]
-        going_on = self.values("going-on", numbers)[b]
-        followers = np.array([self.values(f"followers-{i}", numbers) for i in (1, 2, 3)])
-        times = np.zeros(len(c))
-        for part, mine, at in self._find("pairs", (wide[b] << HALF) | wide[c], known[b] & known[c]):
-            times[mine] = self.files.read("pair-counts", part)[at]
-        after_one = _interpolated(times, self.pair_discounts, going_on, (self.pair_discounts[1:] @ followers)[b], alone)
-
-        times, total, left = np.zeros(len(c)), np.zeros(len(c)), np.zeros(len(c))
-        for part, mine, at in self._find("contexts", (wide[a] << HALF) | wide[b], known[a] & known[b]):
-            read = lambda name: self.files.read(name, part)
-            total[mine] = read("context-total")[at]
-            left[mine] = sum(self.run_discounts[i] * read(f"context-{i}")[at] for i in (1, 2, 3))
-            mine, at = mine[known[c[mine]]], at[known[c[mine]]]
-            runs, stored = (at.astype(np.uint64) << HALF) | wide[c[mine]], read("runs")
-            place = np.minimum(np.searchsorted(stored, runs), len(stored) - 1)
-            found = stored[place] == runs
-            times[mine[found]] = read("run-counts")[place[found]]
-        return _interpolated(times, self.run_discounts, total, left, after_one)
+        """Probability of the word ``c`` after ``a`` and ``b``; all are positions in ``numbers``, whose last is the end."""
+        known, wide, size = numbers >= 0, numbers.astype(np.uint64), len(numbers)
+        pairs, place = np.unique(np.concatenate([a * size + b, b * size + c]), return_inverse=True)
+        context, ending = np.split(place, 2)
+        first, second = pairs // size, pairs % size
+        keys = (wide[first] << HALF) | wide[second]
+        parts = self.part_of_pair(keys)
+        chosen = np.flatnonzero(known[first] & known[second] & np.isin(parts, self.filled))
+        chosen = chosen[np.argsort(keys[chosen])]
+        total, left, before = np.zeros((3, len(pairs)))
+        after, runs = np.zeros((2, len(pairs)), dtype=np.int64)
+        for part, mine in _grouped(parts[chosen], chosen):
+            table, different = self.files.read("pairs", part), self.files.read("before", part)
+            at, found = _find_pairs(table, keys[mine])
+            mine, at = mine[found], at[found]
+            having = table["each"][0][table["code"][0][at]].astype(np.int64)
+            total[mine], left[mine], runs[mine] = having[:, 0], having[:, 1:] @ self.run_discounts[1:], having[:, 1:].sum(axis=1)
+            after[mine] = table["after"][0][at]
+            before[mine] = different["each"][0][different["code"][0][at]]
+
+        of_word = self.values("word-tables", numbers, (len(WORD_TABLES),))
+        alone = self.word_probability(of_word[:, 4])[c]
+        times = before[ending] + of_word[b, 5] * (c == size - 1)
+        after_one = _interpolated(times, self.pair_discounts, of_word[b, 0], (of_word[:, 1:4] @ self.pair_discounts[1:])[b], alone)
+
+        times = ((total[context] == 1) & (after[context] == numbers[c])).astype(float)
+        chosen = np.flatnonzero((total[context] > 1) & known[c])
+        for part, mine in _grouped(parts[context[chosen]], chosen):
+            table, begin = self.files.read("pairs", part), after[context[mine]]
+            at, found = _find_between(table["word"][0], numbers[c[mine]], begin, begin + runs[context[mine]])
+            times[mine[found]] = table["times-each"][0][table["times-code"][0][at[found]]]
+        return _interpolated(times, self.run_discounts, total[context], left[context], after_one)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by word frequency alone, and by the model."""
@@ -293,20 +349,23 @@ def shared_files(spark: SparkSession, name: str, text_bytes: int) -> Files:
 
 
 def write_vocabulary(counted: DataFrame, files: Files) -> tuple[np.ndarray, int]:
-    """Sum up packed counts of words and write them; returns the parts' offsets and the total count."""
+    """Sum up packed counts of words and write them; returns how many words each part has and the total count."""
 
     def write_words(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
         keys, counts = unpack_counts(rows)
-        files.write("words", part, keys)
-        files.write("word-counts", part, counts)
+        order = np.argsort(-counts.astype(np.int64), kind="stable")
+        place = np.empty(len(keys), np.uint32)
+        place[order] = np.arange(len(keys))
+        files.write("words", part, _record(hash=keys, place=place))
+        files.write("word-counts", part, _record(**_coded(counts[order])))
         return pa.table({"part": pa.array([part], pa.int32()), "words": [len(keys)], "total": [int(counts.sum())]})
 
     rows = counted.groupBy("part").applyInArrow(write_words, "part int, words long, total long").collect()
     sizes = np.zeros(1 << files.bits, dtype=np.int64)
     for row in rows:
         sizes[row["part"]] = row["words"]
-    return np.concatenate([[0], np.cumsum(sizes)]), sum(row["total"] for row in rows)
+    return sizes, sum(row["total"] for row in rows)
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
@@ -325,24 +384,6 @@ def _how_many(counts: np.ndarray) -> list[int]:
     return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
 
 
-def _small(counts: np.ndarray) -> np.ndarray:
-    """Counts in as few bytes as the largest needs."""
-    return counts.astype(np.min_scalar_type(counts.max()))
-
-
-def _with_part(rows: pa.Table, part: int, counts: np.ndarray) -> pa.Table:
-    """Add to the first row which part it comes from and how many of its counts are 1 to 4."""
-    for name, value in zip(("own", "n1", "n2", "n3", "n4"), (part, *_how_many(counts)), strict=True):
-        rows = rows.append_column(name, pa.array([value] + [None] * (rows.num_rows - 1), pa.int64()))
-    return rows
-
-
-def _parts_and_discounts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Parts that were written, of which there is one row each, and the discounts that follow from their counts."""
-    found = np.array(rows.where("own IS NOT NULL").select("own", "n1", "n2", "n3", "n4").collect(), dtype=np.int64).reshape(-1, 5)
-    return found[:, 0], discounts(*found[:, 1:].sum(axis=0).tolist())
-
-
 def train(docs: DataFrame) -> WordModel:
     """Count all texts of ``docs``; null and empty ones are their end alone."""
     spark = docs.sparkSession
@@ -360,13 +401,10 @@ def train(docs: DataFrame) -> WordModel:
         for keys, counts in _tally(pieces()):
             yield pack_counts(files.part_of(keys), keys, counts)
 
-    offsets, tokens = write_vocabulary(docs.mapInArrow(count_words, COUNTS), files)
-    sizes = np.diff(offsets)
-    if offsets[-1] >= 2**32:
-        raise ValueError("more than 2 ** 32 distinct words")
-    none = np.zeros(0, np.int64)
-    model = WordModel(files, offsets, tokens, {"contexts": none, "pairs": none}, *np.zeros((3, 4)), 1, 1.0)
-    part_of_word = lambda words: np.searchsorted(offsets, words.astype(np.int64), side="right") - 1
+    sizes, tokens = write_vocabulary(docs.mapInArrow(count_words, COUNTS), files)
+    if int(sizes.max()) << files.bits >= 2**32:
+        raise ValueError("more words than numbers of 32 bits")
+    model = WordModel(files, sizes, tokens, np.zeros(0, np.int64), *np.zeros((3, 4)), 1, 1.0)
 
     def count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces() -> Iterator[tuple[np.ndarray, ...]]:
@@ -382,53 +420,72 @@ def train(docs: DataFrame) -> WordModel:
     def write_runs(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
         pairs, words, counts = unpack_counts(rows, "words")
-        contexts, first, own = np.unique(pairs, return_index=True, return_inverse=True)
-        files.write("contexts", part, contexts)
-        files.write("context-total", part, _small(np.add.reduceat(counts, first)))
-        for i, chosen in enumerate((counts == 1, counts == 2, counts > 2), start=1):
-            files.write(f"context-{i}", part, _small(np.bincount(own[chosen], minlength=len(contexts))))
-        files.write("runs", part, (own.astype(np.uint64) << HALF) | words)
-        files.write("run-counts", part, _small(counts))
-        ends, before = np.unique(((pairs & LOWER) << HALF) | words, return_counts=True)
-        return _with_part(pa.Table.from_batches([pack_counts(model.part_of_pair(ends), ends, before.astype(np.uint64))]), part, counts)
+        contexts, first = np.unique(pairs, return_index=True)
+        having = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        runs = np.diff(first, append=len(pairs))
+        once = having[0] == 1
+        listed = ~np.repeat(once, runs)
+        each, code = np.unique(np.stack(having, axis=1)[~once], axis=0, return_inverse=True)
+        kind = np.zeros(len(contexts), np.int64)
+        kind[~once] = code.ravel() + 1
+        before, bounds = np.unique(contexts >> HALF, return_index=True)
+        table = _record(
+            first=before.astype(np.uint32), bounds=np.append(bounds, len(contexts)).astype(np.uint32), second=(contexts & LOWER).astype(np.uint32),
+            after=np.where(once, words[first], np.cumsum(runs * ~once) - runs).astype(np.uint32),
+            each=_small(np.concatenate([[[1, 1, 0, 0]], each])), code=_small(kind),
+            word=words[listed].astype(np.uint32), **_coded(counts[listed], "times-"), having=np.array(_how_many(counts)),
+        )
+        files.write("pairs", part, table)
+        ends, different = np.unique(((pairs & LOWER) << HALF) | words, return_counts=True)
+        packed = pa.Table.from_batches([pack_counts(model.part_of_pair(ends), ends, different.astype(np.uint64))])
+        # One more row, without keys, tells this part that it has pairs which runs begin with.
+        own = pa.table({"part": pa.array([part], pa.int32()), "keys": [_pack(ends[:0])], "counts": [_pack(ends[:0])]})
+        return pa.concat_tables([table.append_column("own", pa.array([flag] * table.num_rows)) for table, flag in ((packed, False), (own, True))])
 
     def write_pairs(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
         pairs, counts = unpack_counts(rows)
-        files.write("pairs", part, pairs)
-        files.write("pair-counts", part, _small(counts))
+        ends_text, runs, filled = np.ones(len(pairs), dtype=bool), [0] * 4, pc.any(rows.column("own")).as_py()
+        if filled:
+            table = files.read("pairs", part)
+            at, found = _find_pairs(table, pairs)
+            different = np.zeros(len(table["second"][0]), np.uint64)
+            different[at[found]] = counts[found]
+            files.write("before", part, _record(**_coded(different)))
+            ends_text, runs = ~found, table["having"][0].tolist()
         words, follows = np.unique(pairs & LOWER, return_counts=True)
         before, first = np.unique(pairs >> HALF, return_index=True)
         going_on = [np.add.reduceat(c.astype(np.uint64), first) for c in (counts, counts == 1, counts == 2, counts > 2)]
-        found = [(words, follows.astype(np.uint64)), *((before, values) for values in going_on)]
-        tables = []
+        # Only the end of a text is followed by nothing, so that no run begins with such a pair.
+        found = [*((before, values) for values in going_on), (words, follows.astype(np.uint64)), (pairs[ends_text] >> HALF, counts[ends_text])]
+        having = np.array([filled, *runs, *_how_many(counts)])
+        tables = [pa.table({"part": pa.array([part], pa.int32()), "keys": [b""], "counts": [_pack(having)], "name": ["having"]})]
         for name, (keys, values) in zip(WORD_TABLES, found, strict=True):
-            packed = pa.Table.from_batches([pack_counts(part_of_word(keys), keys, values)])
-            tables.append(packed.append_column("name", pa.array([name] * packed.num_rows)))
-        return _with_part(pa.concat_tables(tables), part, counts)
+            packed = pa.Table.from_batches([pack_counts(model.part_of_word(keys), keys, values)])
+            tables.append(packed.append_column("name", pa.array([name] * packed.num_rows, pa.string())))
+        return pa.concat_tables(tables)
 
     def write_words(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
-        for name in reversed(WORD_TABLES):
-            every, own = np.zeros(sizes[part], dtype=np.uint64), rows.filter(pc.equal(rows.column("name"), name))
+        every = np.zeros((sizes[part], len(WORD_TABLES)), dtype=np.uint64)
+        for i, name in enumerate(WORD_TABLES):
+            own = rows.filter(pc.equal(rows.column("name"), name))
             if own.num_rows:
                 words, values = unpack_counts(own)
-                every[words.astype(np.int64) - offsets[part]] = values
-            files.write(name, part, _small(every))
-        # The one written last tells how many words each word follows.
-        values = [*_how_many(every), int((every > 2).sum()), int(every.sum())]
+                every[words.astype(np.int64) >> files.bits, i] = values
+        files.write("word-tables", part, _record(**_coded(every)))
+        follows = every[:, WORD_TABLES.index("follows")]
+        values = [*_how_many(follows), int((follows > 2).sum()), int(follows.sum())]
         return pa.table({name: [v] for name, v in zip(("n1", "n2", "n3", "n4", "more", "total"), values, strict=True)})
 
-    how_many = "n1 long, n2 long, n3 long, n4 long"
-    runs = docs.mapInArrow(count_runs, f"{COUNTS}, words binary").groupBy("part")
-    runs = stage(runs.applyInArrow(write_runs, f"{COUNTS}, own long, {how_many}"), "followed-words")
-    model.filled["contexts"], model.run_discounts = _parts_and_discounts(runs)
-    pairs = runs.select("part", "keys", "counts").groupBy("part")
-    pairs = stage(pairs.applyInArrow(write_pairs, f"{COUNTS}, name string, own long, {how_many}"), "followed-pairs")
-    drop_staged(runs)
-    model.filled["pairs"], model.pair_discounts = _parts_and_discounts(pairs)
-    follows = pairs.select("part", "keys", "counts", "name").groupBy("part")
-    follows = follows.applyInArrow(write_words, f"{how_many}, more long, total long")
+    runs = docs.mapInArrow(count_runs, f"{COUNTS}, words binary").groupBy("part").applyInArrow(write_runs, f"{COUNTS}, own boolean")
+    pairs = stage(runs.groupBy("part").applyInArrow(write_pairs, f"{COUNTS}, name string"), "followed-pairs")
+    having = [(r["part"], *_unpack(r["counts"]).tolist()) for r in pairs.where("name = 'having'").select("part", "counts").collect()]
+    having = np.array(having, dtype=np.int64).reshape(-1, 10)
+    model.filled = having[having[:, 1] > 0, 0]
+    model.run_discounts, model.pair_discounts = (discounts(*having[:, i : i + 4].sum(axis=0).tolist()) for i in (2, 6))
+    follows = pairs.where("name != 'having'").groupBy("part")
+    follows = follows.applyInArrow(write_words, "n1 long, n2 long, n3 long, n4 long, more long, total long")
     found = [n or 0 for n in follows.agg(*[F.sum(c) for c in follows.columns]).first()]
     drop_staged(pairs)
     model.word_discounts = discounts(*found[:4])

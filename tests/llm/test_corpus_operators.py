@@ -199,6 +199,15 @@ def test_few_model_files_stay_open(monkeypatch, scratch_dir):
         assert len(files.read("a", part)) == part + 1 and len(files.opened) <= 3
 
 
+def test_word_model_takes_few_bytes_for_a_run(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(n)}" for n in rng.zipf(1.2, size=2000) % 10**6) for _ in range(100)]
+    runs = len({run for t in map(str.split, texts) for run in zip(t, t[1:], t[2:])})
+    model = word_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    with os.scandir(model.files.folder) as files:
+        assert sum(f.stat().st_size for f in files) < 20 * runs
+
+
 def test_security_numbers_stay_ones_that_can_be_issued(spark):
     # Numbers made up for the test, with the first and last of each part.
     parts = [(a, g, s) for a in (1, 2, 665, 667, 899) for g in (1, 50, 99) for s in range(1, 10_000, 1111)]
