@@ -1,20 +1,15 @@
 """Near-duplicate texts by SimHash fingerprints that differ in at most two bits.
 
 A fingerprint is the majority of the hashes of a text's word shingles, bit by
-bit.  Cut into two halves, two fingerprints that differ in up to two bits have a
-half in which they differ in at most one.  Each half is therefore indexed once
-for every bit left out, and such fingerprints meet under one of these 64 keys.
-
-A key with two fingerprints gives a candidate pair, which is verified.  Those
-that share a key with more are indexed again with every two bits left out: at
-most four fingerprints then share a key, so no crowd is ever compared pair by
-pair.
+bit.  Each is indexed under itself and under every number that differs from it in
+one bit.  Two fingerprints that differ in one or two bits meet under such a number,
+and all that meet there differ in at most two, so neighbours in that group are
+linked and no crowd is ever compared pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +24,6 @@ from quarry.staging import stage
 
 WORDS = 3
 BITS = 64
-MOST_DIFFERENT = 2
 HASH_SEED = 42
 TASK_KEYS = 4_000_000
 NOT_SPACE = byte_table(" \t\n\x0b\x0c\r")
@@ -119,22 +113,19 @@ def fingerprint_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(take, docs.select("doc_id").schema.add("fingerprint", "long"))
 
 
-def _signed(mask: int) -> int:
-    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
-
-
-def index_keys(prints: DataFrame, masks: list[int]) -> DataFrame:
-    """Each ``fingerprint`` once for every mask, with the mask's number and the bits it leaves.
+def index_keys(prints: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` as 65 rows ``near, bit``: with each ``bit`` turned over, and with none (64).
 
     As rows multiply here, they are first dealt to tasks of ``TASK_KEYS`` keys.
     """
-    parts = F.transform(F.array(*[F.lit(_signed(m)) for m in masks]), lambda mask: F.col("fingerprint").bitwiseAND(mask))
-    dealt = prints.select("fingerprint").repartition(prints.count() * len(masks) // TASK_KEYS + 1)
-    return dealt.select("fingerprint", F.posexplode(parts).alias("mask", "rest"))
+    near = F.transform(F.sequence(F.lit(0), F.lit(BITS)), lambda bit: F.col("fingerprint").bitwiseXOR(_only(bit)))
+    dealt = prints.select("fingerprint").repartition(prints.count() * (BITS + 1) // TASK_KEYS + 1)
+    return dealt.select(F.posexplode(near).alias("bit", "near"))
 
 
-def _close(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= MOST_DIFFERENT
+def _only(bit: Column) -> Column:
+    """The number in which only this bit is set, 0 for ``BITS``."""
+    return F.when(bit < BITS, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(0)
 
 
 def link_fingerprints(prints: DataFrame) -> DataFrame:
@@ -143,21 +134,10 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     Any two such fingerprints are joined by links, though not always by one of
     their own.
     """
-    by_key = Window.partitionBy("mask", "rest").orderBy("fingerprint")
-    before, two_before = F.lag("fingerprint").over(by_key), F.lag("fingerprint", 2).over(by_key)
-    after, two_after = F.lead("fingerprint").over(by_key), F.lead("fingerprint", 2).over(by_key)
-
-    half = (1 << BITS // 2) - 1
-    one_out = [(half << BITS // 2 if bit >= BITS // 2 else half) & ~(1 << bit) for bit in range(BITS)]
-    others = (before.isNotNull() & after.isNotNull()) | two_before.isNotNull() | two_after.isNotNull()
-    shared = index_keys(prints, one_out).select("fingerprint", before.alias("before"), others.alias("crowded"))
-    shared = stage(shared.where("crowded OR before IS NOT NULL"), "shared-keys")
-    pairs = shared.where("NOT crowded").select(F.col("fingerprint").alias("a"), F.col("before").alias("b"))
-
-    crowded = stage(shared.where("crowded").select("fingerprint").distinct(), "crowded-fingerprints")
-    two_out = [(1 << BITS) - 1 - (1 << i) - (1 << j) for i, j in combinations(range(BITS), 2)]
-    chains = index_keys(crowded, two_out).select(F.col("fingerprint").alias("a"), before.alias("b")).where("b IS NOT NULL")
-    return pairs.where(_close(F.col("a"), F.col("b"))).unionByName(chains).distinct()
+    before = F.lag("bit").over(Window.partitionBy("near").orderBy("bit"))
+    met = index_keys(prints).withColumn("before", before).where("before IS NOT NULL")
+    a, b = (F.col("near").bitwiseXOR(_only(F.col(bit))) for bit in ("bit", "before"))
+    return met.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
 
 
 def find_similar_prints(docs: DataFrame, words: int = WORDS) -> DataFrame:

@@ -72,6 +72,15 @@ def test_links_connect_what_differs_in_two_bits(spark):
     assert found == plain_components(prints)
 
 
+def test_crowds_are_indexed_like_any_others(spark):
+    crowd = [1 << a | 1 << b for a in range(20) for b in range(a)]
+    rows = spark.createDataFrame([(p,) for p in crowd], "fingerprint long")
+    links = fp.link_fingerprints(rows)
+    assert fp.index_keys(rows).count() == 65 * len(crowd)
+    assert all((r["a"] ^ r["b"]).bit_count() <= 2 for r in links.collect())
+    assert len({p for r in links.collect() for p in r}) == len(crowd)
+
+
 def test_components_of_documents(spark):
     base = " ".join(f"w{i}" for i in range(3000))
     texts = [base, base + " end", None, "", " \t", "other words here", "Other  words\nhere", LONG, "short"]
