@@ -194,9 +194,11 @@ class Files:
     folder: str
     bits: int
     opened: dict[tuple[str, int], np.ndarray] = field(default_factory=dict)
+    #: Type, offset and shape of each array mapped so far, to map it again without reading its header.
+    layouts: dict[tuple[str, int], tuple] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return {"folder": self.folder, "bits": self.bits, "opened": {}}
+        return {"folder": self.folder, "bits": self.bits, "opened": {}, "layouts": {}}
 
     def part_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(hashes), np.int64)
@@ -215,7 +217,13 @@ class Files:
         if array is None:
             if len(self.opened) >= MOST_OPEN:
                 del self.opened[next(iter(self.opened))]
-            array = np.load(os.path.join(self.folder, f"{name}-{part}.npy"), mmap_mode="r").view(np.ndarray)
+            path, layout = os.path.join(self.folder, f"{name}-{part}.npy"), self.layouts.get((name, part))
+            if layout:
+                array = np.memmap(path, layout[0], "r", *layout[1:])
+            else:
+                array = np.load(path, mmap_mode="r")
+                self.layouts[name, part] = array.dtype, array.offset, array.shape
+            array = array.view(np.ndarray)
         self.opened[name, part] = array
         return array
 
@@ -298,6 +306,7 @@ class WordModel(Vocabulary):
         chosen = chosen[np.argsort(keys[chosen])]
         total, left, before = np.zeros((3, len(pairs)))
         after, runs = np.zeros((2, len(pairs)), dtype=np.int64)
+        times_of_run, going_on = np.zeros(len(c)), dict(_grouped(parts[context], np.arange(len(c))))
         for part, mine in _grouped(parts[chosen], chosen):
             table, different = self.files.read("pairs", part), self.files.read("before", part)
             at, found = _find_pairs(table, keys[mine])
@@ -306,19 +315,20 @@ class WordModel(Vocabulary):
             total[mine], left[mine], runs[mine] = having[:, 0], having[:, 1:] @ self.run_discounts[1:], having[:, 1:].sum(axis=1)
             after[mine] = table["after"][0][at]
             before[mine] = different["each"][0][different["code"][0][at]]
+            own = going_on.get(part, mine[:0])
+            own = own[(total[context[own]] > 1) & known[c[own]]]
+            begin = after[context[own]]
+            if len(own):
+                at, found = _find_between(table["word"][0], numbers[c[own]], begin, begin + runs[context[own]])
+                times_of_run[own[found]] = table["times-each"][0][table["times-code"][0][at[found]]]
 
         of_word = self.values("word-tables", numbers, (len(WORD_TABLES),))
         alone = self.word_probability(of_word[:, 4])[c]
         times = before[ending] + of_word[b, 5] * (c == size - 1)
         after_one = _interpolated(times, self.pair_discounts, of_word[b, 0], (of_word[:, 1:4] @ self.pair_discounts[1:])[b], alone)
 
-        times = ((total[context] == 1) & (after[context] == numbers[c])).astype(float)
-        chosen = np.flatnonzero((total[context] > 1) & known[c])
-        for part, mine in _grouped(parts[context[chosen]], chosen):
-            table, begin = self.files.read("pairs", part), after[context[mine]]
-            at, found = _find_between(table["word"][0], numbers[c[mine]], begin, begin + runs[context[mine]])
-            times[mine[found]] = table["times-each"][0][table["times-code"][0][at[found]]]
-        return _interpolated(times, self.run_discounts, total[context], left[context], after_one)
+        times_of_run[(total[context] == 1) & (after[context] == numbers[c])] = 1
+        return _interpolated(times_of_run, self.run_discounts, total[context], left[context], after_one)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by word frequency alone, and by the model."""
