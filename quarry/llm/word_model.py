@@ -124,7 +124,7 @@ def _record(**arrays: np.ndarray) -> np.ndarray:
 
 def _grouped(parts: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part with those of the places that belong to it, in their order."""
-    order = np.argsort(parts, kind="stable")
+    order = np.argsort(_small(parts), kind="stable")
     each, starts = np.unique(parts[order], return_index=True)
     return zip(each.tolist(), np.split(places[order], starts[1:]))
 
@@ -152,7 +152,7 @@ def _find_pairs(table: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nd
 def pack_counts(part_of: np.ndarray, keys: np.ndarray, counts: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     """One row per part of sorted keys, with their counts and any more columns."""
     if len(part_of) and (part_of[1:] < part_of[:-1]).any():
-        order = np.argsort(part_of, kind="stable")
+        order = np.argsort(_small(part_of), kind="stable")
         part_of, keys, counts = part_of[order], keys[order], counts[order]
         more = {name: values[order] for name, values in more.items()}
     parts, starts = np.unique(part_of, return_index=True)
